@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.movie import decade_bucket, is_awarded
 from marquee.functions.text import is_present, trim_text
+from marquee.plans import sql_fragments as S
 from marquee.operators.aggregates import count_by
 
 # Period and genre of the awards report.
@@ -90,3 +91,59 @@ def decade_genre_award_counts(movies: DataFrame) -> DataFrame:
                         is_awarded("awards").cast("bigint").alias("_awarded"))
                 .groupBy("decade", "genre")
                 .agg(F.count(F.lit(1)).alias("n_movies"), F.sum("_awarded").alias("n_awarded")))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------
+
+AWARD_COUNTS_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT {S.trim('awards')} AS awards, count(*) AS n_movies FROM recs
+WHERE year BETWEEN 1952 AND 1968 AND {S.present('awards')} GROUP BY 1
+"""
+
+GENRE_AWARDS_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT count(*) AS n_awarded FROM recs
+WHERE year BETWEEN 1952 AND 1968 AND {S.trim('subject')} = 'Horror' AND {S.awarded()}
+"""
+
+AWARD_COUNTS_BY_YEAR_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT year, {S.trim('awards')} AS awards, count(*) AS n_movies FROM recs
+WHERE year IS NOT NULL AND {S.present('awards')} GROUP BY 1, 2
+"""
+
+GENRE_AWARDS_BY_GENRE_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT {S.trim('subject')} AS subject, count(*) AS n_awarded FROM recs
+WHERE year BETWEEN 1952 AND 1968 AND {S.present('subject')} AND {S.awarded()} GROUP BY 1
+"""
+
+HORROR_AWARDS_BY_YEAR_SQL = f"""
+WITH {S.RECORDS_CTE},
+h AS (SELECT year, count(*) AS n FROM recs
+      WHERE year BETWEEN 1952 AND 1968 AND {S.trim('subject')} = 'Horror' AND {S.awarded()}
+      GROUP BY year)
+SELECT CAST(y.range AS INTEGER) AS year, coalesce(h.n, 0) AS n_awarded
+FROM range(1952, 1969) y LEFT JOIN h ON h.year = y.range
+"""
+
+AWARD_FLAG_PROFILE_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT awards, count(*) AS n_records, {S.awarded()} AS counts_as_award FROM recs GROUP BY awards
+"""
+
+DIRECTOR_AWARD_RATES_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT {S.trim('director')} AS name, count(*) AS n_movies,
+       CAST(sum(CASE WHEN {S.awarded()} THEN 1 ELSE 0 END) AS BIGINT) AS n_awarded,
+       sum(CASE WHEN {S.awarded()} THEN 1 ELSE 0 END) / count(*) AS award_rate
+FROM recs WHERE {S.present('director')} AND awards IS NOT NULL GROUP BY 1
+"""
+
+DECADE_GENRE_AWARD_COUNTS_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT {S.decade()} AS decade, {S.trim('subject')} AS genre, count(*) AS n_movies,
+       CAST(sum(CASE WHEN {S.awarded()} THEN 1 ELSE 0 END) AS BIGINT) AS n_awarded
+FROM recs WHERE year IS NOT NULL AND {S.present('subject')} GROUP BY 1, 2
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.movie import LENGTH_DOMAIN, POPULARITY_DOMAIN, YEAR_DOMAIN
 from marquee.functions.text import is_blank, is_present
+from marquee.plans import sql_fragments as S
 from marquee.sources.schema import MOVIE_FIELDS, NUMERIC_FIELDS
 
 # A record is late when it arrives more than this long after it was listed.
@@ -104,3 +105,55 @@ def title_year_conflicts(records: DataFrame) -> DataFrame:
                     F.max("popularity").alias("max_popularity")))
     return (agg.where((F.col("n_records") > 1) & ((F.col("_n_pop") > 1) | (F.col("_n_awards") > 1)))
                .drop("_n_pop", "_n_awards"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------
+
+DISTINCT_MOVIES_SQL = f"""
+SELECT title, popularity, year, count(DISTINCT record_id) AS n_records FROM movie_catalog
+WHERE {S.present('title')} AND popularity IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CATALOG_COLUMN_PROFILE_SQL = f"WITH {S.RECORDS_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+    + ("0::BIGINT" if c in NUMERIC_FIELDS
+       else f"count(*) FILTER (WHERE {S.trim(c)} = '')")
+    + f" AS n_blank, count(DISTINCT {c}) AS n_distinct FROM recs"
+    for c in MOVIE_FIELDS)
+
+CATALOG_REDELIVERIES_SQL = """
+SELECT record_id, count(*) AS copies, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at
+FROM movie_catalog GROUP BY record_id HAVING count(*) > 1
+"""
+
+LOAD_VOLUME_BY_HOUR_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT make_timestamp((epoch_us(loaded_at) // 3600000000) * 3600000000) AS hour,
+       count(*) AS n_records,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(listed_at) > 12 * 3600000000) AS n_late
+FROM recs GROUP BY 1
+"""
+
+LATE_RECORDS_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT record_id, source_file, (epoch_us(loaded_at) - epoch_us(listed_at)) / 3600000000.0 AS lag_hours
+FROM recs WHERE epoch_us(loaded_at) - epoch_us(listed_at) > 12 * 3600000000
+"""
+
+OUT_OF_RANGE_VALUES_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT record_id, 'year' AS "column", year AS value FROM recs WHERE year NOT BETWEEN 1920 AND 1997
+UNION ALL
+SELECT record_id, 'length', length FROM recs WHERE length NOT BETWEEN 5 AND 450
+UNION ALL
+SELECT record_id, 'popularity', popularity FROM recs WHERE popularity NOT BETWEEN 0 AND 100
+"""
+
+TITLE_YEAR_CONFLICTS_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT title, year, count(*) AS n_records, min(popularity) AS min_popularity,
+       max(popularity) AS max_popularity
+FROM recs WHERE {S.present('title')} AND year IS NOT NULL GROUP BY 1, 2
+HAVING count(*) > 1 AND (count(DISTINCT popularity) > 1 OR count(DISTINCT awards) > 1)
+"""

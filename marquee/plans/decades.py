@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.movie import decade_bucket
 from marquee.functions.text import is_present
+from marquee.plans import sql_fragments as S
 from marquee.operators.aggregates import count_by
 from marquee.operators.ranking import top_per_group
 
@@ -97,3 +98,43 @@ def approx_popularity_quantiles_by_decade(movies: DataFrame,
     return agg.select("decade", "n_movies",
                       *[F.col("_q")[i].cast("int").alias(name)
                         for i, name in enumerate(("p50", "p90", "p99"))])
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------
+
+_M_TITLED = (f"m AS (SELECT year, title, popularity, length, {S.decade()} AS decade "
+             f"FROM movie_catalog WHERE year IS NOT NULL AND {S.present('title')})")
+
+BEST_MOVIE_BY_DECADE_SQL = f"""
+WITH {_M_TITLED}
+SELECT DISTINCT decade, popularity, title, year FROM m WHERE popularity IS NOT NULL
+QUALIFY popularity = max(popularity) OVER (PARTITION BY decade)
+"""
+
+BEST_MOVIES_BY_DECADE_TOP3_SQL = f"""
+WITH {_M_TITLED},
+v AS (SELECT DISTINCT decade, popularity FROM m WHERE popularity IS NOT NULL),
+r AS (SELECT decade, popularity,
+             dense_rank() OVER (PARTITION BY decade ORDER BY popularity DESC) AS value_rank FROM v)
+SELECT DISTINCT m.decade, CAST(r.value_rank AS INTEGER) AS value_rank, m.popularity, m.title, m.year
+FROM m JOIN r ON m.decade = r.decade AND m.popularity = r.popularity
+WHERE r.value_rank <= 3
+"""
+
+LONGEST_MOVIES_BY_DECADE_SQL = f"""
+WITH {_M_TITLED}
+SELECT DISTINCT decade, length, title, year FROM m WHERE length IS NOT NULL
+QUALIFY length = max(length) OVER (PARTITION BY decade)
+"""
+
+MOVIES_PER_DECADE_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT {S.decade()} AS decade, count(*) AS n_movies FROM recs WHERE year IS NOT NULL GROUP BY 1
+"""
+
+POPULARITY_HISTOGRAM_BY_DECADE_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT {S.decade()} AS decade, CAST(floor(popularity / 10.0) * 10 AS INTEGER) AS band,
+       count(*) AS n_movies
+FROM recs WHERE year IS NOT NULL AND popularity IS NOT NULL GROUP BY 1, 2
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.plans import sql_fragments as S
 from marquee.sources.lines import (
     BLANK,
     MALFORMED,
@@ -73,3 +74,57 @@ def manifest_reconciliation(files: DataFrame, lines: DataFrame) -> DataFrame:
                .otherwise(F.lit("ok")))
     return joined.select("file_path", n_deliveries.alias("n_deliveries"), "first_delivered_at",
                          n_lines.alias("n_lines"), status.alias("status"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------
+
+def _problem_sql() -> str:
+    checks = " ".join(
+        f"WHEN {S.field(i)} IS NOT NULL AND NOT {S.strict_int(S.field(i))} THEN '{name}'"
+        for i, name in ((0, "year"), (1, "length"), (7, "popularity")))
+    return f"CASE WHEN len(f) <> 9 THEN 'field_count' {checks} END"
+
+
+STRICT_LINE_CHECK_SQL = f"""
+WITH {S.LINES_CTE},
+p AS (SELECT file_path, byte_offset, {_problem_sql()} AS reason FROM ln
+      WHERE NOT {S.IS_BLANK} AND NOT {S.IS_METADATA})
+SELECT file_path, byte_offset, reason FROM p WHERE reason IS NOT NULL
+"""
+
+METADATA_ROWS_SQL = f"""
+WITH {S.LINES_CTE},
+fm AS (SELECT file_path, min(byte_offset) AS first_movie FROM ln
+       WHERE NOT {S.IS_BLANK} AND NOT {S.IS_METADATA} GROUP BY 1)
+SELECT ln.file_path, ln.byte_offset,
+       CASE WHEN {S.FIRST_FIELD} = 'Year' THEN 'names' ELSE 'types' END AS kind,
+       coalesce(ln.byte_offset < fm.first_movie, true) AS at_start
+FROM ln LEFT JOIN fm USING (file_path) WHERE {S.IS_METADATA}
+"""
+
+FILE_LINE_QUALITY_SQL = f"""
+WITH {S.LINES_CTE},
+c AS (SELECT file_path, CASE WHEN {S.IS_BLANK} THEN 'blank' WHEN {S.IS_METADATA} THEN 'metadata'
+                             WHEN ({_problem_sql()}) IS NULL THEN 'wellformed'
+                             ELSE 'malformed' END AS cls FROM ln)
+SELECT file_path, count(*) AS n_lines,
+       count(*) FILTER (WHERE cls = 'metadata') AS n_metadata,
+       count(*) FILTER (WHERE cls = 'blank') AS n_blank,
+       count(*) FILTER (WHERE cls = 'wellformed') AS n_wellformed,
+       count(*) FILTER (WHERE cls = 'malformed') AS n_malformed
+FROM c GROUP BY 1
+"""
+
+MANIFEST_RECONCILIATION_SQL = """
+WITH d AS (SELECT file_path, count(*) AS n_deliveries, min(delivered_at) AS first_delivered_at
+           FROM catalog_files GROUP BY 1),
+l AS (SELECT file_path, count(*) AS n_lines FROM catalog_lines GROUP BY 1),
+j AS (SELECT coalesce(d.file_path, l.file_path) AS file_path,
+             coalesce(d.n_deliveries, 0) AS n_deliveries, d.first_delivered_at,
+             coalesce(l.n_lines, 0) AS n_lines
+      FROM d FULL OUTER JOIN l ON d.file_path = l.file_path)
+SELECT file_path, n_deliveries, first_delivered_at, n_lines,
+       CASE WHEN n_deliveries = 0 THEN 'missing_from_manifest' WHEN n_lines = 0 THEN 'no_lines'
+            WHEN n_deliveries > 1 THEN 'redelivered' ELSE 'ok' END AS status
+FROM j
+"""

@@ -22,6 +22,7 @@ from marquee.functions.movie import (
     unawarded_indicator,
 )
 from marquee.functions.text import is_present
+from marquee.plans import sql_fragments as S
 from marquee.operators.aggregates import int_div, one_per_value
 from marquee.operators.ranking import top_k
 
@@ -122,3 +123,71 @@ def adjusted_popularity_per_record(records: DataFrame, bonus: float = DEFAULT_PA
                        unawarded_indicator("awards").alias("unawarded"),
                        adjusted_popularity("popularity", "awards", bonus, bonus_for)
                        .alias("adjusted"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------
+
+def _pair_values_sql(bonus_for_awarded: bool = False, extra: str = "") -> str:
+    cond = "=" if bonus_for_awarded else "<>"
+    return f"""v AS (
+  SELECT {S.trim('actor')} || ';' || {S.trim('actress')} AS pair{extra},
+         CASE WHEN {S.trim('awards')} {cond} 'Yes'
+              THEN CAST(floor(popularity + popularity * 0.1::DOUBLE + 0.5) AS BIGINT)
+              ELSE CAST(popularity AS BIGINT) END AS value
+  FROM recs
+  WHERE {S.present('actor')} AND {S.present('actress')} AND {S.present('awards')}
+    AND popularity IS NOT NULL)"""
+
+
+_SCORES = "sc AS (SELECT pair, count(*) AS n_movies, CAST(sum(value) // count(*) AS BIGINT) AS score FROM v GROUP BY pair)"
+
+PAIR_SCORES_SQL = f"""
+WITH {S.RECORDS_CTE}, {_pair_values_sql()}, {_SCORES}
+SELECT pair, n_movies, score FROM sc
+"""
+
+PAIR_SCORE_WINNERS_SQL = f"""
+WITH {S.RECORDS_CTE}, {_pair_values_sql()}, {_SCORES}
+SELECT score, max(pair) AS pair FROM sc GROUP BY score
+"""
+
+TOP_PAIRS_SQL = f"""
+WITH {S.RECORDS_CTE}, {_pair_values_sql()}, {_SCORES}
+SELECT max(pair) AS pair, score FROM sc GROUP BY score ORDER BY score DESC LIMIT 3
+"""
+
+TOP_PAIRS_AWARDED_BONUS_SQL = f"""
+WITH {S.RECORDS_CTE}, {_pair_values_sql(bonus_for_awarded=True)}, {_SCORES}
+SELECT max(pair) AS pair, score FROM sc GROUP BY score ORDER BY score DESC LIMIT 3
+"""
+
+TOP_PAIRS_ALL_TIES_SQL = f"""
+WITH {S.RECORDS_CTE}, {_pair_values_sql()}, {_SCORES}
+SELECT pair, score FROM sc
+WHERE score IN (SELECT DISTINCT score FROM sc ORDER BY score DESC LIMIT 3)
+"""
+
+TOP_PAIRS_BY_DECADE_SQL = f"""
+WITH {S.RECORDS_CTE}, {_pair_values_sql(extra=", " + S.decade() + " AS decade")},
+ds AS (SELECT decade, pair, CAST(sum(value) // count(*) AS BIGINT) AS score
+       FROM v WHERE decade IS NOT NULL GROUP BY decade, pair),
+w AS (SELECT decade, score, max(pair) AS pair FROM ds GROUP BY decade, score)
+SELECT decade, score, pair FROM w
+QUALIFY row_number() OVER (PARTITION BY decade ORDER BY score DESC) <= 3
+"""
+
+PAIR_MOVIE_COUNTS_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT {S.trim('actor')} || ';' || {S.trim('actress')} AS pair, count(*) AS n_movies,
+       CAST(sum(CASE WHEN {S.awarded()} THEN 1 ELSE 0 END) AS BIGINT) AS n_awarded
+FROM recs WHERE {S.present('actor')} AND {S.present('actress')} GROUP BY 1
+"""
+
+ADJUSTED_POPULARITY_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT record_id, popularity,
+       CASE WHEN {S.awarded()} THEN 0 ELSE 1 END AS unawarded,
+       CASE WHEN {S.awarded()} THEN CAST(popularity AS BIGINT)
+            ELSE CAST(floor(popularity + popularity * 0.1::DOUBLE + 0.5) AS BIGINT) END AS adjusted
+FROM recs WHERE popularity IS NOT NULL
+"""

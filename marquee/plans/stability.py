@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.movie import decade_bucket
 from marquee.functions.text import is_present, trim_text
+from marquee.plans import sql_fragments as S
 from marquee.operators.aggregates import dispersion
 from marquee.operators.ranking import global_positions, top_k
 from marquee.sources.schema import PERSON_ROLES
@@ -86,3 +87,74 @@ def people_decade_stats(movies: DataFrame, role: str = "actor") -> DataFrame:
     values = role_values(movies, role, extra=[decade_bucket("year").alias("decade")])
     stats = dispersion(values, ["name", "decade"], "popularity")
     return stats.select("name", "decade", "n_movies", "mean", "variance")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------
+
+def _stats_sql(role: str, exact: bool = False, by: str = "") -> str:
+    """Per-person statistics over de-duplicated records, as CTE ``st``."""
+    keys = f"{by}, name" if by else "name"
+    if exact:
+        stats = f"""st AS (SELECT {keys}, count(*) AS n_movies, avg(x) AS mean,
+                   var_pop(x) AS variance, stddev_pop(x) AS stddev FROM v GROUP BY {keys})"""
+    else:
+        stats = f"""s AS (SELECT {keys}, count(*) AS n, CAST(sum(x) // count(*) AS BIGINT) AS m
+                   FROM v GROUP BY {keys}),
+st AS (SELECT {keys}, n AS n_movies, CAST(m AS DOUBLE) AS mean,
+              CAST(sum((x - m) * (x - m)) AS DOUBLE) / n AS variance,
+              sqrt(CAST(sum((x - m) * (x - m)) AS DOUBLE) / n) AS stddev
+       FROM v JOIN s USING ({keys}) GROUP BY {keys}, n, m)"""
+    extra = f", {by}" if by else ""
+    return f"""{S.RECORDS_CTE},
+v AS (SELECT {S.trim(role)} AS name, popularity AS x{extra} FROM recs
+      WHERE {S.present(role)} AND popularity IS NOT NULL),
+{stats}"""
+
+
+def _top_sql(role: str, exact: bool = False, min_movies: int = 1) -> str:
+    return f"""WITH {_stats_sql(role, exact)}
+SELECT CAST(row_number() OVER (ORDER BY mean DESC, variance, name) AS INTEGER) AS position,
+       name, mean, variance, stddev
+FROM st WHERE n_movies >= {min_movies}
+ORDER BY mean DESC, variance, name LIMIT 5"""
+
+
+def _popularity_stats_sql(role: str) -> str:
+    return f"WITH {_stats_sql(role)} SELECT name, n_movies, mean, variance, stddev FROM st"
+
+
+def _ranking_sql(role: str) -> str:
+    return f"""WITH {_stats_sql(role)}
+SELECT row_number() OVER (ORDER BY mean DESC, variance, name) AS position,
+       name, mean, variance, stddev FROM st"""
+
+
+STABLE_ACTORS_SQL = _top_sql("actor")
+STABLE_ACTRESSES_SQL = _top_sql("actress")
+STABLE_DIRECTORS_SQL = _top_sql("director")
+STABLE_ACTORS_EXACT_SQL = _top_sql("actor", exact=True)
+STABLE_ACTRESSES_EXACT_SQL = _top_sql("actress", exact=True)
+STABLE_DIRECTORS_EXACT_SQL = _top_sql("director", exact=True)
+STABLE_ACTORS_MIN_MOVIES_SQL = _top_sql("actor", min_movies=10)
+STABLE_DIRECTORS_MIN_MOVIES_SQL = _top_sql("director", min_movies=10)
+ACTOR_POPULARITY_STATS_SQL = _popularity_stats_sql("actor")
+ACTRESS_POPULARITY_STATS_SQL = _popularity_stats_sql("actress")
+DIRECTOR_POPULARITY_STATS_SQL = _popularity_stats_sql("director")
+ACTOR_STABILITY_RANKING_SQL = _ranking_sql("actor")
+ACTRESS_STABILITY_RANKING_SQL = _ranking_sql("actress")
+DIRECTOR_STABILITY_RANKING_SQL = _ranking_sql("director")
+
+STABLE_ACTORS_BY_GENRE_SQL = f"""
+WITH {_stats_sql("actor", by="genre").replace(
+    "FROM recs", "FROM (SELECT *, " + S.trim("subject") + " AS genre FROM recs WHERE "
+    + S.present("subject") + ")")}
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY mean DESC, variance, name)
+                   AS INTEGER) AS position, name, mean, variance, stddev
+FROM st QUALIFY position <= 5
+"""
+
+ACTOR_DECADE_STATS_SQL = f"""
+WITH {_stats_sql("actor", by="decade").replace(
+    "FROM recs", "FROM (SELECT *, " + S.decade() + " AS decade FROM recs WHERE year IS NOT NULL)")}
+SELECT name, decade, n_movies, mean, variance FROM st
+"""
