@@ -15,17 +15,15 @@ from marquee.sources.lines import (
     classify_lines,
     line_is_blank,
     metadata_kind,
-    parse_movie_lines_with_problems,
-    split_fields,
+    problem_lines,
 )
 
 
 def strict_line_check(lines: DataFrame) -> DataFrame:
     """Movie lines breaking the nine-field, integer-number layout, with the
     first problem found: field_count, year, length or popularity."""
-    parsed = parse_movie_lines_with_problems(lines, keep=["file_path", "byte_offset"])
-    return (parsed.where(F.col("problem").isNotNull())
-                  .select("file_path", "byte_offset", F.col("problem").alias("reason")))
+    found = problem_lines(lines, keep=["file_path", "byte_offset"])
+    return found.select("file_path", "byte_offset", F.col("problem").alias("reason"))
 
 
 def metadata_rows(lines: DataFrame) -> DataFrame:
@@ -35,7 +33,7 @@ def metadata_rows(lines: DataFrame) -> DataFrame:
     The first movie line of each file is one row per file, joined back on
     the file path.
     """
-    df = split_fields(lines).withColumn("kind", metadata_kind(F.col("_fields")))
+    df = lines.withColumn("kind", metadata_kind(F.col("line")))
     meta = df.where(F.col("kind").isNotNull()).select("file_path", "byte_offset", "kind")
     first_movie = (df.where(F.col("kind").isNull() & ~line_is_blank(F.col("line")))
                      .groupBy("file_path").agg(F.min("byte_offset").alias("_first_movie")))

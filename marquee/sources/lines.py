@@ -16,17 +16,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.movie import is_strict_int, parse_int_lenient
-from marquee.functions.text import (
-    empty_to_null,
-    is_blank,
-    strip_leading_bom,
-    strip_one_trailing_cr,
-)
+from marquee.functions.text import empty_to_null, strip_one_trailing_cr
 from marquee.sources.schema import MOVIE_FIELDS, MOVIE_TEXT_SCHEMA, NUMERIC_FIELDS
 
 # First-field values that mark the column-name row and the type-name row.
 METADATA_FIRST_FIELDS = {"Year": "names", "INT": "types"}
 
+# A raw line whose first field, less a leading byte-order mark and with
+# one trailing CR ignored, is one of the values above.  Matching the raw
+# line avoids splitting it inside filters.
+METADATA_LINE_PATTERN = r"^\x{FEFF}?(" + "|".join(METADATA_FIRST_FIELDS) + r")(;|\r?\z)"
+
+# A line made only of U+0000-U+0020 (a trailing CR included) is blank.
+BLANK_LINE_PATTERN = r"^[\x00-\x20]*\z"
+
+# A line certainly free of layout problems: nine fields, with year, length
+# and popularity empty or an unpadded optional '-' and digits.  A run of ten
+# or more digits may overflow 32 bits, so such lines are checked exactly.
+_NUMBER_OR_EMPTY = "(-?[0-9]+)?"
+WELLFORMED_LINE_PATTERN = ("^" + _NUMBER_OR_EMPTY + ";" + _NUMBER_OR_EMPTY + ";"
+                           + "[^;]*;" * 5 + _NUMBER_OR_EMPTY + ";[^;]*\\z")
+LONG_NUMBER_PATTERN = "[0-9]{10}"
+
 FIELD_SEPARATOR = ";"
 
 # Line classes, in the order they are decided.
@@ -57,13 +68,9 @@ def split_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
               .withColumn("n_fields", F.size("_fields")))
 
 
-def first_field(df_fields: Column) -> Column:
-    return strip_leading_bom(F.get(df_fields, 0))
-
-
-def metadata_kind(fields: Column) -> Column:
+def metadata_kind(line: Column) -> Column:
     """'names' or 'types' for a metadata row, else null."""
-    first = first_field(fields)
+    first = F.regexp_extract(line, METADATA_LINE_PATTERN, 1)
     expr = None
     for value, kind in METADATA_FIRST_FIELDS.items():
         expr = (F.when(first == value, F.lit(kind)) if expr is None
@@ -72,7 +79,7 @@ def metadata_kind(fields: Column) -> Column:
 
 
 def line_is_blank(line: Column) -> Column:
-    return is_blank(strip_one_trailing_cr(line))
+    return line.rlike(BLANK_LINE_PATTERN)
 
 
 def raw_fields(fields: Column) -> list[Column]:
@@ -103,9 +110,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_class`` (blank / metadata / wellformed / malformed),
     ``metadata_kind`` and ``problem`` to a frame with a ``line`` column."""
     df = split_fields(lines)
-    kind = metadata_kind(F.col("_fields"))
+    kind = metadata_kind(F.col("line"))
     prob = problem(F.col("_fields"), F.col("n_fields"))
-    return (df.withColumn("metadata_kind", F.when(~line_is_blank(F.col("line")), kind))
+    return (df.withColumn("metadata_kind", kind)
               .withColumn("problem", prob)
               .withColumn("line_class",
                           F.when(line_is_blank(F.col("line")), F.lit(BLANK))
@@ -116,8 +123,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def movie_lines(lines: DataFrame) -> DataFrame:
     """Keep movie lines only: drop blank lines and metadata rows."""
-    df = split_fields(lines)
-    return df.where(~line_is_blank(F.col("line")) & metadata_kind(F.col("_fields")).isNull())
+    line = F.col("line")
+    return split_fields(lines.where(~line_is_blank(line) & metadata_kind(line).isNull()))
+
+
+def problem_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Movie lines with a strict-layout problem: ``keep`` columns and ``problem``."""
+    line = F.col("line")
+    candidates = lines.where(~line_is_blank(line) & metadata_kind(line).isNull()
+                             & may_have_problem(line))
+    checked = split_fields(candidates).select(
+        *keep, problem(F.col("_fields"), F.col("n_fields")).alias("problem"))
+    return checked.where(F.col("problem").isNotNull())
 
 
 def parse_movie_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -131,6 +148,13 @@ def parse_movie_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFr
     return df.select(*keep, *typed_fields(F.col("_fields")))
 
 
+def may_have_problem(line: Column) -> Column:
+    """Cheap test that is true for every line with a layout problem (and a
+    few without): a single anchored regular expression, so the exact
+    problem is only worked out for the rare candidates."""
+    return ~line.rlike(WELLFORMED_LINE_PATTERN) | line.rlike(LONG_NUMBER_PATTERN)
+
+
 def parse_movie_lines_with_problems(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Like :func:`parse_movie_lines`, plus ``problem`` and ``n_fields``."""
     df = movie_lines(lines)
