@@ -53,3 +53,21 @@ def strict_int(expr: str) -> str:
 FIRST_FIELD = r"regexp_replace(f[1], '^\x{FEFF}', '')"
 IS_METADATA = f"({FIRST_FIELD} IN ('Year', 'INT'))"
 IS_BLANK = r"regexp_matches(l, '^[\x00-\x20]*$')"
+
+# Movie rows parsed from delivered lines: blank lines and metadata rows
+# skipped, numbers read leniently, text kept as written.
+PARSED_LINES_CTE = LINES_CTE + f""",
+parsed AS (SELECT file_path, byte_offset,
+  {lenient_int(field(0))} AS year, {lenient_int(field(1))} AS length,
+  {field(2)} AS title, {field(3)} AS subject, {field(4)} AS actor, {field(5)} AS actress,
+  {field(6)} AS director, {lenient_int(field(7))} AS popularity, {field(8)} AS awards
+  FROM ln WHERE NOT {IS_BLANK} AND NOT {IS_METADATA})"""
+
+
+def over_parsed_lines(sql: str) -> str:
+    """Rewrite a statement over catalogue records to run over parsed lines
+    instead (every line counts; lines carry no record ids)."""
+    if RECORDS_CTE in sql:
+        return sql.replace(RECORDS_CTE, PARSED_LINES_CTE + ",\nrecs AS (SELECT * FROM parsed)")
+    return sql.replace("FROM movie_catalog", "FROM parsed").replace(
+        "WITH ", f"WITH {PARSED_LINES_CTE},\n", 1)

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.jobs.catalog_load import catalog_load_job as _catalog_load_job
 from marquee.plans import awards, catalog_quality, decades, genres, lines_quality, pairs, people, stability
+from marquee.session import new_work_dir
 from marquee.sources.catalog import (
     load_records,
     read_catalog_files,
@@ -336,3 +338,10 @@ def file_line_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return lines_quality.manifest_reconciliation(_files(spark, folder), _lines(spark, folder))
+
+
+def catalog_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered lines of ``folder`` into a fresh typed table under
+    the checkpoint root and return the committed rows."""
+    root = new_work_dir(spark, "catalog-load")
+    return _catalog_load_job(spark, _lines(spark, folder), _files(spark, folder), root)
