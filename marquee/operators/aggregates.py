@@ -31,49 +31,56 @@ def truncated_mean(df: DataFrame, keys: list[str], value: str,
               .drop("_sum"))
 
 
-def dispersion(df: DataFrame, keys: list[str], value: str, exact: bool = False) -> DataFrame:
-    """Per key: n_movies, mean, variance, stddev of ``value`` (nulls ignored).
+def moments(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per key: ``n_movies``, ``_s = sum(x)`` and ``_q = sum(x*x)`` over
+    non-null values, the three numbers every statistic below needs."""
+    x = F.col(value).cast("bigint")
+    return (df.where(F.col(value).isNotNull())
+              .groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("n_movies"),
+                   F.sum(x).alias("_s"),
+                   F.sum(x * x).alias("_q")))
 
-    With ``exact=False`` the mean is the truncated integer mean
-    ``m = sum div n`` and the variance is centred on it:
-    ``sum((x - m)^2) / n = (q - 2*m*s + n*m*m) / n`` with ``s = sum(x)`` and
-    ``q = sum(x*x)``.  The numerator is an exact integer (computed in
-    38-digit decimals after the aggregation, so it cannot overflow), and one
-    division gives a correctly rounded double.  This equals the population
-    variance plus ``(avg - m)^2``.
 
-    With ``exact=True`` the mean is the true average and the variance the
-    population variance around it, from the same three sums.
+def finish_dispersion(agg: DataFrame, exact: bool = False) -> DataFrame:
+    """mean, variance and stddev from ``n_movies``, ``_s`` and ``_q``.
 
-    Only three numbers per key cross the shuffle, whatever the key's size.
+    With ``exact=False`` the mean is the truncated integer mean
+    ``m = s div n`` and the variance is centred on it:
+    ``sum((x - m)^2) / n = (q - 2*m*s + n*m*m) / n``.  The numerator is an
+    exact integer (38-digit decimals, computed once per key after the
+    aggregation, so it cannot overflow) and one division gives a correctly
+    rounded double.  This equals the population variance plus
+    ``(avg - m)^2``.  With ``exact=True`` the mean is the true average and
+    the variance the population variance, ``(n*q - s^2) / n^2``.
     """
-    x = F.col(value).cast("bigint")
-    agg = (df.where(F.col(value).isNotNull())
-             .groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("n_movies"),
-                  F.sum(x).alias("_s"),
-                  F.sum(x * x).alias("_q")))
     dec = "decimal(38,0)"
     n = F.col("n_movies").cast(dec)
     s = F.col("_s").cast(dec)
     q = F.col("_q").cast(dec)
+    n_double = F.col("n_movies").cast("double")
     if exact:
-        # n*q - s^2 is n^2 times the population variance, exactly.
-        numerator = n * q - s * s
-        variance = numerator.cast("double") / (F.col("n_movies").cast("double") ** 2)
-        mean = F.col("_s").cast("double") / F.col("n_movies").cast("double")
-        out = agg.withColumn("mean", mean).withColumn("variance", variance)
+        variance = (n * q - s * s).cast("double") / (n_double * n_double)
+        mean = F.col("_s").cast("double") / n_double
     else:
-        m = int_div("_s", "n_movies")
-        md = m.cast(dec)
-        numerator = q - F.lit(2).cast(dec) * md * s + n * md * md
-        variance = numerator.cast("double") / F.col("n_movies").cast("double")
-        out = (agg.withColumn("mean", m.cast("double"))
-                  .withColumn("variance", variance))
-    return (out.withColumn("stddev", F.sqrt("variance"))
+        m = int_div("_s", "n_movies").cast(dec)
+        variance = (q - F.lit(2).cast(dec) * m * s + n * m * m).cast("double") / n_double
+        mean = m.cast("double")
+    return (agg.withColumn("mean", mean)
+               .withColumn("variance", variance)
+               .withColumn("stddev", F.sqrt("variance"))
                .drop("_s", "_q"))
 
 
+def dispersion(df: DataFrame, keys: list[str], value: str, exact: bool = False) -> DataFrame:
+    """Per key: n_movies, mean, variance, stddev of ``value`` (nulls ignored).
+
+    See :func:`finish_dispersion` for the two definitions.  Only three
+    numbers per key cross the shuffle, whatever the key's size.
+    """
+    return finish_dispersion(moments(df, keys, value), exact=exact)
+
+
 def one_per_value(df: DataFrame, value: str, key: str,
                   group: list[str] | None = None) -> DataFrame:
     """For each distinct ``value`` (within ``group``), keep the greatest

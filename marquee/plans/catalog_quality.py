@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions.movie import LENGTH_DOMAIN, POPULARITY_DOMAIN, YEAR_DOMAIN
 from marquee.functions.text import is_blank, is_present
 from marquee.plans import sql_fragments as S
+from marquee.sources.catalog import distinct_records
 from marquee.sources.schema import MOVIE_FIELDS, NUMERIC_FIELDS
 
 # A record is late when it arrives more than this long after it was listed.
@@ -24,6 +25,11 @@ def distinct_movies(records: DataFrame) -> DataFrame:
                 .agg(F.count_distinct("record_id").alias("n_records")))
 
 
+def dedup_catalog(records: DataFrame) -> DataFrame:
+    """The catalogue with each record_id once, every column unchanged."""
+    return distinct_records(records)
+
+
 def catalog_redeliveries(records: DataFrame) -> DataFrame:
     """record_ids delivered more than once, with copy count and load span."""
     return (records.groupBy("record_id")
@@ -157,3 +163,8 @@ SELECT title, year, count(*) AS n_records, min(popularity) AS min_popularity,
 FROM recs WHERE {S.present('title')} AND year IS NOT NULL GROUP BY 1, 2
 HAVING count(*) > 1 AND (count(DISTINCT popularity) > 1 OR count(DISTINCT awards) > 1)
 """
+
+DEDUP_CATALOG_SQL = f"""
+WITH {S.RECORDS_CTE}
+SELECT * FROM recs
+"""

@@ -298,6 +298,14 @@ def catalog_column_profile(spark: SparkSession, folder: str) -> DataFrame:
         "popularity", "awards"))
 
 
+def dedup_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the catalogue with redelivered copies removed to a fresh folder
+    under the checkpoint root and return the written table."""
+    path = new_work_dir(spark, "dedup-catalog")
+    catalog_quality.dedup_catalog(_catalog(spark, folder)).write.parquet(path)
+    return read_movie_catalog(spark, path)
+
+
 def catalog_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_quality.catalog_redeliveries(
         _catalog(spark, folder).select("record_id", "loaded_at"))
