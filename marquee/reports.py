@@ -353,3 +353,11 @@ def catalog_load_job(spark: SparkSession, folder: str) -> DataFrame:
     the checkpoint root and return the committed rows."""
     root = new_work_dir(spark, "catalog-load")
     return _catalog_load_job(spark, _lines(spark, folder), _files(spark, folder), root)
+
+
+def award_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the award classifier on the catalogue's training records and
+    score every labelled record."""
+    from marquee.plans.classifier import award_classifier as classify
+    return classify(load_records(spark, folder, "year", "length", "subject", "actor",
+                                 "director", "awards"))
