@@ -144,17 +144,29 @@ ACTOR_STABILITY_RANKING_SQL = _ranking_sql("actor")
 ACTRESS_STABILITY_RANKING_SQL = _ranking_sql("actress")
 DIRECTOR_STABILITY_RANKING_SQL = _ranking_sql("director")
 
-STABLE_ACTORS_BY_GENRE_SQL = f"""
-WITH {_stats_sql("actor", by="genre").replace(
-    "FROM recs", "FROM (SELECT *, " + S.trim("subject") + " AS genre FROM recs WHERE "
-    + S.present("subject") + ")")}
+def _by_genre_sql(role: str) -> str:
+    stats = _stats_sql(role, by="genre").replace(
+        "FROM recs", "FROM (SELECT *, " + S.trim("subject") + " AS genre FROM recs WHERE "
+        + S.present("subject") + ")")
+    return f"""
+WITH {stats}
 SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY mean DESC, variance, name)
                    AS INTEGER) AS position, name, mean, variance, stddev
 FROM st QUALIFY position <= 5
 """
 
-ACTOR_DECADE_STATS_SQL = f"""
-WITH {_stats_sql("actor", by="decade").replace(
-    "FROM recs", "FROM (SELECT *, " + S.decade() + " AS decade FROM recs WHERE year IS NOT NULL)")}
+
+def _decade_stats_sql(role: str) -> str:
+    stats = _stats_sql(role, by="decade").replace(
+        "FROM recs", "FROM (SELECT *, " + S.decade() + " AS decade FROM recs WHERE year IS NOT NULL)")
+    return f"""
+WITH {stats}
 SELECT name, decade, n_movies, mean, variance FROM st
 """
+
+
+STABLE_ACTORS_BY_GENRE_SQL = _by_genre_sql("actor")
+STABLE_DIRECTORS_BY_GENRE_SQL = _by_genre_sql("director")
+ACTOR_DECADE_STATS_SQL = _decade_stats_sql("actor")
+DIRECTOR_DECADE_STATS_SQL = _decade_stats_sql("director")
+STABLE_ACTRESSES_MIN_MOVIES_SQL = _top_sql("actress", min_movies=10)

@@ -149,6 +149,10 @@ def stable_directors_min_movies(spark: SparkSession, folder: str) -> DataFrame:
     return stability.stable_people(_people(spark, folder, "director"), "director", min_movies=10)
 
 
+def stable_actresses_min_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return stability.stable_people(_people(spark, folder, "actress"), "actress", min_movies=10)
+
+
 def actor_popularity_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stability.popularity_stats(_people(spark, folder, "actor"), "actor")
 
@@ -178,6 +182,16 @@ def stable_actors_by_genre(spark: SparkSession, folder: str) -> DataFrame:
         load_records(spark, folder, "actor", "subject", "popularity"), "actor")
 
 
+def stable_directors_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return stability.stable_people_by_genre(
+        load_records(spark, folder, "director", "subject", "popularity"), "director")
+
+
+def director_decade_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return stability.people_decade_stats(
+        load_records(spark, folder, "director", "year", "popularity"), "director")
+
+
 def actor_decade_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stability.people_decade_stats(
         load_records(spark, folder, "actor", "year", "popularity"), "actor")

@@ -50,6 +50,9 @@ CASES = {
     "director_stability_ranking": stability.DIRECTOR_STABILITY_RANKING_SQL,
     "stable_actors_by_genre": stability.STABLE_ACTORS_BY_GENRE_SQL,
     "actor_decade_stats": stability.ACTOR_DECADE_STATS_SQL,
+    "stable_actresses_min_movies": stability.STABLE_ACTRESSES_MIN_MOVIES_SQL,
+    "stable_directors_by_genre": stability.STABLE_DIRECTORS_BY_GENRE_SQL,
+    "director_decade_stats": stability.DIRECTOR_DECADE_STATS_SQL,
     "award_counts": awards.AWARD_COUNTS_SQL,
     "genre_awards": awards.GENRE_AWARDS_SQL,
     "award_counts_by_year": awards.AWARD_COUNTS_BY_YEAR_SQL,
