@@ -34,18 +34,19 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``record_id``.
-
-    Redelivered copies share a record_id and are identical, so any row of a
-    record represents it.  Pass the columns an analysis needs: the
-    projection happens first, so the shuffle keyed on record_id carries
-    only those columns, after a map-side partial aggregation has already
-    folded copies that sit in the same task.
+    """One row per ``record_id``, keeping ``columns`` (all columns if none).
+
+    Redelivered copies share a record_id and are identical rows, so the
+    distinct (record_id, columns...) rows are exactly one row per record.
+    Written as ``distinct`` this is a hash aggregate with no value buffers:
+    copies in the same task fold before the shuffle, no sort is needed, and
+    a report's filters on these columns are pushed below the aggregate, so
+    only kept rows of the needed columns are shuffled.
     """
     if columns:
-        wanted = ["record_id"] + [c for c in columns if c != "record_id"]
+        wanted = ["record_id"] + [c for c in dict.fromkeys(columns) if c != "record_id"]
         df = df.select(*wanted)
-    return df.dropDuplicates(["record_id"])
+    return df.distinct()
 
 
 def load_records(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
