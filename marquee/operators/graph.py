@@ -22,9 +22,14 @@ from marquee.session import checkpoint_root
 
 MAX_ROUNDS = 100
 
+# The label table (one row per vertex) is broadcast into the join with the
+# edges when it has at most this many rows; above it the join shuffles.
+BROADCAST_LABELS_MAX_ROWS = 2_000_000
+
 
 def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS,
+                         broadcast_max_rows: int = BROADCAST_LABELS_MAX_ROWS) -> DataFrame:
     """(id, component) for every vertex; ``component`` is the least id in
     its component.  ``vertices`` has column ``id``; ``edges`` has ``src``
     and ``dst`` and should list both directions."""
@@ -32,8 +37,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     checkpoint_root(spark)
     edges = edges.select("src", "dst").where(F.col("src") != F.col("dst")).checkpoint()
     labels = vertices.select("id", F.col("id").alias("component")).checkpoint()
+    # The vertex count is measured once; it bounds every round's label table.
+    small = labels.count() <= broadcast_max_rows
     for _ in range(max_rounds):
-        from_neighbours = (edges.join(labels.withColumnRenamed("id", "dst"), on="dst")
+        neighbour_labels = labels.withColumnRenamed("id", "dst")
+        if small:
+            neighbour_labels = F.broadcast(neighbour_labels)
+        from_neighbours = (edges.join(neighbour_labels, on="dst")
                                 .select(F.col("src").alias("id"), "component"))
         propagated = (labels.unionByName(from_neighbours)
                             .groupBy("id").agg(F.min("component").alias("component")))

@@ -9,7 +9,7 @@ None of them gathers a whole group, or the whole table, in one task:
   ``TakeOrderedAndProject``: every task keeps its own k best rows and a
   single task merges k rows per task.
 * :func:`global_positions` numbers all rows of a total order using a range
-  partitioned sort and per-partition offsets, not a window without
+  partitioned sort and per-range offsets, not a window without
   partitioning.
 """
 
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_root
+
 
 def _order(cols: list[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -67,25 +69,35 @@ def global_positions(df: DataFrame, order: list[Column | str],
     """Number every row 1..N in a total order without a single-task window.
 
     1. ``repartitionByRange`` on the order keys splits the rows into
-       ordered ranges (sampling picks the bounds, AQE sizes them).
-    2. Rows are numbered inside each range with a window partitioned by the
-       range id.
-    3. Range sizes (one row per partition, a provably small table) are
-       turned into starting offsets and broadcast back.
+       ordered ranges (sampling picks the bounds), and each range is sorted.
+    2. ``monotonically_increasing_id`` then tags every row with its range
+       index (upper bits) and its place inside the range (lower bits), in
+       one evaluation that is checkpointed, so every later use sees the
+       same tags however adaptive execution groups the ranges.
+    3. Range sizes (one row per range, a provably small table) become
+       starting offsets, broadcast back to the rows.
 
     ``order`` must be a total order (include a unique tie-breaker) so
     positions are deterministic.
     """
+    checkpoint_root(df.sparkSession)
     cols = _order(order)
-    ranged = (df.repartitionByRange(*cols)
-                .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    tagged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+                .withColumn("_tag", F.monotonically_increasing_id())
+                .checkpoint())
+    tagged = (tagged.withColumn("_part", F.shiftright("_tag", _ROW_BITS))
+                    .withColumn("_local", F.col("_tag").bitwiseAND(F.lit(_ROW_MASK)) + 1))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_size").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_part", "_offset")), on="_part")
-                 .withColumn(position, (F.col("_offset") + F.col("_local")).cast("bigint"))
-                 .drop("_part", "_local", "_offset"))
+    return (tagged.join(F.broadcast(offsets.select("_part", "_offset")), on="_part")
+                  .withColumn(position, (F.col("_offset") + F.col("_local")).cast("bigint"))
+                  .drop("_part", "_local", "_offset", "_tag"))
+
+
+# monotonically_increasing_id keeps the partition index above the lowest
+# 33 bits and the row's place within its partition in them.
+_ROW_BITS = 33
+_ROW_MASK = (1 << _ROW_BITS) - 1

@@ -61,6 +61,18 @@ def test_decade_winners_are_broadcast(spark, folder):
     assert "BroadcastHashJoin" in plan(df)
 
 
-def test_full_ranking_is_range_partitioned(spark, folder):
-    text = plan(reports.director_stability_ranking(spark, folder))
-    assert "rangepartitioning" in text.lower()
+def test_full_ranking_over_many_ranges(spark, folder):
+    """Positions stay 1..N in stability order when the rows are spread over
+    many ranges that adaptive execution may not merge."""
+    conf = {"spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        rows = reports.director_stability_ranking(spark, folder).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    ordered = sorted(rows, key=lambda r: (-r.mean, r.variance, r.name))
+    assert [r.position for r in ordered] == list(range(1, len(rows) + 1))
