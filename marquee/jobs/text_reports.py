@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import awards, decades, pairs, stability
-from marquee.session import checkpoint_root
+from marquee.session import new_work_dir
 from marquee.sources.lines import read_movie_text
+from marquee.sources.schema import MOVIE_SCHEMA
 from marquee.sources.sinks import (
     ensure_absent,
     write_partitioned_report,
@@ -176,14 +176,15 @@ def catalog_reports(spark: SparkSession, input_path: str, output_root: str) -> D
     """Parse the delivered files once and write all seven reports under
     ``output_root``; return each report's data line count.
 
-    The parsed table is checkpointed to the cluster's checkpoint folder, so
-    the seven reports read it instead of re-parsing the text, and a lost
-    executor does not send them back to the raw files.
+    The parsed rows are written once as a Parquet table in a fresh folder
+    under the cluster's checkpoint root.  Each report then reads only the
+    columns it needs from that table, with its filters pushed into the
+    scan, instead of parsing the text again; a lost executor costs a
+    re-read of Parquet, not of the raw files.
     """
     ensure_absent(spark, output_root)
-    checkpoint_root(spark)
-    parsed = read_movie_text(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
-    movies = parsed.checkpoint(eager=True)
-    parsed.unpersist()
+    parsed_path = new_work_dir(spark, "parsed-catalog")
+    read_movie_text(spark, input_path).write.mode("errorifexists").parquet(parsed_path)
+    movies = spark.read.schema(MOVIE_SCHEMA).parquet(parsed_path)
     write_all(analyses(movies), output_root)
     return data_line_counts(spark, output_root)

@@ -163,6 +163,13 @@ def parse_movie_lines_with_problems(lines: DataFrame, keep: list[str]) -> DataFr
                      F.col("n_fields"))
 
 
+def scan_movies(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path`` as the nine positional
+    string fields (explicit schema); metadata and blank lines included."""
+    lines = split_fields(read_text_files(spark, path))
+    return lines.select(*raw_fields(F.col("_fields")))
+
+
 def read_movie_text(spark: SparkSession, path: str) -> DataFrame:
     """Typed movie rows from the text files under ``path``."""
     return parse_movie_lines(read_text_files(spark, path))
