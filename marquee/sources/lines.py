@@ -88,12 +88,21 @@ def raw_fields(fields: Column) -> list[Column]:
             for i, field in enumerate(MOVIE_TEXT_SCHEMA.fields)]
 
 
-def typed_fields(fields: Column) -> list[Column]:
-    """Nine typed columns: numbers parsed leniently, text as written."""
+def typed_fields(fields: Column, strict: bool = False) -> list[Column]:
+    """Nine typed columns: text as written; numbers parsed leniently (null
+    when unparsable), or with ``strict`` an error for a present number that
+    is not exactly an optional '-' and digits fitting 32 bits."""
     out = []
     for i, name in enumerate(MOVIE_FIELDS):
         raw = empty_to_null(F.get(fields, i))
-        out.append((parse_int_lenient(raw) if name in NUMERIC_FIELDS else raw).alias(name))
+        if name not in NUMERIC_FIELDS:
+            out.append(raw.alias(name))
+        elif strict:
+            bad = raw.isNotNull() & ~is_strict_int(raw)
+            out.append(F.when(bad, F.raise_error(F.concat(
+                F.lit(f"malformed {name}: "), raw))).otherwise(raw.try_cast("int")).alias(name))
+        else:
+            out.append(parse_int_lenient(raw).alias(name))
     return out
 
 
@@ -137,15 +146,18 @@ def problem_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     return checked.where(F.col("problem").isNotNull())
 
 
-def parse_movie_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_movie_lines(lines: DataFrame, keep: list[str] | None = None,
+                      strict: bool = False) -> DataFrame:
     """Typed movie rows from delivered lines.
 
     ``keep`` lists the identifying columns carried through (for example
     ``["file_path", "byte_offset"]``).  Repeated lines stay repeated.
+    ``strict`` makes a padded or non-integer number fail the job instead of
+    becoming null.
     """
     keep = keep or []
     df = movie_lines(lines)
-    return df.select(*keep, *typed_fields(F.col("_fields")))
+    return df.select(*keep, *typed_fields(F.col("_fields"), strict=strict))
 
 
 def may_have_problem(line: Column) -> Column:
