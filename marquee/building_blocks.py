@@ -128,7 +128,7 @@ def sink_by_decade(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("value").alias("line")))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- expected results in DuckDB SQL ------------------------------------
 
 DROP_METADATA_ROWS_SQL = f"""
 WITH {S.LINES_CTE}

@@ -104,7 +104,7 @@ def catalog_load_job(spark: SparkSession, lines: DataFrame, manifest: DataFrame,
     return loaded_movies(spark, output_root)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- expected results in DuckDB SQL ------------------------------------
 
 CATALOG_LOAD_SQL = f"""
 WITH {S.PARSED_LINES_CTE}

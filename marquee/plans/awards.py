@@ -93,7 +93,7 @@ def decade_genre_award_counts(movies: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n_movies"), F.sum("_awarded").alias("n_awarded")))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- expected results in DuckDB SQL ------------------------------------
 
 AWARD_COUNTS_SQL = f"""
 WITH {S.RECORDS_CTE}

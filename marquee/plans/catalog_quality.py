@@ -113,7 +113,7 @@ def title_year_conflicts(records: DataFrame) -> DataFrame:
                .drop("_n_pop", "_n_awards"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- expected results in DuckDB SQL ------------------------------------
 
 DISTINCT_MOVIES_SQL = f"""
 SELECT title, popularity, year, count(DISTINCT record_id) AS n_records FROM movie_catalog

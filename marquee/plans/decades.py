@@ -100,7 +100,7 @@ def approx_popularity_quantiles_by_decade(movies: DataFrame,
                         for i, name in enumerate(("p50", "p90", "p99"))])
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- expected results in DuckDB SQL ------------------------------------
 
 _M_TITLED = (f"m AS (SELECT year, title, popularity, length, {S.decade()} AS decade "
              f"FROM movie_catalog WHERE year IS NOT NULL AND {S.present('title')})")

@@ -74,7 +74,7 @@ def manifest_reconciliation(files: DataFrame, lines: DataFrame) -> DataFrame:
                          n_lines.alias("n_lines"), status.alias("status"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- expected results in DuckDB SQL ------------------------------------
 
 def _problem_sql() -> str:
     checks = " ".join(

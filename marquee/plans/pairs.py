@@ -125,7 +125,7 @@ def adjusted_popularity_per_record(records: DataFrame, bonus: float = DEFAULT_PA
                        .alias("adjusted"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- expected results in DuckDB SQL ------------------------------------
 
 def _pair_values_sql(bonus_for_awarded: bool = False, extra: str = "") -> str:
     cond = "=" if bonus_for_awarded else "<>"

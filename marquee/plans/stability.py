@@ -89,7 +89,7 @@ def people_decade_stats(movies: DataFrame, role: str = "actor") -> DataFrame:
     return stats.select("name", "decade", "n_movies", "mean", "variance")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- expected results in DuckDB SQL ------------------------------------
 
 def _stats_sql(role: str, exact: bool = False, by: str = "") -> str:
     """Per-person statistics over de-duplicated records, as CTE ``st``."""

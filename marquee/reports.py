@@ -13,7 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.jobs.catalog_load import catalog_load_job as _catalog_load_job
-from marquee.plans import awards, catalog_quality, decades, genres, lines_quality, pairs, people, stability
+from marquee.plans import (
+    awards,
+    catalog_quality,
+    classifier,
+    decades,
+    genres,
+    lines_quality,
+    pairs,
+    people,
+    stability,
+)
 from marquee.session import new_work_dir
 from marquee.sources.catalog import (
     load_records,
@@ -372,6 +382,5 @@ def catalog_load_job(spark: SparkSession, folder: str) -> DataFrame:
 def award_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the award classifier on the catalogue's training records and
     score every labelled record."""
-    from marquee.plans.classifier import award_classifier as classify
-    return classify(load_records(spark, folder, "year", "length", "subject", "actor",
+    return classifier.award_classifier(load_records(spark, folder, "year", "length", "subject", "actor",
                                  "director", "awards"))

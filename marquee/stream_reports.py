@@ -60,7 +60,7 @@ def catalog_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, _run(spark, folder, "catalog-dedup", cs.start_catalog_dedup))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- expected results in DuckDB SQL ------------------------------------
 
 LISTING_COUNTS_SQL = f"""
 WITH {S.RECORDS_CTE}

@@ -15,7 +15,7 @@ def _inputs(spark, folder):
             read_catalog_files(spark, table_path(folder, "catalog_files")))
 
 
-def test_load_matches_reference_sql(spark, data_dir, scratch):
+def test_load_matches_its_sql(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     lines, files = _inputs(spark, folder)
     loaded = catalog_load.catalog_load_job(spark, lines, files, os.path.join(scratch, "out"))

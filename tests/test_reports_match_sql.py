@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB on the
+"""Every report with expected-result SQL returns the same rows as DuckDB on the
 same tables, at a small scale and on the deliberately dirty copy."""
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference_sql(spark, data_dir, scale, name):
+def test_report_matches_its_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
     df = getattr(reports, name)(spark, folder)
     assert_same_rows(df, CASES[name], folder)
@@ -112,7 +112,7 @@ BLOCKS = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(BLOCKS))
-def test_building_block_matches_reference_sql(spark, data_dir, scale, name):
+def test_building_block_matches_its_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
     df = getattr(building_blocks, name)(spark, folder)
     assert_same_rows(df, BLOCKS[name], folder)
