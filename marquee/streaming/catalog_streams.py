@@ -12,6 +12,9 @@ on from the last committed micro-batch: nothing is lost or counted twice.
   changed to a changelog (:mod:`marquee.streaming.changelog`), and the
   report reads the latest row per key, then ranks it with the same batch
   operators the batch reports use.
+* Decade blockbusters keep only each decade's current leaders: every
+  micro-batch merges its films with the previous leaders and appends the
+  new leaders under its batch id.
 * Record streams (de-duplicated catalogue, ingested lines) go to the
   file sink, which commits each micro-batch's files exactly once.
 
@@ -31,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.movie import decade_bucket
 from marquee.functions.text import is_present, trim_text
+from marquee.session import path_exists
 from marquee.operators.aggregates import finish_dispersion, int_div, moments, one_per_value
 from marquee.operators.ranking import top_k, top_per_group
 from marquee.plans import awards as award_plans
@@ -42,7 +46,7 @@ from marquee.sources.schema import (
     MOVIE_CATALOG_SCHEMA,
     MOVIE_FIELDS,
 )
-from marquee.streaming.changelog import changelog_writer, latest_rows
+from marquee.streaming.changelog import BATCH_COLUMN, changelog_writer, latest_rows
 
 CHANGES = "changes"
 RECORDS = "records"
@@ -195,28 +199,58 @@ def top_pairs_result(spark: SparkSession, output: str, k: int = 3) -> DataFrame:
 
 # --- decade blockbusters ------------------------------------------------------
 
-def film_changes(records: DataFrame) -> DataFrame:
-    """Distinct candidate films per decade.  Copies collapse into one key,
-    so no record de-duplication state is needed."""
+LEADERS = "leaders"
+FILM_COLUMNS = ["decade", "popularity", "title", "year"]
+FILM_SCHEMA = "decade string, popularity int, title string, year int"
+
+
+def _candidate_films(records: DataFrame) -> DataFrame:
     kept = records.where(F.col("year").isNotNull() & F.col("popularity").isNotNull()
                          & is_present("title"))
-    return (kept.select(decade_bucket("year").alias("decade"), "popularity", "title", "year")
-                .groupBy("decade", "popularity", "title", "year")
-                .agg(F.count(F.lit(1)).alias("n_rows")))
+    return kept.select(decade_bucket("year").alias("decade"), "popularity", "title", "year")
+
+
+def _leaders_before(spark: SparkSession, path: str, batch_id: int | None) -> DataFrame:
+    """Leaders written by the latest batch before ``batch_id`` (all batches
+    when None); a replayed batch's second copy collapses in ``distinct``."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], FILM_SCHEMA)
+    log = spark.read.parquet(path)
+    if batch_id is not None:
+        log = log.where(F.col(BATCH_COLUMN) < batch_id)
+    latest = log.agg(F.max(BATCH_COLUMN)).scalar()
+    return log.where(F.col(BATCH_COLUMN) == latest).select(*FILM_COLUMNS).distinct()
+
+
+def leader_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function keeping only each decade's current leaders.
+
+    The highest popularity of a decade never falls, so a film below it can
+    never lead again: the state is the previous leaders plus the batch's
+    candidates, ranked per decade, and it is as small as the answer.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        previous = _leaders_before(batch.sparkSession, path, batch_id)
+        candidates = batch.select(*FILM_COLUMNS).unionByName(previous)
+        leaders = top_per_group(candidates, ["decade"], "popularity", k=1,
+                                broadcast_winners=True).select(*FILM_COLUMNS).distinct()
+        leaders.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")) \
+               .write.mode("append").parquet(path)
+    return write
 
 
 def start_best_movie_by_decade(records: DataFrame, output: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
-    return _start_changelog(film_changes(records), output, checkpoint, "best_movie_by_decade",
-                            available_now)
+    writer = (_candidate_films(records).writeStream
+              .foreachBatch(leader_writer(os.path.join(output, LEADERS)))
+              .option("checkpointLocation", checkpoint)
+              .queryName("best_movie_by_decade"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def best_movie_by_decade_result(spark: SparkSession, output: str) -> DataFrame:
-    films = _changes(spark, output, ["decade", "popularity", "title", "year"],
-                     "decade string, popularity int, title string, year int, n_rows bigint")
-    winners = top_per_group(films.select("decade", "popularity", "title", "year"),
-                            ["decade"], "popularity", k=1, broadcast_winners=True)
-    return winners.select("decade", "popularity", "title", "year")
+    return _leaders_before(spark, os.path.join(output, LEADERS), None)
 
 
 # --- listings per hour (event time) ----------------------------------------------
