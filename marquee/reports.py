@@ -384,3 +384,8 @@ def award_classifier(spark: SparkSession, folder: str) -> DataFrame:
     score every labelled record."""
     return classifier.award_classifier(load_records(spark, folder, "year", "length", "subject", "actor",
                                  "director", "awards"))
+
+
+def award_classifier_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy, award base rate and ROC area of the award classifier."""
+    return classifier.award_classifier_metrics(award_classifier(spark, folder))
