@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         print("reports:", " ".join(report_names()))
         print("jobs:", " ".join(sorted(JOBS)))
         return 0
-    spark = build_session(app_name=f"marquee-{args.command}")
+    spark = build_session(app_name=f"marquee-{args.command}", cluster=True)
     if args.command == "report":
         getattr(reports, args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.output)
     elif args.command == "job":

@@ -14,11 +14,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every session running these jobs should carry.
+# Settings every session running these jobs should carry.  Adaptive
+# execution coalesces small shuffle partitions, splits skewed join
+# partitions, and turns joins into broadcasts when a side proves small at
+# run time.  Streaming state lives in RocksDB on local disk, so large key
+# sets (record ids, pairs) do not fill the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -26,19 +32,30 @@ RECOMMENDED_CONF = {
 }
 
 
+# Added on a shared cluster: coalesce shuffle partitions to a target size
+# instead of keeping one per core, so large jobs do not run many tiny tasks.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "marquee",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None,
+                  cluster: bool = False) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    On a cluster, leave ``master`` unset and let ``spark-submit`` decide;
-    ``shuffle_partitions`` should then be sized so one shuffle partition
-    holds roughly 128-256 MB of the largest stage's shuffle data.
+    On a cluster, leave ``master`` unset and let ``spark-submit`` decide,
+    pass ``cluster=True``, and size ``shuffle_partitions`` so one shuffle
+    partition holds roughly 128-256 MB of the largest stage's shuffle data
+    (adaptive execution then merges the ones that turn out small).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    conf = dict(RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}))
+    for key, value in conf.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
