@@ -1,16 +1,26 @@
 """Connected components of an undirected graph held in DataFrames.
 
-Min-label propagation with pointer jumping: every vertex starts labelled
-with its own id; each round it takes the least label among itself and its
-neighbours, then jumps to its label's label.  Labels only decrease and are
-always ids of the same component, so the fixed point labels every vertex
-with the least id of its component.  Pointer jumping shortens chains, so
-the number of rounds grows with the logarithm of the diameter rather than
-the diameter itself.
-
-Each round is a join and an aggregation over the edge table; the labels
-are checkpointed to the cluster's checkpoint folder so lineage stays one
-round long and a lost executor costs at most one round.
+Alternating large-star and small-star steps (Kiveris, Lattanzi,
+Mirrokni, Rastogi, Vassilvitskii: "Connected Components in MapReduce and
+Beyond", SoCC 2014).  Each step rewires every edge towards the least id of
+a neighbourhood, keeping the connected groups unchanged:
+
+* large-star: every neighbour v larger than u is linked to m(u), the least
+  id among u and its neighbours;
+* small-star: u and every neighbour smaller than u are linked to the least
+  of those smaller neighbours.
+
+When a large-star step followed by a small-star step changes nothing, every
+group is a star around its least id.  The number of steps grows with the
+square of the logarithm of the number of vertices, whatever the diameter
+(a long chain needs a dozen steps, not hundreds).
+
+Each step is one grouped minimum, one join and one ``distinct`` over the
+edge table.  The per-vertex minimum table is broadcast into the join when
+the vertex count, measured once, is under a bound; otherwise the join
+shuffles and adaptive execution splits hub vertices with many edges.  The
+edges are checkpointed to the cluster's checkpoint folder after every
+step, so lineage stays one step long and a lost executor costs one step.
 """
 
 from __future__ import annotations
@@ -22,41 +32,67 @@ from marquee.session import checkpoint_root
 
 MAX_ROUNDS = 100
 
-# The label table (one row per vertex) is broadcast into the join with the
-# edges when it has at most this many rows; above it the join shuffles.
+# The per-vertex minimum table is broadcast into the join with the edges
+# when the graph has at most this many vertices; above it the join shuffles.
 BROADCAST_LABELS_MAX_ROWS = 2_000_000
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _join_min(pairs: DataFrame, mins: DataFrame, small: bool) -> DataFrame:
+    return pairs.join(F.broadcast(mins) if small else mins, on="u")
+
+
+def _large_star(edges: DataFrame, small: bool) -> DataFrame:
+    both = _both_ways(edges)
+    mins = (both.groupBy("u").agg(F.min("v").alias("m"))
+                .withColumn("m", F.least("u", "m")))
+    larger = _join_min(both.where(F.col("v") > F.col("u")), mins, small)
+    return larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame, small: bool) -> DataFrame:
+    below = _both_ways(edges).where(F.col("v") < F.col("u"))
+    mins = below.groupBy("u").agg(F.min("v").alias("m"))
+    moved = (_join_min(below, mins, small)
+             .select(F.col("v").alias("u"), F.col("m").alias("v"))
+             .where(F.col("u") != F.col("v")))
+    centres = mins.select("u", F.col("m").alias("v"))
+    return moved.unionByName(centres).distinct()
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    diff = (a.withColumn("_a", F.lit(True))
+             .join(b.withColumn("_b", F.lit(True)), on=["u", "v"], how="full_outer")
+             .where(F.col("_a").isNull() | F.col("_b").isNull()))
+    return diff.limit(1).count() == 0
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame,
                          max_rounds: int = MAX_ROUNDS,
                          broadcast_max_rows: int = BROADCAST_LABELS_MAX_ROWS) -> DataFrame:
     """(id, component) for every vertex; ``component`` is the least id in
     its component.  ``vertices`` has column ``id``; ``edges`` has ``src``
-    and ``dst`` and should list both directions."""
+    and ``dst`` (either or both directions)."""
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    edges = edges.select("src", "dst").where(F.col("src") != F.col("dst")).checkpoint()
-    labels = vertices.select("id", F.col("id").alias("component")).checkpoint()
-    # The vertex count is measured once; it bounds every round's label table.
-    small = labels.count() <= broadcast_max_rows
+    vertices = vertices.select("id").distinct().checkpoint()
+    # The vertex count is measured once; it bounds every per-vertex table.
+    small = vertices.count() <= broadcast_max_rows
+    current = (edges.where(F.col("src") != F.col("dst"))
+                    .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+                    .distinct().checkpoint())
     for _ in range(max_rounds):
-        neighbour_labels = labels.withColumnRenamed("id", "dst")
-        if small:
-            neighbour_labels = F.broadcast(neighbour_labels)
-        from_neighbours = (edges.join(neighbour_labels, on="dst")
-                                .select(F.col("src").alias("id"), "component"))
-        propagated = (labels.unionByName(from_neighbours)
-                            .groupBy("id").agg(F.min("component").alias("component")))
-        parent = propagated.select(F.col("id").alias("component"),
-                                   F.col("component").alias("_grand"))
-        jumped = (propagated.join(parent, on="component", how="left")
-                            .select("id", F.least("component", F.coalesce("_grand", "component"))
-                                    .alias("component"))
-                            .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("component", "_old"), on="id")
-                         .where(F.col("component") != F.col("_old"))
-                         .limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        stepped = _small_star(_large_star(current, small).checkpoint(), small).checkpoint()
+        if _same_edges(stepped, current):
+            break
+        current = stepped
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    # Every group is now a star around its least id.
+    centre = (_both_ways(current).groupBy("u").agg(F.min("v").alias("component"))
+                                 .withColumn("component", F.least("u", "component")))
+    return (vertices.join(centre.withColumnRenamed("u", "id"), on="id", how="left")
+                    .select("id", F.coalesce("component", "id").alias("component")))

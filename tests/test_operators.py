@@ -92,3 +92,19 @@ def test_global_positions_match_a_plain_sort(spark):
     ranked = global_positions(df.repartition(5), ["m", "name"]).collect()
     expected = sorted(ranked, key=lambda r: (r.m, r.name))
     assert [r.position for r in expected] == list(range(1, 201))
+
+
+def test_components_on_a_long_scrambled_chain(spark):
+    from marquee.operators.graph import connected_components
+    import random
+    rng = random.Random(7)
+    names = [f"v{i:04d}" for i in range(400)]
+    rng.shuffle(names)
+    chain = list(zip(names, names[1:]))
+    island = [("x1", "x2"), ("x2", "x3")]
+    links = chain + island
+    edges = spark.createDataFrame(links + [(b, a) for a, b in links], "src string, dst string")
+    vertices = spark.createDataFrame([(n,) for n in names + ["x1", "x2", "x3"]], "id string")
+    got = {r.id: r.component for r in connected_components(vertices, edges, max_rounds=30).collect()}
+    assert {got[n] for n in names} == {"v0000"}
+    assert {got[n] for n in ("x1", "x2", "x3")} == {"x1"}
