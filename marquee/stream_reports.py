@@ -28,34 +28,41 @@ def _run(spark: SparkSession, folder: str, label: str, start, **kw) -> str:
 
 
 def award_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Films of 1952-1968 per trimmed award flag, kept current as records arrive."""
     return cs.award_counts_result(spark, _run(spark, folder, "award-counts", cs.start_award_counts))
 
 
 def horror_awards_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Awarded Horror films of 1952-1968, kept current as records arrive."""
     return cs.horror_awards_result(
         spark, _run(spark, folder, "horror-awards", cs.start_horror_awards))
 
 
 def stable_actors_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most stable actors from per-name state kept across batches."""
     return cs.stable_people_result(
         spark, _run(spark, folder, "stable-actors", cs.start_stable_people, role="actor"))
 
 
 def top_pairs_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best actor-actress pairs from per-pair state kept across batches."""
     return cs.top_pairs_result(spark, _run(spark, folder, "top-pairs", cs.start_top_pairs))
 
 
 def best_movie_by_decade_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each decade's most popular films, keeping only the current leaders as state."""
     return cs.best_movie_by_decade_result(
         spark, _run(spark, folder, "decade-blockbusters", cs.start_best_movie_by_decade))
 
 
 def listing_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per UTC hour of listing time; late records still count."""
     return cs.listing_counts_result(
         spark, _run(spark, folder, "listing-counts", cs.start_listing_counts))
 
 
 def catalog_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record written once to the output table; later copies dropped."""
     return cs.catalog_dedup_result(
         spark, _run(spark, folder, "catalog-dedup", cs.start_catalog_dedup))
 
