@@ -74,3 +74,28 @@ def test_stream_report_over_a_table_folder(spark, data_dir, name):
 
 def test_horror_count_is_zero_before_any_match(spark, tmp_path):
     assert cs.horror_awards_result(spark, str(tmp_path / "nothing")).collect()[0].n_awarded == 0
+
+
+def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path):
+    from marquee.jobs.catalog_load import CATALOG_LOAD_SQL
+    from marquee.plans.lines_quality import strict_line_check
+    folder = os.path.join(data_dir, "odd")
+    table = pq.read_table(os.path.join(folder, "catalog_lines.parquet"))
+    paths = list(dict.fromkeys(table.column("file_path").to_pylist()))
+    deliveries = tmp_path / "deliveries"
+    deliveries.mkdir()
+    files = []
+    for i, path in enumerate(paths + paths[:2]):  # the first two paths are delivered again
+        out = deliveries.parent / f"delivery-{i:04d}.parquet"
+        pq.write_table(table.filter(pc.equal(table.column("file_path"), path)), out)
+        files.append(out)
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for batch in (files[:4], files[4:]):
+        for f in batch:
+            os.link(f, deliveries / f.name)
+        lines = cs.read_lines_stream(spark, str(deliveries), max_files_per_trigger=3)
+        cs.run_available(cs.start_catalog_ingest, lines, output, checkpoint)
+    assert_same_rows(cs.catalog_ingest_result(spark, output), CATALOG_LOAD_SQL, folder)
+    lines_table = spark.read.parquet(os.path.join(folder, "catalog_lines.parquet"))
+    rejects = cs.catalog_ingest_rejects(spark, output).select("file_path", "byte_offset", "reason")
+    assert sorted(rejects.collect()) == sorted(strict_line_check(lines_table).collect())
