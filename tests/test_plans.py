@@ -76,3 +76,23 @@ def test_full_ranking_over_many_ranges(spark, folder):
             spark.conf.set(k, v)
     ordered = sorted(rows, key=lambda r: (-r.mean, r.variance, r.name))
     assert [r.position for r in ordered] == list(range(1, len(rows) + 1))
+
+
+def test_award_counts_sum_to_the_kept_records(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    counts = reports.award_counts(spark, folder)
+    total = sum(r.n_movies for r in counts.collect())
+    catalog = spark.read.parquet(os.path.join(folder, "movie_catalog.parquet"))
+    kept = (catalog.where("year BETWEEN 1952 AND 1968 AND awards IS NOT NULL AND awards <> ''")
+                   .select("record_id").distinct().count())
+    assert total == kept
+
+
+def test_stable_people_shuffle_twice(spark, folder):
+    """Records once (de-duplication) and names once; the top five need no
+    further exchange."""
+    df = reports.stable_directors(spark, folder)
+    df.collect()
+    text = plan(df).split("== Initial Plan ==")[0]
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "Exchange SinglePartition" not in text
