@@ -44,6 +44,18 @@ def stable_actors_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, _run(spark, folder, "stable-actors", cs.start_stable_people, role="actor"))
 
 
+def stable_actresses_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most stable actresses from per-name state kept across batches."""
+    return cs.stable_people_result(
+        spark, _run(spark, folder, "stable-actresses", cs.start_stable_people, role="actress"))
+
+
+def stable_directors_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most stable directors from per-name state kept across batches."""
+    return cs.stable_people_result(
+        spark, _run(spark, folder, "stable-directors", cs.start_stable_people, role="director"))
+
+
 def top_pairs_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The three best actor-actress pairs from per-pair state kept across batches."""
     return cs.top_pairs_result(spark, _run(spark, folder, "top-pairs", cs.start_top_pairs))

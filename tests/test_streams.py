@@ -64,11 +64,19 @@ def test_stream_survives_a_restart(spark, data_dir, load_files, tmp_path, name):
     assert_same_rows(result(spark, output), sql, os.path.join(data_dir, "odd"))
 
 
-@pytest.mark.parametrize("name", ["award_counts_stream", "top_pairs_stream",
-                                  "catalog_dedup_stream"])
+OVER_FOLDER = {
+    "award_counts_stream": awards.AWARD_COUNTS_SQL,
+    "top_pairs_stream": pairs.TOP_PAIRS_SQL,
+    "catalog_dedup_stream": catalog_quality.DEDUP_CATALOG_SQL,
+    "stable_actresses_stream": stability.STABLE_ACTRESSES_SQL,
+    "stable_directors_stream": stability.STABLE_DIRECTORS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(OVER_FOLDER))
 def test_stream_report_over_a_table_folder(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
-    sql = STREAMS[name.removesuffix("_stream")][2]
+    sql = OVER_FOLDER[name]
     assert_same_rows(getattr(stream_reports, name)(spark, folder), sql, folder)
 
 
