@@ -107,3 +107,17 @@ def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path):
     lines_table = spark.read.parquet(os.path.join(folder, "catalog_lines.parquet"))
     rejects = cs.catalog_ingest_rejects(spark, output).select("file_path", "byte_offset", "reason")
     assert sorted(rejects.collect()) == sorted(strict_line_check(lines_table).collect())
+
+
+def test_bounded_dedup_state_gives_the_same_counts(spark, data_dir, load_files, tmp_path):
+    """Copies of a record share its loaded_at, so a horizon of days keeps
+    every copy within the watermark while letting old ids leave the state."""
+    source = tmp_path / "source"
+    source.mkdir()
+    for path in load_files:
+        os.link(path, source / path.name)
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    records = cs.read_catalog_stream(spark, str(source), max_files_per_trigger=2)
+    cs.run_available(cs.start_award_counts, records, output, checkpoint, dedup_horizon="45 days")
+    assert_same_rows(cs.award_counts_result(spark, output), awards.AWARD_COUNTS_SQL,
+                     os.path.join(data_dir, "odd"))
