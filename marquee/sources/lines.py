@@ -120,7 +120,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``metadata_kind`` and ``problem`` to a frame with a ``line`` column."""
     df = split_fields(lines)
     kind = metadata_kind(F.col("line"))
-    prob = problem(F.col("_fields"), F.col("n_fields"))
+    # Lines the cheap screen passes are well-formed; only the others pay
+    # for the exact check.
+    prob = F.when(may_have_problem(F.col("line")), problem(F.col("_fields"), F.col("n_fields")))
     return (df.withColumn("metadata_kind", kind)
               .withColumn("problem", prob)
               .withColumn("line_class",
