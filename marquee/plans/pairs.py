@@ -25,6 +25,7 @@ from marquee.functions.text import is_present
 from marquee.plans import sql_fragments as S
 from marquee.operators.aggregates import int_div, one_per_value
 from marquee.operators.ranking import top_k
+from marquee.session import checkpoint_root
 
 TOP_PAIRS = 3
 
@@ -79,10 +80,12 @@ def top_pairs_all_ties(movies: DataFrame, k: int = TOP_PAIRS,
                        bonus_for: str = "unawarded") -> DataFrame:
     """Every pair whose score is among the k highest distinct scores.
 
-    The k winning scores form a table of at most k rows, broadcast to
-    filter the pair scores.
+    The per-pair scores (far fewer rows than records) are checkpointed
+    once, so the records are de-duplicated and scored only once; the k
+    winning scores form a table of at most k rows, broadcast to filter them.
     """
-    scores = pair_scores(movies, bonus, bonus_for).select("pair", "score")
+    checkpoint_root(movies.sparkSession)
+    scores = pair_scores(movies, bonus, bonus_for).select("pair", "score").checkpoint()
     best = top_k(scores.select("score").distinct(), [F.desc("score")], k, position=None)
     return scores.join(F.broadcast(best), on="score", how="inner").select("pair", "score")
 
