@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.jobs.catalog_load import catalog_load_job as _catalog_load_job
+from marquee.jobs.catalog_load import load_catalog, rejected_lines
 from marquee.plans import (
     awards,
     catalog_quality,
@@ -431,6 +432,14 @@ def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return lines_quality.manifest_reconciliation(_files(spark, folder), _lines(spark, folder))
 
 
+def catalog_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered lines into a fresh typed table and return the
+    committed side table of malformed lines with their reason."""
+    root = new_work_dir(spark, "catalog-load")
+    load_catalog(spark, _lines(spark, folder), _files(spark, folder), root)
+    return rejected_lines(spark, root).select("file_path", "byte_offset", "reason")
+
+
 def catalog_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered lines of ``folder`` into a fresh typed table under
     the checkpoint root and return the committed rows."""

@@ -45,3 +45,10 @@ def test_rejects_list_every_malformed_line(spark, data_dir, scratch):
     expected = strict_line_check(lines)
     assert sorted(rejects.collect()) == sorted(expected.collect())
     assert rejects.count() > 0
+
+
+def test_rejects_report(spark, data_dir):
+    from marquee import reports
+    from marquee.plans.lines_quality import STRICT_LINE_CHECK_SQL
+    folder = os.path.join(data_dir, "odd")
+    assert_same_rows(reports.catalog_load_rejects(spark, folder), STRICT_LINE_CHECK_SQL, folder)
