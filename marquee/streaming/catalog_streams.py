@@ -297,18 +297,30 @@ def catalog_dedup_result(spark: SparkSession, output: str) -> DataFrame:
 
 # --- ingesting delivered lines ------------------------------------------------
 
-def ingest_changes(lines: DataFrame) -> DataFrame:
+def ingest_changes(lines: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Typed rows (with each line's layout problem) from streamed lines; a
-    line already ingested, as in a redelivered path, is dropped."""
-    fresh = lines.dropDuplicates(["file_path", "byte_offset"])
+    line already ingested, as in a redelivered path, is dropped.
+
+    Exact de-duplication remembers every (file_path, byte_offset).  With
+    ``dedup_horizon`` (for example ``"30 days"``) the state is bounded by a
+    watermark on the delivered file's modification time: a path delivered
+    again within the horizon adds nothing, and older keys leave the state.
+    """
+    if dedup_horizon:
+        delivered = lines.withColumn("_delivered", F.col("_metadata.file_modification_time"))
+        fresh = (delivered.withWatermark("_delivered", dedup_horizon)
+                          .dropDuplicatesWithinWatermark(["file_path", "byte_offset"]))
+    else:
+        fresh = lines.dropDuplicates(["file_path", "byte_offset"])
     return parse_movie_lines_with_problems(fresh, keep=["file_path", "byte_offset"])
 
 
 def start_catalog_ingest(lines: DataFrame, output: str, checkpoint: str,
-                         available_now: bool = True) -> list[StreamingQuery]:
+                         available_now: bool = True,
+                         dedup_horizon: str | None = None) -> list[StreamingQuery]:
     """Two queries over the same lines: the typed table and the side table
     of malformed lines, each with its own checkpoint."""
-    parsed = ingest_changes(lines)
+    parsed = ingest_changes(lines, dedup_horizon)
     table = _start_files(parsed.select("file_path", "byte_offset", *MOVIE_FIELDS),
                          os.path.join(output, RECORDS), os.path.join(checkpoint, RECORDS),
                          "catalog_ingest", available_now)

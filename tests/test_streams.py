@@ -84,7 +84,8 @@ def test_horror_count_is_zero_before_any_match(spark, tmp_path):
     assert cs.horror_awards_result(spark, str(tmp_path / "nothing")).collect()[0].n_awarded == 0
 
 
-def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("horizon", [None, "30 days"])
+def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path, horizon):
     from marquee.jobs.catalog_load import CATALOG_LOAD_SQL
     from marquee.plans.lines_quality import strict_line_check
     folder = os.path.join(data_dir, "odd")
@@ -102,7 +103,8 @@ def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path):
         for f in batch:
             os.link(f, deliveries / f.name)
         lines = cs.read_lines_stream(spark, str(deliveries), max_files_per_trigger=3)
-        cs.run_available(cs.start_catalog_ingest, lines, output, checkpoint)
+        cs.run_available(cs.start_catalog_ingest, lines, output, checkpoint,
+                         dedup_horizon=horizon)
     assert_same_rows(cs.catalog_ingest_result(spark, output), CATALOG_LOAD_SQL, folder)
     lines_table = spark.read.parquet(os.path.join(folder, "catalog_lines.parquet"))
     rejects = cs.catalog_ingest_rejects(spark, output).select("file_path", "byte_offset", "reason")
