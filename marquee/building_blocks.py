@@ -22,6 +22,7 @@ from marquee.functions.text import is_present, trim_text
 from marquee.jobs.text_reports import write_decade_report, write_pairs_report
 from marquee.operators.aggregates import count_by as _count_by
 from marquee.operators.aggregates import truncated_mean as _truncated_mean
+from marquee.operators.ranking import global_positions
 from marquee.plans import decades, pairs
 from marquee.plans import sql_fragments as S
 from marquee.session import new_work_dir
@@ -128,6 +129,31 @@ def sink_by_decade(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("value").alias("line")))
 
 
+def decade_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the decade blockbusters, one folder per decade, and read every
+    line back with its 1-based place in its decade's folder.
+
+    A line's place in a folder follows its part file's name, its block
+    within the file and its order within the block; rows are numbered over
+    that order with the distributed numbering used by the full rankings,
+    and each decade's first number (at most nine rows) is subtracted.
+    """
+    path = os.path.join(new_work_dir(spark, "decade-report"), "report")
+    movies = read_movie_catalog(spark, table_path(folder, "movie_catalog"))
+    write_decade_report(decades.best_movie_by_decade(movies.select(*DECADE_REQUIRED)), path)
+    lines = (spark.read.option("basePath", path).text(path)
+                  .select(F.col("decade").cast("string").alias("decade"),
+                          F.col("value").alias("line"),
+                          F.col("_metadata.file_name").alias("_file"),
+                          F.col("_metadata.file_block_start").alias("_block"),
+                          F.monotonically_increasing_id().alias("_read")))
+    numbered = global_positions(lines, ["decade", "_file", "_block", "_read"], "_n")
+    first = numbered.groupBy("decade").agg(F.min("_n").alias("_first"))
+    return (numbered.join(F.broadcast(first), on="decade")
+                    .select("decade", (F.col("_n") - F.col("_first") + 1).alias("line_no"),
+                            "line"))
+
+
 # --- expected results in DuckDB SQL ------------------------------------
 
 DROP_METADATA_ROWS_SQL = f"""
@@ -206,3 +232,10 @@ SELECT decade, CAST(popularity AS VARCHAR) || chr(9) || title || chr(9) || CAST(
        AS line
 FROM best
 """
+
+DECADE_REPORT_LINES_SQL = f"""
+WITH best AS ({decades.BEST_MOVIE_BY_DECADE_SQL})
+SELECT decade, row_number() OVER (PARTITION BY decade ORDER BY title, year) AS line_no,
+       CAST(popularity AS VARCHAR) || chr(9) || title || chr(9) || CAST(year AS VARCHAR) AS line
+FROM best
+"""

@@ -107,6 +107,7 @@ BLOCKS = {
     "award_indicators": building_blocks.AWARD_INDICATOR_SQL,
     "sink_report": building_blocks.SINK_REPORT_SQL,
     "sink_by_decade": building_blocks.SINK_BY_DECADE_SQL,
+    "decade_report_lines": building_blocks.DECADE_REPORT_LINES_SQL,
 }
 
 

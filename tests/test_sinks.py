@@ -72,3 +72,21 @@ def test_an_existing_path_is_refused(spark, scratch):
     with pytest.raises(FileExistsError):
         write_horror_report(spark.createDataFrame([(1,)], "n_awarded bigint"),
                             os.path.join(scratch, "taken"))
+
+
+def test_decade_report_lines_across_many_part_files(spark, data_dir):
+    import os as _os
+
+    from marquee.building_blocks import DECADE_REPORT_LINES_SQL, decade_report_lines
+    from tests.support import assert_same_rows
+    folder = _os.path.join(data_dir, "sf0.01")
+    conf = {"spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        assert_same_rows(decade_report_lines(spark, folder), DECADE_REPORT_LINES_SQL, folder)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
