@@ -81,6 +81,20 @@ def stable_people_by_genre(movies: DataFrame, role: str = "actor", k: int = TOP_
                          "name", "mean", "variance", "stddev"))
 
 
+def stable_people_by_decade(movies: DataFrame, role: str = "actor", k: int = TOP_PEOPLE,
+                            exact: bool = False) -> DataFrame:
+    """Within each decade bucket, the k most stable people of ``role``; the
+    same partial group limit as the per-genre ranking keeps the shuffle to
+    k people per decade and task."""
+    movies = movies.where(F.col("year").isNotNull())
+    values = role_values(movies, role, extra=[decade_bucket("year").alias("decade")])
+    stats = dispersion(values, ["decade", "name"], "popularity", exact=exact)
+    rank = F.row_number().over(Window.partitionBy("decade").orderBy(*stability_order()))
+    return (stats.withColumn("position", rank).where(F.col("position") <= k)
+                 .select("decade", F.col("position").cast("int").alias("position"),
+                         "name", "mean", "variance", "stddev"))
+
+
 def people_decade_stats(movies: DataFrame, role: str = "actor") -> DataFrame:
     """Per person and decade: film count, truncated mean and its variance."""
     movies = movies.where(F.col("year").isNotNull())
@@ -166,6 +180,13 @@ SELECT name, decade, n_movies, mean, variance FROM st
 
 
 STABLE_ACTORS_BY_GENRE_SQL = _by_genre_sql("actor")
+STABLE_ACTORS_BY_DECADE_SQL = f"""
+WITH {_stats_sql("actor", by="decade").replace(
+    "FROM recs", "FROM (SELECT *, " + S.decade() + " AS decade FROM recs WHERE year IS NOT NULL)")}
+SELECT decade, CAST(row_number() OVER (PARTITION BY decade ORDER BY mean DESC, variance, name)
+                    AS INTEGER) AS position, name, mean, variance, stddev
+FROM st QUALIFY position <= 5
+"""
 STABLE_DIRECTORS_BY_GENRE_SQL = _by_genre_sql("director")
 ACTOR_DECADE_STATS_SQL = _decade_stats_sql("actor")
 DIRECTOR_DECADE_STATS_SQL = _decade_stats_sql("director")

@@ -220,6 +220,12 @@ def stable_actors_by_genre(spark: SparkSession, folder: str) -> DataFrame:
         load_records(spark, folder, "actor", "subject", "popularity"), "actor")
 
 
+def stable_actors_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most stable actors within each decade."""
+    return stability.stable_people_by_decade(
+        load_records(spark, folder, "actor", "year", "popularity"), "actor")
+
+
 def stable_directors_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The five most stable directors within each genre."""
     return stability.stable_people_by_genre(

@@ -52,6 +52,7 @@ CASES = {
     "actor_decade_stats": stability.ACTOR_DECADE_STATS_SQL,
     "stable_actresses_min_movies": stability.STABLE_ACTRESSES_MIN_MOVIES_SQL,
     "stable_directors_by_genre": stability.STABLE_DIRECTORS_BY_GENRE_SQL,
+    "stable_actors_by_decade": stability.STABLE_ACTORS_BY_DECADE_SQL,
     "director_decade_stats": stability.DIRECTOR_DECADE_STATS_SQL,
     "award_counts": awards.AWARD_COUNTS_SQL,
     "genre_awards": awards.GENRE_AWARDS_SQL,
