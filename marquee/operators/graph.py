@@ -16,9 +16,8 @@ square of the logarithm of the number of vertices, whatever the diameter
 (a long chain needs a dozen steps, not hundreds).
 
 Each step is one grouped minimum, one join and one ``distinct`` over the
-edge table.  The per-vertex minimum table is broadcast into the join when
-the vertex count, measured once, is under a bound; otherwise the join
-shuffles and adaptive execution splits hub vertices with many edges.  The
+edge table.  Adaptive execution picks the join from the measured sizes and
+splits hub vertices with many edges.  The
 edges are checkpointed to the cluster's checkpoint folder after every
 step, so lineage stays one step long and a lost executor costs one step.
 """
@@ -30,33 +29,23 @@ from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
-# The per-vertex minimum table is broadcast into the join with the edges
-# when the graph has at most this many vertices; above it the join shuffles.
-BROADCAST_LABELS_MAX_ROWS = 2_000_000
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _join_min(pairs: DataFrame, mins: DataFrame, small: bool) -> DataFrame:
-    return pairs.join(F.broadcast(mins) if small else mins, on="u")
-
-
-def _large_star(edges: DataFrame, small: bool) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
     mins = (both.groupBy("u").agg(F.min("v").alias("m"))
                 .withColumn("m", F.least("u", "m")))
-    larger = _join_min(both.where(F.col("v") > F.col("u")), mins, small)
+    larger = both.where(F.col("v") > F.col("u")).join(mins, on="u")
     return larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _small_star(edges: DataFrame, small: bool) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     below = _both_ways(edges).where(F.col("v") < F.col("u"))
     mins = below.groupBy("u").agg(F.min("v").alias("m"))
-    moved = (_join_min(below, mins, small)
+    moved = (below.join(mins, on="u")
              .select(F.col("v").alias("u"), F.col("m").alias("v"))
              .where(F.col("u") != F.col("v")))
     centres = mins.select("u", F.col("m").alias("v"))
@@ -70,27 +59,21 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     return diff.limit(1).count() == 0
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS,
-                         broadcast_max_rows: int = BROADCAST_LABELS_MAX_ROWS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every vertex; ``component`` is the least id in
     its component.  ``vertices`` has column ``id``; ``edges`` has ``src``
     and ``dst`` (either or both directions)."""
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    vertices = vertices.select("id").distinct().checkpoint()
-    # The vertex count is measured once; it bounds every per-vertex table.
-    small = vertices.count() <= broadcast_max_rows
+    vertices = vertices.select("id").distinct()
     current = (edges.where(F.col("src") != F.col("dst"))
                     .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
                     .distinct().checkpoint())
-    for _ in range(max_rounds):
-        stepped = _small_star(_large_star(current, small).checkpoint(), small).checkpoint()
+    while True:
+        stepped = _small_star(_large_star(current).checkpoint()).checkpoint()
         if _same_edges(stepped, current):
             break
         current = stepped
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Every group is now a star around its least id.
     centre = (_both_ways(current).groupBy("u").agg(F.min("v").alias("component"))
                                  .withColumn("component", F.least("u", "component")))

@@ -105,6 +105,6 @@ def test_components_on_a_long_scrambled_chain(spark):
     links = chain + island
     edges = spark.createDataFrame(links + [(b, a) for a, b in links], "src string, dst string")
     vertices = spark.createDataFrame([(n,) for n in names + ["x1", "x2", "x3"]], "id string")
-    got = {r.id: r.component for r in connected_components(vertices, edges, max_rounds=30).collect()}
+    got = {r.id: r.component for r in connected_components(vertices, edges).collect()}
     assert {got[n] for n in names} == {"v0000"}
     assert {got[n] for n in ("x1", "x2", "x3")} == {"x1"}
