@@ -219,16 +219,24 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     return found
 
 
-def overlap_report(found: DataFrame) -> DataFrame:
+def overlap_report(found: DataFrame, *more: str) -> DataFrame:
     """Counts from find_benchmark_passages; a document is contaminated when
     at least a twentieth of its words are hit."""
     hit = F.expr("aggregate(sequence(0, size(hit_ranges) div 2), 0L, (n, k) -> "
                  "n + coalesce(try_element_at(hit_ranges, int(2 * k + 2)) - try_element_at(hit_ranges, int(2 * k + 1)), 0L))")
     names = F.expr("array_sort(array_distinct(transform(items, i -> string(i))))")
-    return (found.select("doc_id", "n_words", hit.alias("n_hit"), names.alias("names"), "hit_ranges")
+    return (found.select("doc_id", "n_words", hit.alias("n_hit"), names.alias("names"), "hit_ranges", *more)
                  .select("doc_id", "n_words", "n_hit", F.size("names").cast("long").alias("n_items"),
                          F.sha2(F.array_join("names", ","), 256).alias("items_sha256"),
-                         F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated"), "hit_ranges"))
+                         F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated"), "hit_ranges", *more))
+
+
+def uncontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without the contaminated ones, with all columns."""
+    report = overlap_report(find_benchmark_passages(documents, benchmark), "text").where("contaminated")
+    bad = report.select(F.col("doc_id").alias("bad_id"), F.xxhash64("text").alias("bad_text")).distinct()
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("bad_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("bad_text"))
+    return documents.join(bad, same, "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

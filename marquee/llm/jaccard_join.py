@@ -107,9 +107,10 @@ def _prefixes(documents: DataFrame, words_each: int, percent: int, frequent: np.
                 prefixes.append(tokens[:n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
             ends = np.cumsum([0, *map(len, prefixes)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists],
-                                             ["doc_id", "n_shingles", "set", "prefix"])
-    return documents.mapInArrow(step, "doc_id long, n_shingles long, set long, prefix array<long>")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
+                                              pa.array(ids, pa.int64()), lists], ["doc_id", "text_key", "n_shingles", "set", "prefix"])
+    return (documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+                     .mapInArrow(step, "doc_id long, text_key long, n_shingles long, set long, prefix array<long>"))
 
 
 class _Links:
@@ -198,7 +199,9 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
     Words are separated by ASCII white space and A-Z is lower-cased.  A text
     of fewer words has its whole word sequence as the only shingle.  Returns
     one row per document row: doc_id, n_shingles (distinct) and component_id,
-    the smallest doc_id reachable by links, its own included.  A null or
+    the smallest doc_id reachable by links, its own included; also text_key
+    (xxhash64 of the text) and component, a number for each connected group
+    (null without shingles).  A null or
     blank text has no shingles and is linked with nothing.  Rows that share
     an id are compared as separate documents; a row without an id takes the
     smallest id of its component, if any has one.
@@ -244,12 +247,30 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
 
     member = sets.join(linked.withColumnRenamed("id", "set"), "set")
     least = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = member.join(least, "component").select("set", "component_id")
+    named = member.join(least, "component").select("set", "component", "component_id")
     alone = sets.withColumnRenamed("doc_id", "least_id")
-    return (prefixed.select("doc_id", "n_shingles", "set").join(alone, "set", "left").join(named, "set", "left")
-                    .select("doc_id", "n_shingles", F.coalesce("component_id", "least_id", "doc_id").alias("component_id")))
+    return (prefixed.select("doc_id", "text_key", "n_shingles", "set").join(alone, "set", "left").join(named, "set", "left")
+                    .select("doc_id", "n_shingles", F.coalesce("component_id", "least_id", "doc_id").alias("component_id"),
+                            "text_key", F.coalesce("component", "set").alias("component")))
+
+
+def one_of_each(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group that link_similar connects,
+    the one with the smallest doc_id, and all columns.
+
+    Texts without words stay.  Rows with the same id and text count as one;
+    rows without an id stay only where their group has none with one."""
+    linked = link_similar(documents, words_each, percent)
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key").alias("first")
+    kept = linked.where("component is not null").groupBy("component").agg(F.min(first).alias("first")).select("first.doc_id", "first.text_key")
+    kept = kept.unionByName(linked.where("component is null").select("doc_id", "text_key")).distinct()
+    row = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long").alias("id"),
+                           F.xxhash64(F.col("text").cast("string")).alias("key"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    return row.join(kept, same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of the documents table linked at 85 % of four-word shingles."""
-    return link_similar(read_table(spark, folder, "documents"), words_each=4, percent=85)
+    linked = link_similar(read_table(spark, folder, "documents"), words_each=4, percent=85)
+    return linked.select("doc_id", "n_shingles", "component_id")
