@@ -14,9 +14,10 @@ are opened and compared member by member.
    id among them; large gatherings are dealt out over several groups, each
    with the central set in it.  Comparing inside the groups joins nearly
    all copies into components.
-3. Only groups that share a prefix token and hold different components are
-   compared with each other.  So the work follows the number of groups that
-   are still apart, not the number of pairs within a component.
+3. What is still apart is compared where it may be linked: sets that share
+   enough rare prefix tokens one by one, and groups that share frequent ones
+   group by group.  So the work follows the number of components that meet,
+   not the number of pairs within a component.
 
 Every pair is either compared, excluded by a bound, or already connected:
 the components are exact.  Shingles and sets are told apart by 64-bit
@@ -29,10 +30,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import id_and_text, read_table
+from marquee.llm.tables import id_and_text, read_table, stored
 from marquee.llm.text_arrays import (
     LOWER_CASE,
     NOT_SPACE,
@@ -44,12 +45,13 @@ from marquee.llm.text_arrays import (
     word_spans,
 )
 from marquee.operators.graph import connected_components
-from marquee.session import checkpoint_root
 
 GROUP_SETS = 32
 # A token in more than one of so many documents counts as frequent.  There
 # are at most FREQUENT_ONE_IN times the mean shingles of a document of them.
 FREQUENT_ONE_IN = 2000
+# A frequent token's sets are dealt out over so many tasks.
+SALTS = 32
 
 
 def shingle_sets(column: pa.Array, words_each: int) -> Iterator[np.ndarray]:
@@ -93,24 +95,28 @@ def _frequent_tokens(documents: DataFrame, words_each: int) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, words_each: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Of each document: n_shingles, its set's id, and the set's prefix."""
+    """Of each document: n_shingles, its set's id, and the set's prefix, in
+    which the tokens from place ``rare`` on are frequent."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, prefixes = [], [], []
+            sizes, ids, prefixes, rare = [], [], [], []
             for tokens in shingle_sets(batch.column("text"), words_each):
                 n = len(tokens)
                 sizes.append(n)
                 ids.append(set_id(tokens) if n else None)
+                rare.append(n)
                 if len(frequent) and n:
                     last = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
                     tokens = np.concatenate([tokens[~last], tokens[last]])
+                    rare[-1] = n - int(last.sum())
                 prefixes.append(tokens[:n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
             ends = np.cumsum([0, *map(len, prefixes)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                                              pa.array(ids, pa.int64()), lists], ["doc_id", "text_key", "n_shingles", "set", "prefix"])
+                                              pa.array(ids, pa.int64()), pa.array(rare, pa.int64()), lists],
+                                             ["doc_id", "text_key", "n_shingles", "set", "rare", "prefix"])
     return (documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-                     .mapInArrow(step, "doc_id long, text_key long, n_shingles long, set long, prefix array<long>"))
+                     .mapInArrow(step, "doc_id long, text_key long, n_shingles long, set long, rare long, prefix array<long>"))
 
 
 class _Links:
@@ -156,40 +162,63 @@ def compare(queries: list[tuple[int, int, np.ndarray]], group: list[tuple[int, i
     return found
 
 
-def _compare_within(percent: int):
+def _members(texts: list[str], sets: list[int], words_each: int) -> list[tuple[int, int, np.ndarray]]:
+    """(set, component, tokens) of a group's texts, each its own component."""
+    tokens = shingle_sets(pa.array(texts, pa.string()), words_each)
+    return [(s, s, t) for s, t in zip(sets, tokens)]
+
+
+def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["src", "dst"])
+
+
+def _compare_within(words_each: int, percent: int):
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                group = [(m["set"], m["set"], np.frombuffer(m["tokens"], np.uint64)) for m in row["members"]]
-                group.sort(key=lambda m: m[0] != row["leader"])
-                found += compare(group, group, percent)
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["src", "dst"])
+            for k in range(len(batch)):
+                leader, members = batch.column("leader")[k].as_py(), batch.column("members")[k].as_py()
+                group = _members([m["text"] for m in members], [m["set"] for m in members], words_each)
+                group.sort(key=lambda m: m[0] != leader)
+                yield _edges(compare(group, group, percent))
     return step
 
 
-def _compare_across(percent: int):
+def _compare_across(words_each: int, percent: int):
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                a, b = ([(m["set"], m["component"], np.frombuffer(m["tokens"], np.uint64)) for m in row[side]] for side in ("a", "b"))
-                found += compare(a, b, percent)
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["src", "dst"])
+            for k in range(len(batch)):
+                sides = []
+                for side in ("a", "b"):
+                    members, parts = batch.column(side)[k].as_py(), {p["set"]: p["component"] for p in batch.column(f"parts_{side}")[k].as_py()}
+                    group = _members([m["text"] for m in members], [m["set"] for m in members], words_each)
+                    sides.append([(s, parts[s], t) for s, _, t in group if s in parts])
+                yield _edges(compare(*sides, percent))
     return step
 
 
-def _token_rows(documents: DataFrame, placed: DataFrame, words_each: int) -> DataFrame:
-    """The tokens of every placed set: group, leader, set, tokens."""
+def _compare_pairs(words_each: int, percent: int):
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), words_each))
-            same = [len(t) > 0 and set_id(t) == s for t, s in zip(sets, batch.column("set").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("set"), pa.array([t.tobytes() for t in sets], pa.binary())],
-                                             ["set", "tokens"]).filter(pa.array(same, pa.bool_()))
-    one_each = placed.select("set", "doc_id").distinct()
-    texts = documents.join(one_each.withColumnRenamed("doc_id", "its_id"), F.col("doc_id").eqNullSafe(F.col("its_id")))
-    return texts.select("text", "set").mapInArrow(step, "set long, tokens binary").dropDuplicates(["set"])
+            one, two = (shingle_sets(batch.column(f"text_{side}"), words_each) for side in ("a", "b"))
+            a, b = batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()
+            yield _edges([link for x, y, s, t in zip(a, b, one, two) for link in compare([(x, x, s)], [(y, y, t)], percent)])
+    return step
+
+
+def _close_sets(tokens: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that rare prefix tokens do not
+    rule out: set_a, set_b.
+
+    Tokens in both prefixes are counted; frequent ones are assumed shared.
+    Beyond the prefix that ends first, at most the rest of its set is shared.
+    """
+    a, b = tokens.alias("a"), tokens.alias("b")
+    fits = f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
+    pairs = a.join(b, F.expr(f"a.token = b.token and a.set < b.set and a.component <> b.component and {fits}"))
+    most = F.expr("count(*) + least(any_value(a.frequent), any_value(b.frequent)) + greatest(any_value(a.rest), any_value(b.rest))")
+    return (pairs.groupBy(F.col("a.set").alias("set_a"), F.col("b.set").alias("set_b"))
+                 .agg(most.alias("most"), F.expr("any_value(a.n) + any_value(b.n)").alias("both"))
+                 .where(f"{100 + percent} * most >= {percent} * both").select("set_a", "set_b"))
 
 
 def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -206,49 +235,65 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
     an id are compared as separate documents; a row without an id takes the
     smallest id of its component, if any has one.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
     documents = id_and_text(documents)
     frequent = _frequent_tokens(documents, words_each)
-    prefixed = _prefixes(documents, words_each, percent, frequent).checkpoint()
-    sets = prefixed.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    # One row for a set's every prefix token, however many copies it has.
-    firsts = prefixed.where("n_shingles > 0").select("set", F.explode("prefix").alias("token"))
-    shared = (firsts.groupBy("token").agg(F.min("set").alias("leader"), F.max("set").alias("last"))
-                    .where("leader < last").drop("last"))
-    shared = firsts.join(shared, "token").distinct().checkpoint()
-
-    own = shared.groupBy("set").agg(F.min("leader").alias("leader"))
-    parts = own.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("parts"))
-    own = own.join(parts, "leader").select("set", "leader", F.expr("xxhash64(leader, pmod(xxhash64(set), cast(parts as bigint)))").alias("group"))
-    centres = parts.select(F.col("leader").alias("set"), "leader", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
-    centres = centres.select("set", "leader", F.expr("xxhash64(leader, cast(part as bigint))").alias("group"))
-    own = own.checkpoint()
-    tokens = _token_rows(documents, own.join(sets, "set"), words_each).checkpoint()
-    groups = (own.unionByName(centres).distinct().join(tokens, "set")
-                 .groupBy("group", "leader").agg(F.collect_list(F.struct("set", "tokens")).alias("members")))
-    within = groups.select("leader", "members").mapInArrow(_compare_within(percent), "src long, dst long").checkpoint()
-    first = connected_components(own.select(F.col("set").alias("id")), within).checkpoint()
-
-    placed = own.join(first.withColumnRenamed("id", "set"), "set").select("set", "group", "component")
-    met = (shared.select("token", "set").join(placed, "set")
-                 .groupBy("token", "group").agg(F.min("component").alias("low"), F.max("component").alias("high")))
-    apart = met.groupBy("token").agg(F.min("low").alias("lowest"), F.max("high").alias("highest")).where("lowest < highest")
-    met = met.join(apart.select("token"), "token").checkpoint()
+    prefixed = stored(_prefixes(documents, words_each, percent, frequent), "shingles")
+    # One row stands for each set, however many copies it has.
+    sets = (prefixed.where("n_shingles > 0").groupBy("set")
+                    .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("row"),
+                         F.min("n_shingles").alias("n"), F.min("rare").alias("rare"), F.min(F.size("prefix")).alias("first")))
+    tokens = prefixed.where("n_shingles > 0").select("set", "doc_id", "rare", F.posexplode("prefix").alias("place", "token"))
+    salt = F.when(F.col("place") >= F.col("rare"), 1 + F.pmod(F.xxhash64("doc_id", "set"), F.lit(SALTS))).otherwise(0)
+    met = Window.partitionBy("token", "salt")
+    shared = (tokens.select("token", "set", salt.cast("int").alias("salt"))
+                    .withColumn("leader", F.min("set").over(met)).withColumn("last", F.max("set").over(met))
+                    .where("leader < last or salt > 0").select("token", "set", "leader", (F.col("salt") > 0).alias("often")))
+    shared = stored(shared, "shared-tokens")
+
+    # The parts of a frequent token's sets gather around one set as well.
+    top = shared.where("often").groupBy("token").agg(F.min("leader").alias("top"))
+    own = (shared.join(top, "token", "left").groupBy("set").agg(F.min(F.coalesce("top", "leader")).alias("leader")))
+    parts = own.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SETS).cast("long").alias("parts"))
+    group = F.expr("xxhash64(leader, part)").alias("group")
+    own = stored(own.join(parts, "leader").withColumn("part", F.expr("pmod(xxhash64(set), parts)")).select("set", "leader", group), "groups")
+    centres = parts.select(F.col("leader").alias("set"), "leader", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
+    placed = own.unionByName(centres.select("set", "leader", group)).distinct()
+    placed = placed.join(sets, "set").select("set", "leader", "group", "row").groupBy("row", "set").agg(F.collect_list(F.struct("group", "leader")).alias("groups"))
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    texts = documents.select(F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_key"), row.alias("its_row"), "text")
+    here = placed.select(F.coalesce("row.doc_id", F.lit(0)).alias("id"), "row.text_key", "row", "set", "groups")
+    members = (texts.join(here, ["id", "text_key"]).where(F.col("its_row").eqNullSafe(F.col("row")))
+                    .select("set", "text", F.explode("groups").alias("g")).select("g.group", "g.leader", "set", "text"))
+    groups = stored(members.groupBy("group", "leader").agg(F.collect_list(F.struct("set", "text")).alias("members")), "group-texts")
+    within = stored(groups.mapInArrow(_compare_within(words_each, percent), "src long, dst long"), "links")
+    first = connected_components(own.select(F.col("set").alias("id")), within)
+
+    sizes = sets.select("set", "n", F.greatest(F.lit(0), F.col("first") - F.col("rare")).alias("frequent"), (F.col("n") - F.col("first")).alias("rest"))
+    parts = stored(own.join(first.withColumnRenamed("id", "set"), "set").join(sizes, "set").drop("leader"), "components")
+    rare = shared.where("not often").select("token", "set").join(parts, "set")
+    pairs = _close_sets(rare, percent)
+    texts = groups.select("group", F.explode("members").alias("m")).select("group", "m.*").join(parts.select("set", "group"), ["set", "group"])
+    side = lambda k: texts.select(F.col("set").alias(f"set_{k}"), F.col("text").alias(f"text_{k}"))
+    apart = (pairs.join(side("a"), "set_a").join(side("b"), "set_b").select("set_a", "set_b", "text_a", "text_b")
+                  .mapInArrow(_compare_pairs(words_each, percent), "src long, dst long"))
+
+    met = (shared.where("often").select("token", "set").join(parts, "set").groupBy("token", "group")
+                 .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")))
     a, b = met.alias("a"), met.alias("b")
-    pairs = a.join(b, F.expr("a.token = b.token and a.group < b.group and (a.low < b.high or b.low < a.high)"))
+    fits = f"100 * least(a.most, b.most) >= {percent} * greatest(a.least, b.least)"
+    pairs = a.join(b, F.expr(f"a.token = b.token and a.group < b.group and (a.low < b.high or b.low < a.high) and {fits}"))
     pairs = pairs.select(F.col("a.group").alias("one"), F.col("b.group").alias("two")).distinct()
-    whole = (placed.join(tokens, "set").groupBy("group")
-                   .agg(F.collect_list(F.struct("set", "component", "tokens")).alias("members")))
-    across = (pairs.join(whole.select(F.col("group").alias("one"), F.col("members").alias("a")), "one")
-                   .join(whole.select(F.col("group").alias("two"), F.col("members").alias("b")), "two")
-                   .select("a", "b").mapInArrow(_compare_across(percent), "src long, dst long"))
+    whole = groups.join(parts.groupBy("group").agg(F.collect_list(F.struct("set", "component")).alias("parts")), "group")
+    across = (pairs.join(whole.select(F.col("group").alias("one"), F.col("members").alias("a"), F.col("parts").alias("parts_a")), "one")
+                   .join(whole.select(F.col("group").alias("two"), F.col("members").alias("b"), F.col("parts").alias("parts_b")), "two")
+                   .select("a", "b", "parts_a", "parts_b").mapInArrow(_compare_across(words_each, percent), "src long, dst long"))
+    across = stored(apart.unionByName(across), "links-across")
     linked = connected_components(own.select(F.col("set").alias("id")), within.unionByName(across))
 
-    member = sets.join(linked.withColumnRenamed("id", "set"), "set")
+    member = sets.select("set", "doc_id").join(linked.withColumnRenamed("id", "set"), "set")
     least = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = member.join(least, "component").select("set", "component", "component_id")
-    alone = sets.withColumnRenamed("doc_id", "least_id")
+    alone = sets.select("set", F.col("doc_id").alias("least_id"))
     return (prefixed.select("doc_id", "text_key", "n_shingles", "set").join(alone, "set", "left").join(named, "set", "left")
                     .select("doc_id", "n_shingles", F.coalesce("component_id", "least_id", "doc_id").alias("component_id"),
                             "text_key", F.coalesce("component", "set").alias("component")))

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.session import new_work_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``, a file or a folder of part files."""
@@ -17,3 +19,11 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     never meet those that an operator adds."""
     return documents.select(documents["doc_id"].cast("long").alias("doc_id"),
                             documents["text"].cast("string").alias("text"))
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written to the shared work folder and read back: compact,
+    computed once, and safe when executors are lost."""
+    path = new_work_dir(frame.sparkSession, label)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

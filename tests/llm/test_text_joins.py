@@ -31,7 +31,7 @@ def test_benchmark_passages(spark, documents, seed, block_bytes):
 @pytest.mark.parametrize("seed,words_each,percent", [(1, 4, 85), (2, 5, 80), (3, 2, 60)])
 def test_similar_documents(documents, seed, words_each, percent):
     rows, frame = documents(seed)
-    got = plain(jaccard_join.link_similar(frame, words_each, percent))
+    got = plain(jaccard_join.link_similar(frame, words_each, percent).select("doc_id", "n_shingles", "component_id"))
     assert got == in_order(brute.similar(rows, words_each, percent))
 
 
@@ -40,7 +40,7 @@ def test_a_large_group_of_near_copies_is_one_component(documents):
     words = [f"w{k}" for k in range(200)]
     rows = [(k, " ".join(rnd.choice("xyz") if rnd.random() < 0.012 else w for w in words)) for k in range(300)]
     _, frame = documents(rows=rows)
-    assert plain(jaccard_join.link_similar(frame, 4, 85)) == in_order(brute.similar(rows, 4, 85))
+    assert plain(jaccard_join.link_similar(frame, 4, 85).select("doc_id", "n_shingles", "component_id")) == in_order(brute.similar(rows, 4, 85))
 
 
 @pytest.mark.parametrize("seed,length", [(1, 40), (2, 100), (3, 33)])
