@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.suffix_arrays import common_prefixes, suffix_array
-from marquee.llm.tables import id_and_text, read_table
+from marquee.llm.tables import id_and_text, read_table, stored
 from marquee.llm.text_arrays import mix, prefix_hashes, span_hashes, text_blocks
-from marquee.session import checkpoint_root
 
 ANCHOR_BYTES = 32
 SHARD_BYTES = 1 << 20
@@ -178,10 +177,10 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     it has; a repeated row is a repeat.  Texts, anchors and stretches are
     told apart by 64-bit hashes.
     """
-    checkpoint_root(documents.sparkSession)
     texts = id_and_text(documents).withColumn("text_key", F.xxhash64("text"))
     long = texts.where(F.octet_length("text") >= length).select("text_key", "text")
-    found = long.mapInArrow(_find_stretches(length), STRETCH).checkpoint()
+    found = long.mapInArrow(_find_stretches(length), STRETCH)
+    found = stored(found, "stretches")
     contents = found.groupBy("anchor", "content").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "start", "many")).alias("one"))
     anchors = contents.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
     wanted = contents.join(anchors, "anchor").select("one.text_key", F.struct("one.start", "one.many", "anchor", "content", "places").alias("w"))
