@@ -88,7 +88,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
     sample = labelled_sample(documents, labels, "quality", FOLDS, HELD_OUT, sample_rows)
     rows = sample.mapInArrow(step, "statistics binary, label int").toPandas().sort_values(["label", "statistics"])
     statistics = np.frombuffer(b"".join(rows["statistics"]), np.float32)
-    return fit(statistics.reshape(len(rows), -1).astype(float), rows["label"].to_numpy(float))
+    return fit(statistics.reshape(len(rows), len(statistics) // max(1, len(rows))).astype(float), rows["label"].to_numpy(float))
 
 
 def score_quality(documents: DataFrame, trees: Trees) -> DataFrame:
