@@ -115,7 +115,7 @@ def sink_report(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(new_work_dir(spark, "pairs-report"), "report")
     write_pairs_report(pairs.top_pairs(load_records(spark, folder, "actor", "actress",
                                                     "popularity", "awards")), path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def sink_by_decade(spark: SparkSession, folder: str) -> DataFrame:

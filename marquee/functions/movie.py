@@ -25,8 +25,8 @@ LENGTH_DOMAIN = (5, 450)
 POPULARITY_DOMAIN = (0, 100)
 
 # Number text accepted by the lenient and the strict readers.
-LENIENT_INT_PATTERN = r"^[+-]?[0-9]+$"
-STRICT_INT_PATTERN = r"^-?[0-9]+$"
+LENIENT_INT_PATTERN = r"^[+-]?[0-9]+\z"
+STRICT_INT_PATTERN = r"^-?[0-9]+\z"
 
 
 def decade_bucket(year: Column | str) -> Column:

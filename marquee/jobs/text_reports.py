@@ -163,7 +163,7 @@ def data_line_counts(spark: SparkSession, output_root: str) -> DataFrame:
     """(report, data_lines) read back from a finished run; headers excluded."""
     counts = None
     for report, folder in REPORT_FOLDERS.items():
-        lines = spark.read.text(os.path.join(output_root, folder))
+        lines = spark.read.text(os.path.join(output_root, folder), lineSep="\n")
         has_header = report in ("pairs", "awards") or report in ROLE_OF_REPORT
         n = F.count(F.lit(1)) - F.lit(1 if has_header else 0)
         one = lines.agg(n.cast("bigint").alias("data_lines")).select(

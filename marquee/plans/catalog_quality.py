@@ -105,12 +105,13 @@ def title_year_conflicts(records: DataFrame) -> DataFrame:
     kept = records.where(is_present("title") & F.col("year").isNotNull())
     agg = (kept.groupBy("title", "year")
                .agg(F.count(F.lit(1)).alias("n_records"),
-                    F.count_distinct("popularity").alias("_n_pop"),
-                    F.count_distinct("awards").alias("_n_awards"),
+                    F.min("awards").alias("_first_award"),
+                    F.max("awards").alias("_last_award"),
                     F.min("popularity").alias("min_popularity"),
                     F.max("popularity").alias("max_popularity")))
-    return (agg.where((F.col("n_records") > 1) & ((F.col("_n_pop") > 1) | (F.col("_n_awards") > 1)))
-               .drop("_n_pop", "_n_awards"))
+    return (agg.where((F.col("n_records") > 1) & ((F.col("min_popularity") < F.col("max_popularity"))
+                                                   | (F.col("_first_award") < F.col("_last_award"))))
+               .drop("_first_award", "_last_award"))
 
 
 # --- expected results in DuckDB SQL ------------------------------------

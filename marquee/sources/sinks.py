@@ -36,10 +36,9 @@ def write_report(df: DataFrame, path: str, columns: list[str],
                  order: list[tuple[str, bool]], header: str | None = None) -> None:
     """One ordered, tab-separated text file with an optional header line.
 
-    ``order`` lists (column, ascending) pairs.  The sort is range
-    partitioned; ``coalesce(1)`` then concatenates the sorted ranges in
-    order into one file.  Meant for small final reports (top-k lists,
-    per-flag counts).
+    ``order`` lists (column, ascending) pairs.  The lines are
+    gathered in one task and sorted there: meant for small final reports
+    (top-k lists, per-flag counts).
     """
     ensure_absent(df.sparkSession, path)
     keys = [F.col(c).alias(f"_k{i}") for i, (c, _) in enumerate(order)]
@@ -52,7 +51,7 @@ def write_report(df: DataFrame, path: str, columns: list[str],
     sort = [F.col("_section").asc()] + [
         F.col(f"_k{i}").asc() if ascending else F.col(f"_k{i}").desc()
         for i, (_, ascending) in enumerate(order)]
-    (body.orderBy(*sort).select("value").coalesce(1)
+    (body.repartition(1).sortWithinPartitions(*sort).select("value")
          .write.mode("errorifexists").text(path))
 
 

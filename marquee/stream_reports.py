@@ -16,13 +16,15 @@ from marquee.plans import sql_fragments as S
 from marquee.session import new_work_dir
 from marquee.streaming import catalog_streams as cs
 
-CATALOG_FILE = "movie_catalog.parquet"
+# The brackets make it a pattern, which a stream accepts for a single file as
+# well as for a folder of part files.
+CATALOG_TABLE = "movie_catalog.parque[t]"
 
 
 def _run(spark: SparkSession, folder: str, label: str, start, **kw) -> str:
     work = new_work_dir(spark, label)
     output, checkpoint = os.path.join(work, "output"), os.path.join(work, "checkpoint")
-    records = cs.read_catalog_stream(spark, folder, file_glob=CATALOG_FILE)
+    records = cs.read_catalog_stream(spark, os.path.join(folder, CATALOG_TABLE))
     cs.run_available(start, records, output, checkpoint, **kw)
     return output
 

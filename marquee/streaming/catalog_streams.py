@@ -5,9 +5,8 @@ Spark's state store under a checkpoint folder, so a restarted query goes
 on from the last committed micro-batch: nothing is lost or counted twice.
 
 * Redelivered copies are dropped with a streaming ``dropDuplicates`` on
-  ``record_id``.  Exact de-duplication remembers every record id; pass
-  ``dedup_horizon`` (for example ``"7 days"``) to bound that state with a
-  watermark on ``loaded_at`` when copies are known to arrive within it.
+  ``record_id``, which remembers the id of every record that passes the
+  report's filters.
 * Aggregates run in update mode; each micro-batch appends the rows it
   changed to a changelog (:mod:`marquee.streaming.changelog`), and the
   report reads the latest row per key, then ranks it with the same batch
@@ -55,33 +54,26 @@ REJECTS = "rejects"
 
 # --- sources ---------------------------------------------------------------
 
-def read_catalog_stream(spark: SparkSession, path: str, file_glob: str | None = None,
+def read_catalog_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Catalogue records from the Parquet files arriving under ``path``."""
     reader = spark.readStream.schema(MOVIE_CATALOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
-def read_lines_stream(spark: SparkSession, path: str, file_glob: str | None = None,
+def read_lines_stream(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered lines (file_path, byte_offset, line) arriving under ``path``."""
     reader = spark.readStream.schema(CATALOG_LINES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
-def drop_redelivered(records: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def drop_redelivered(records: DataFrame) -> DataFrame:
     """Each record_id once; the first copy to arrive is kept."""
-    if dedup_horizon:
-        return (records.withWatermark("loaded_at", dedup_horizon)
-                       .dropDuplicatesWithinWatermark(["record_id"]))
     return records.dropDuplicates(["record_id"])
 
 
@@ -113,9 +105,9 @@ def _changes(spark: SparkSession, output: str, keys: list[str], schema: str) ->
 
 # --- award counts ------------------------------------------------------------
 
-def award_count_changes(records: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    kept = drop_redelivered(records, dedup_horizon).where(
-        F.col("year").between(*award_plans.AWARD_PERIOD) & is_present("awards"))
+def award_count_changes(records: DataFrame) -> DataFrame:
+    kept = drop_redelivered(records.where(
+        F.col("year").between(*award_plans.AWARD_PERIOD) & is_present("awards")))
     return (kept.select(trim_text("awards").alias("awards"))
                 .groupBy("awards").agg(F.count(F.lit(1)).alias("n_movies")))
 
@@ -132,11 +124,11 @@ def award_counts_result(spark: SparkSession, output: str) -> DataFrame:
 
 # --- awarded horror films -----------------------------------------------------
 
-def horror_award_changes(records: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    kept = drop_redelivered(records, dedup_horizon).where(
+def horror_award_changes(records: DataFrame) -> DataFrame:
+    kept = drop_redelivered(records.where(
         F.col("year").between(*award_plans.AWARD_PERIOD)
         & (trim_text("subject") == F.lit(award_plans.AWARD_GENRE))
-        & (trim_text("awards") == F.lit("Yes")))
+        & (trim_text("awards") == F.lit("Yes"))))
     return kept.groupBy().agg(F.count(F.lit(1)).alias("n_awarded"))
 
 
@@ -155,10 +147,9 @@ def horror_awards_result(spark: SparkSession, output: str) -> DataFrame:
 
 # --- stable actors --------------------------------------------------------------
 
-def stability_changes(records: DataFrame, role: str = "actor",
-                      dedup_horizon: str | None = None) -> DataFrame:
+def stability_changes(records: DataFrame, role: str = "actor") -> DataFrame:
     """Per-name state: count, sum and sum of squares of popularity."""
-    return moments(role_values(drop_redelivered(records, dedup_horizon), role),
+    return moments(role_values(drop_redelivered(records), role),
                    ["name"], "popularity")
 
 
@@ -177,9 +168,9 @@ def stable_people_result(spark: SparkSession, output: str, k: int = TOP_PEOPLE)
 
 # --- top pairs ---------------------------------------------------------------
 
-def pair_changes(records: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def pair_changes(records: DataFrame) -> DataFrame:
     """Per-pair state: film count and sum of adjusted popularity."""
-    values = pair_values(drop_redelivered(records, dedup_horizon))
+    values = pair_values(drop_redelivered(records))
     return values.groupBy("pair").agg(F.count(F.lit(1)).alias("n_movies"),
                                       F.sum("value").alias("_sum"))
 
@@ -255,17 +246,13 @@ def best_movie_by_decade_result(spark: SparkSession, output: str) -> DataFrame:
 
 # --- listings per hour (event time) ----------------------------------------------
 
-def listing_changes(records: DataFrame, dedup_horizon: str | None = None,
-                    allowed_lateness: str | None = None) -> DataFrame:
+def listing_changes(records: DataFrame) -> DataFrame:
     """Records per UTC hour of ``listed_at``.
 
-    Without ``allowed_lateness`` no record is ever dropped as late: the
-    hourly windows stay in state (one small row per hour).  With it, a
-    watermark on ``listed_at`` lets Spark drop windows older than that.
+    No record is ever dropped as late: the hourly windows stay in state,
+    one small row per hour.
     """
-    kept = drop_redelivered(records, dedup_horizon)
-    if allowed_lateness:
-        kept = kept.withWatermark("listed_at", allowed_lateness)
+    kept = drop_redelivered(records)
     return (kept.groupBy(F.window("listed_at", "1 hour").alias("w"))
                 .agg(F.count(F.lit(1)).alias("n_records"))
                 .select(F.col("w.start").alias("window_start"), "n_records"))
@@ -284,9 +271,8 @@ def listing_counts_result(spark: SparkSession, output: str) -> DataFrame:
 # --- de-duplicated catalogue --------------------------------------------------
 
 def start_catalog_dedup(records: DataFrame, output: str, checkpoint: str,
-                        available_now: bool = True,
-                        dedup_horizon: str | None = None) -> StreamingQuery:
-    return _start_files(drop_redelivered(records, dedup_horizon),
+                        available_now: bool = True) -> StreamingQuery:
+    return _start_files(drop_redelivered(records),
                         os.path.join(output, RECORDS), checkpoint, "catalog_dedup",
                         available_now)
 
@@ -297,30 +283,21 @@ def catalog_dedup_result(spark: SparkSession, output: str) -> DataFrame:
 
 # --- ingesting delivered lines ------------------------------------------------
 
-def ingest_changes(lines: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def ingest_changes(lines: DataFrame) -> DataFrame:
     """Typed rows (with each line's layout problem) from streamed lines; a
     line already ingested, as in a redelivered path, is dropped.
 
-    Exact de-duplication remembers every (file_path, byte_offset).  With
-    ``dedup_horizon`` (for example ``"30 days"``) the state is bounded by a
-    watermark on the delivered file's modification time: a path delivered
-    again within the horizon adds nothing, and older keys leave the state.
+    The state remembers every (file_path, byte_offset).
     """
-    if dedup_horizon:
-        delivered = lines.withColumn("_delivered", F.col("_metadata.file_modification_time"))
-        fresh = (delivered.withWatermark("_delivered", dedup_horizon)
-                          .dropDuplicatesWithinWatermark(["file_path", "byte_offset"]))
-    else:
-        fresh = lines.dropDuplicates(["file_path", "byte_offset"])
+    fresh = lines.dropDuplicates(["file_path", "byte_offset"])
     return parse_movie_lines_with_problems(fresh, keep=["file_path", "byte_offset"])
 
 
 def start_catalog_ingest(lines: DataFrame, output: str, checkpoint: str,
-                         available_now: bool = True,
-                         dedup_horizon: str | None = None) -> list[StreamingQuery]:
+                         available_now: bool = True) -> list[StreamingQuery]:
     """Two queries over the same lines: the typed table and the side table
     of malformed lines, each with its own checkpoint."""
-    parsed = ingest_changes(lines, dedup_horizon)
+    parsed = ingest_changes(lines)
     table = _start_files(parsed.select("file_path", "byte_offset", *MOVIE_FIELDS),
                          os.path.join(output, RECORDS), os.path.join(checkpoint, RECORDS),
                          "catalog_ingest", available_now)

@@ -84,8 +84,7 @@ def test_horror_count_is_zero_before_any_match(spark, tmp_path):
     assert cs.horror_awards_result(spark, str(tmp_path / "nothing")).collect()[0].n_awarded == 0
 
 
-@pytest.mark.parametrize("horizon", [None, "30 days"])
-def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path, horizon):
+def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path):
     from marquee.jobs.catalog_load import CATALOG_LOAD_SQL
     from marquee.plans.lines_quality import strict_line_check
     folder = os.path.join(data_dir, "odd")
@@ -103,23 +102,22 @@ def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path, horizon):
         for f in batch:
             os.link(f, deliveries / f.name)
         lines = cs.read_lines_stream(spark, str(deliveries), max_files_per_trigger=3)
-        cs.run_available(cs.start_catalog_ingest, lines, output, checkpoint,
-                         dedup_horizon=horizon)
+        cs.run_available(cs.start_catalog_ingest, lines, output, checkpoint)
     assert_same_rows(cs.catalog_ingest_result(spark, output), CATALOG_LOAD_SQL, folder)
     lines_table = spark.read.parquet(os.path.join(folder, "catalog_lines.parquet"))
     rejects = cs.catalog_ingest_rejects(spark, output).select("file_path", "byte_offset", "reason")
     assert sorted(rejects.collect()) == sorted(strict_line_check(lines_table).collect())
 
 
-def test_bounded_dedup_state_gives_the_same_counts(spark, data_dir, load_files, tmp_path):
-    """Copies of a record share its loaded_at, so a horizon of days keeps
-    every copy within the watermark while letting old ids leave the state."""
-    source = tmp_path / "source"
-    source.mkdir()
-    for path in load_files:
-        os.link(path, source / path.name)
-    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
-    records = cs.read_catalog_stream(spark, str(source), max_files_per_trigger=2)
-    cs.run_available(cs.start_award_counts, records, output, checkpoint, dedup_horizon="45 days")
-    assert_same_rows(cs.award_counts_result(spark, output), awards.AWARD_COUNTS_SQL,
-                     os.path.join(data_dir, "odd"))
+@pytest.mark.parametrize("parts", [None, 3])
+def test_stream_reads_a_table_stored_as_file_or_folder(spark, data_dir, tmp_path, parts):
+    folder = os.path.join(data_dir, "odd")
+    if parts:
+        records = spark.read.parquet(os.path.join(folder, "movie_catalog.parquet"))
+        records.repartition(parts).write.parquet(str(tmp_path / "movie_catalog.parquet"))
+        read_from = str(tmp_path)
+    else:
+        read_from = folder
+    assert_same_rows(stream_reports.award_counts_stream(spark, read_from), awards.AWARD_COUNTS_SQL, folder)
+    assert_same_rows(stream_reports.catalog_dedup_stream(spark, read_from).select("record_id"),
+                     "SELECT DISTINCT record_id FROM movie_catalog", folder)
