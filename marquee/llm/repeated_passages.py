@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.suffix_arrays import common_prefixes, suffix_array
@@ -182,16 +182,16 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     found = long.mapInArrow(_find_stretches(length), STRETCH)
     found = stored(found, "stretches")
     contents = found.groupBy("anchor", "content").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "start", "many")).alias("one"))
-    anchors = contents.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
-    wanted = contents.join(anchors, "anchor").select("one.text_key", F.struct("one.start", "one.many", "anchor", "content", "places").alias("w"))
+    wanted = (contents.withColumn("in_all", F.sum("places").over(Window.partitionBy("anchor"))).where("in_all > 1")
+                      .select("one.text_key", F.struct("one.start", "one.many", "anchor", "content", "places").alias("w")))
     wanted = wanted.groupBy("text_key").agg(F.collect_list("w").alias("wanted"))
     pieces = (long.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text", "wanted")
                   .mapInArrow(_cut_out(length), "anchor long, content long, places long, bytes binary"))
     repeats = (pieces.repartition("anchor").sortWithinPartitions("anchor")
                      .mapInArrow(_sort_shards(length), "content long, begin int, end int"))
-    of_text = (found.select("text_key", "start", "content").distinct().join(repeats, "content")
+    of_text = (found.select("text_key", "start", "content").join(repeats, "content")
                     .select("text_key", F.expr("struct(start + begin as begin, start + end as end)").alias("r"))
-                    .groupBy("text_key").agg(F.collect_list("r").alias("repeats")))
+                    .groupBy("text_key").agg(F.collect_set("r").alias("repeats")))
     return (texts.join(of_text, "text_key", "left").select("doc_id", "text", "repeats")
                  .mapInArrow(_remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
