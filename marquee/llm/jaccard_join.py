@@ -257,38 +257,41 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
     group = F.expr("xxhash64(leader, part)").alias("group")
     own = stored(own.join(parts, "leader").withColumn("part", F.expr("pmod(xxhash64(set), parts)")).select("set", "leader", group), "groups")
     centres = parts.select(F.col("leader").alias("set"), "leader", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
-    placed = own.unionByName(centres.select("set", "leader", group)).distinct()
-    placed = placed.join(sets, "set").select("set", "leader", "group", "row").groupBy("row", "set").agg(F.collect_list(F.struct("group", "leader")).alias("groups"))
+    placed = (own.withColumn("home", F.lit(True)).unionByName(centres.select("set", "leader", group, F.lit(False).alias("home")))
+                 .groupBy("set", "leader", "group").agg(F.max("home").alias("home")))
+    placed = placed.join(sets, "set").groupBy("row", "set").agg(F.collect_list(F.struct("group", "leader", "home")).alias("groups"))
     row = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
     texts = documents.select(F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_key"), row.alias("its_row"), "text")
     here = placed.select(F.coalesce("row.doc_id", F.lit(0)).alias("id"), "row.text_key", "row", "set", "groups")
     members = (texts.join(here, ["id", "text_key"]).where(F.col("its_row").eqNullSafe(F.col("row")))
-                    .select("set", "text", F.explode("groups").alias("g")).select("g.group", "g.leader", "set", "text"))
-    groups = stored(members.groupBy("group", "leader").agg(F.collect_list(F.struct("set", "text")).alias("members")), "group-texts")
+                    .select("set", "text", F.explode("groups").alias("g")).select("g.*", "set", "text"))
+    groups = stored(members.groupBy("group", "leader").agg(F.collect_list(F.struct("set", "text", "home")).alias("members")), "group-texts")
     within = stored(groups.mapInArrow(_compare_within(words_each, percent), "src long, dst long"), "links")
     first = connected_components(own.select(F.col("set").alias("id")), within)
 
     sizes = sets.select("set", "n", F.greatest(F.lit(0), F.col("first") - F.col("rare")).alias("frequent"), (F.col("n") - F.col("first")).alias("rest"))
     parts = stored(own.join(first.withColumnRenamed("id", "set"), "set").join(sizes, "set").drop("leader"), "components")
     rare = shared.where("not often").select("token", "set").join(parts, "set")
-    pairs = _close_sets(rare, percent)
-    texts = groups.select("group", F.explode("members").alias("m")).select("group", "m.*").join(parts.select("set", "group"), ["set", "group"])
+    pairs = stored(_close_sets(rare, percent), "close-sets")
+    texts = groups.select(F.explode("members").alias("m")).where("m.home").select("m.set", "m.text")
     side = lambda k: texts.select(F.col("set").alias(f"set_{k}"), F.col("text").alias(f"text_{k}"))
     apart = (pairs.join(side("a"), "set_a").join(side("b"), "set_b").select("set_a", "set_b", "text_a", "text_b")
                   .mapInArrow(_compare_pairs(words_each, percent), "src long, dst long"))
+    apart = stored(apart, "links-apart")
 
     met = (shared.where("often").select("token", "set").join(parts, "set").groupBy("token", "group")
                  .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")))
     a, b = met.alias("a"), met.alias("b")
     fits = f"100 * least(a.most, b.most) >= {percent} * greatest(a.least, b.least)"
     pairs = a.join(b, F.expr(f"a.token = b.token and a.group < b.group and (a.low < b.high or b.low < a.high) and {fits}"))
-    pairs = pairs.select(F.col("a.group").alias("one"), F.col("b.group").alias("two")).distinct()
-    whole = groups.join(parts.groupBy("group").agg(F.collect_list(F.struct("set", "component")).alias("parts")), "group")
+    pairs = stored(pairs.select(F.col("a.group").alias("one"), F.col("b.group").alias("two")).distinct(), "close-groups")
+    opened = pairs.select(F.explode(F.array("one", "two")).alias("group"))
+    whole = groups.join(opened, "group", "left_semi").join(parts.groupBy("group").agg(F.collect_list(F.struct("set", "component")).alias("parts")), "group")
     across = (pairs.join(whole.select(F.col("group").alias("one"), F.col("members").alias("a"), F.col("parts").alias("parts_a")), "one")
                    .join(whole.select(F.col("group").alias("two"), F.col("members").alias("b"), F.col("parts").alias("parts_b")), "two")
                    .select("a", "b", "parts_a", "parts_b").mapInArrow(_compare_across(words_each, percent), "src long, dst long"))
-    across = stored(apart.unionByName(across), "links-across")
-    linked = connected_components(own.select(F.col("set").alias("id")), within.unionByName(across))
+    across = stored(across, "links-across")
+    linked = connected_components(own.select(F.col("set").alias("id")), within.unionByName(apart).unionByName(across))
 
     member = sets.select("set", "doc_id").join(linked.withColumnRenamed("id", "set"), "set")
     least = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))

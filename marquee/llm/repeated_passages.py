@@ -189,6 +189,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                   .mapInArrow(_cut_out(length), "anchor long, content long, places long, bytes binary"))
     repeats = (pieces.repartition("anchor").sortWithinPartitions("anchor")
                      .mapInArrow(_sort_shards(length), "content long, begin int, end int"))
+    repeats = stored(repeats, "repeats")
     of_text = (found.select("text_key", "start", "content").join(repeats, "content")
                     .select("text_key", F.expr("struct(start + begin as begin, start + end as end)").alias("r"))
                     .groupBy("text_key").agg(F.collect_set("r").alias("repeats")))

@@ -26,4 +26,6 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     computed once, and safe when executors are lost."""
     path = new_work_dir(frame.sparkSession, label)
     frame.write.option("compression", "zstd").parquet(path)
+    # Shuffle files of finished jobs stay until the driver collects garbage.
+    frame.sparkSession.sparkContext._jvm.System.gc()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
