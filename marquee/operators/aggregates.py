@@ -33,13 +33,15 @@ def truncated_mean(df: DataFrame, keys: list[str], value: str,
 
 def moments(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per key: ``n_movies``, ``_s = sum(x)`` and ``_q = sum(x*x)`` over
-    non-null values, the three numbers every statistic below needs."""
+    non-null 32-bit values, the three numbers every statistic below needs.
+    A few large squares would overflow a 64-bit sum, so they add up as
+    decimals."""
     x = F.col(value).cast("bigint")
     return (df.where(F.col(value).isNotNull())
               .groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("n_movies"),
                    F.sum(x).alias("_s"),
-                   F.sum(x * x).alias("_q")))
+                   F.sum((x * x).cast("decimal(19,0)")).alias("_q")))
 
 
 def finish_dispersion(agg: DataFrame, exact: bool = False) -> DataFrame:

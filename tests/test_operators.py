@@ -108,3 +108,9 @@ def test_components_on_a_long_scrambled_chain(spark):
     got = {r.id: r.component for r in connected_components(vertices, edges).collect()}
     assert {got[n] for n in names} == {"v0000"}
     assert {got[n] for n in ("x1", "x2", "x3")} == {"x1"}
+
+
+def test_dispersion_of_the_largest_values(spark):
+    df = spark.createDataFrame([("a", 2147483647)] * 3 + [("b", 2147483647), ("b", 2147483645)], "k string, v int")
+    rows = {r.k: (r.n_movies, r.mean, r.variance) for r in dispersion(df, ["k"], "v").collect()}
+    assert rows == {"a": (3, 2147483647.0, 0.0), "b": (2, 2147483646.0, 1.0)}
