@@ -8,8 +8,9 @@ has to hold whole, equal passages must meet in the same shard:
    and form one stretch of text; equal passages have equal anchors.
    Stretches are told apart by a hash, so copies count as one stretch with
    a number of places.
-2. Stretches whose anchor occurs once are done.  The others are dealt out by
-   anchor, one of each content.  Each task builds suffix arrays by induced
+2. Stretches whose anchor occurs once are done: equal passages within one
+   stretch, as in a repeated line, have the anchor at different places of
+   it.  The others are dealt out by anchor, one of each content.  Each task builds suffix arrays by induced
    sorting over a megabyte or so of stretches at a time and takes the common
    prefixes of neighbouring suffixes; where these are long enough, the
    passage occurs elsewhere.
@@ -42,16 +43,30 @@ def _window_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
 
 
+def _anchor_places(hashes: np.ndarray, anchors: np.ndarray, width: int, first: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """How often the anchor of each stretch stands in it."""
+    # A hash is an anchor if it equals the largest anchor of the windows around it.
+    edge = np.zeros(width - 1, np.uint64)
+    largest = ~_window_least(~np.concatenate([edge, anchors, edge]), width)
+    at = np.flatnonzero(hashes == largest)
+    values, value = np.unique(hashes[at], return_inverse=True)
+    places = np.sort(value * len(hashes) + at)
+    begin = np.searchsorted(values, anchors[first]) * len(hashes) + first
+    return np.searchsorted(places, begin + many + width - 1) - np.searchsorted(places, begin)
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of passage starts that share an anchor, within each text: text,
-    first start in the text, number of starts, anchor, hash of the bytes."""
+    first start in the text, number of starts, anchor, hash of the bytes,
+    places of the anchor's substring in the stretch."""
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none, none.view(np.uint64), none.view(np.uint64)
+        return none, none, none, none.view(np.uint64), none.view(np.uint64), none
     gram = min(ANCHOR_BYTES, length)
     sums = prefix_hashes(data)
     starts = np.arange(len(data) - gram + 1)
-    anchors = _window_least(span_hashes(sums, starts, starts + gram), length - gram + 1)
+    hashes, width = span_hashes(sums, starts, starts + gram), length - gram + 1
+    anchors = _window_least(hashes, width)
     # Passages that would cross the end of a text do not count.
     sizes = np.diff(offsets)
     long = np.flatnonzero(sizes >= length)
@@ -65,7 +80,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     many = np.diff(np.append(first, len(anchors)))
     first, many = first[valid[first]], many[valid[first]]
     text = np.searchsorted(offsets, first, "right") - 1
-    return text, first - offsets[text], many, mix(anchors[first]), span_hashes(sums, first, first + many + length - 1)
+    return (text, first - offsets[text], many, mix(anchors[first]), span_hashes(sums, first, first + many + length - 1),
+            _anchor_places(hashes, anchors, width, first, many))
 
 
 def _find_stretches(length: int):
@@ -73,15 +89,15 @@ def _find_stretches(length: int):
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for first, _, data, offsets in text_blocks(batch.column("text")):
-                text, start, many, anchor, content = stretches(data, offsets, length)
+                text, start, many, anchor, content, inside = stretches(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[first + text]), pa.array(start, pa.int32()), pa.array(many, pa.int32()),
-                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                    ["text_key", "start", "many", "anchor", "content"])
+                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(inside > 1)],
+                    ["text_key", "start", "many", "anchor", "content", "recurs"])
     return step
 
 
-STRETCH = "text_key long, start int, many int, anchor long, content long"
+STRETCH = "text_key long, start int, many int, anchor long, content long, recurs boolean"
 
 
 def _cut_out(length: int):
@@ -181,8 +197,8 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     long = texts.where(F.octet_length("text") >= length).select("text_key", "text")
     found = long.mapInArrow(_find_stretches(length), STRETCH)
     found = stored(found, "stretches")
-    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "start", "many")).alias("one"))
-    wanted = (contents.withColumn("in_all", F.sum("places").over(Window.partitionBy("anchor"))).where("in_all > 1")
+    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "start", "many", "recurs")).alias("one"))
+    wanted = (contents.withColumn("in_all", F.sum("places").over(Window.partitionBy("anchor"))).where("in_all > 1 or one.recurs")
                       .select("one.text_key", F.struct("one.start", "one.many", "anchor", "content", "places").alias("w")))
     wanted = wanted.groupBy("text_key").agg(F.collect_list("w").alias("wanted"))
     pieces = (long.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text", "wanted")

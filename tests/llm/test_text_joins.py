@@ -49,6 +49,15 @@ def test_repeats_are_removed(documents, seed, length):
     assert plain(repeated_passages.remove_repeats(frame, length)) == in_order(brute.unrepeated(rows, length))
 
 
+def test_repeats_within_one_text_are_removed(documents):
+    rows = [(1, "Of " * 60), (2, "-" * 101), (3, "x" * 100), (4, "start " + "one line of a list\n" * 9 + "end"),
+            (5, "".join(map(chr, range(200, 330))))]
+    _, frame = documents(rows=rows)
+    got = plain(repeated_passages.remove_repeats(frame, 100))
+    assert got == in_order(brute.unrepeated(rows, 100))
+    assert [r[2] > 0 for r in got] == [True, True, False, True, False]
+
+
 def test_empty_tables(spark, documents):
     none = documents()[1].limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
