@@ -14,7 +14,11 @@ has to hold whole, equal passages must meet in the same shard:
    sorting over a megabyte or so of stretches at a time and takes the common
    prefixes of neighbouring suffixes; where these are long enough, the
    passage occurs elsewhere.
-3. The repeated places go back to the texts, which lose those bytes.
+3. The stretches of one anchor can be more than a task can hold, as with a
+   phrase that much of the corpus uses.  Such stretches are dealt out again
+   by passage: every start in them has the hash of its passage as key, and
+   passages are counted.
+4. The repeated places go back to the texts, which lose those bytes.
 """
 
 from __future__ import annotations
@@ -23,15 +27,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.suffix_arrays import common_prefixes, suffix_array
 from marquee.llm.tables import id_and_text, read_table, stored
-from marquee.llm.text_arrays import mix, prefix_hashes, span_hashes, text_blocks
+from marquee.llm.text_arrays import mix, prefix_hashes, span_hashes, spread, text_blocks
 
 ANCHOR_BYTES = 32
 SHARD_BYTES = 1 << 20
+PASSAGE_ROWS = 1 << 17
 
 
 def _window_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -98,6 +103,17 @@ def _find_stretches(length: int):
 
 
 STRETCH = "text_key long, start int, many int, anchor long, content long, recurs boolean"
+REPEAT = "content long, begin int, end int"
+
+
+def repeat_candidates(found: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """One place of each stretch that may hold a repeat.  It is ``large`` if
+    those of its anchor, copies included, have more than ``shard_bytes``."""
+    anchors = (found.groupBy("anchor").agg(F.count("*").alias("in_all"), F.max("recurs").alias("recurs"),
+                                           F.sum(F.col("many") + F.lit(length - 1)).alias("size"))
+                    .where("in_all > 1 or recurs").select("anchor", (F.col("size") > shard_bytes).alias("large")))
+    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "start", "many")).alias("one"))
+    return contents.join(stored(anchors, "anchors"), "anchor").select("one.*", "anchor", "content", "places", "large")
 
 
 def _cut_out(length: int):
@@ -109,8 +125,9 @@ def _cut_out(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([w["anchor"] for w in rows], pa.int64()), pa.array([w["content"] for w in rows], pa.int64()),
                      pa.array([w["places"] for w in rows], pa.int64()),
+                     pa.array([w["large"] for w in rows], pa.bool_()),
                      pa.array([raw[w["start"]:w["start"] + w["many"] + length - 1] for w in rows], pa.binary())],
-                    ["anchor", "content", "places", "bytes"])
+                    ["anchor", "content", "places", "large", "bytes"])
     return step
 
 
@@ -133,7 +150,7 @@ def repeated_starts(pieces: list[bytes], places: np.ndarray, length: int) -> tup
     return which, begin - first[which], end - first[which]
 
 
-def _sort_shards(length: int):
+def _sort_shards(length: int, shard_bytes: int):
     """Expects the stretches of an anchor one after the other."""
     def flush(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         which, begin, end = repeated_starts([r[2] for r in rows], np.array([r[1] for r in rows]), length)
@@ -146,7 +163,7 @@ def _sort_shards(length: int):
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("anchor", "content", "places", "bytes")]
             for anchor, content, places, piece in zip(*columns):
-                if size >= SHARD_BYTES and anchor != last:
+                if size >= shard_bytes and anchor != last:
                     yield flush(rows)
                     rows, size = [], 0
                 rows.append((content, places, piece))
@@ -157,6 +174,44 @@ def _sort_shards(length: int):
     return step
 
 
+def _passages(length: int):
+    """Every passage of the stretches, by its hash."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchor, content, places = (batch.column(c).to_numpy() for c in ("anchor", "content", "places"))
+            for first, last, data, offsets in text_blocks(batch.column("bytes").view(pa.string()), PASSAGE_ROWS):
+                many = np.diff(offsets) - length + 1
+                at = spread(offsets[:-1], many)
+                which = np.repeat(np.arange(last - first), many)
+                passage = span_hashes(prefix_hashes(data), at, at + length)
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.array(anchor[first + which]), pa.array(passage.view(np.int64)), pa.array(content[first + which]),
+                     pa.array(at - offsets[which], pa.int32()), pa.array(places[first + which])],
+                    ["anchor", "passage", "content", "start", "places"])
+                for k in range(0, len(rows), PASSAGE_ROWS):
+                    yield rows.slice(k, PASSAGE_ROWS)
+    return step
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of consecutive starts; expects them in order."""
+    for batch in batches:
+        content, start = batch.column("content").to_numpy(), batch.column("start").to_numpy()
+        new = np.append(True, (content[1:] != content[:-1]) | (start[1:] != start[:-1] + 1))[:len(start)]
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(start))[:len(first)] - 1
+        yield pa.RecordBatch.from_arrays([pa.array(content[first]), pa.array(start[first]), pa.array(start[last] + 1, pa.int32())],
+                                         ["content", "begin", "end"])
+
+
+def _counted_repeats(pieces: DataFrame, length: int) -> DataFrame:
+    """What _sort_shards finds, for anchors with any number of stretches."""
+    passages = pieces.mapInArrow(_passages(length), "anchor long, passage long, content long, start int, places long")
+    again = passages.groupBy("anchor", "passage").agg(F.sum("places").alias("n")).where("n > 1").select("anchor", "passage")
+    return (passages.join(stored(again, "passages"), ["anchor", "passage"]).select("content", "start")
+                    .repartition("content").sortWithinPartitions("content", "start").mapInArrow(_runs, REPEAT))
+
+
 def _remove(length: int):
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +237,7 @@ def _remove(length: int):
     return step
 
 
-def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts
     anywhere else, in the same document or another.
 
@@ -191,20 +246,21 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     n_bytes, n_removed, n_spans (maximal removed runs) and kept (binary: a
     passage may begin inside a character).  A null or short text keeps what
     it has; a repeated row is a repeat.  Texts, anchors and stretches are
-    told apart by 64-bit hashes.
+    told apart by 64-bit hashes.  A suffix array is built over at most twice
+    ``shard_bytes``.
     """
     texts = id_and_text(documents).withColumn("text_key", F.xxhash64("text"))
     long = texts.where(F.octet_length("text") >= length).select("text_key", "text")
     found = long.mapInArrow(_find_stretches(length), STRETCH)
     found = stored(found, "stretches")
-    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "start", "many", "recurs")).alias("one"))
-    wanted = (contents.withColumn("in_all", F.sum("places").over(Window.partitionBy("anchor"))).where("in_all > 1 or one.recurs")
-                      .select("one.text_key", F.struct("one.start", "one.many", "anchor", "content", "places").alias("w")))
-    wanted = wanted.groupBy("text_key").agg(F.collect_list("w").alias("wanted"))
-    pieces = (long.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text", "wanted")
-                  .mapInArrow(_cut_out(length), "anchor long, content long, places long, bytes binary"))
-    repeats = (pieces.repartition("anchor").sortWithinPartitions("anchor")
-                     .mapInArrow(_sort_shards(length), "content long, begin int, end int"))
+    wanted = (repeat_candidates(found, length, shard_bytes)
+              .groupBy("text_key").agg(F.collect_list(F.struct("start", "many", "anchor", "content", "places", "large")).alias("wanted")))
+    pieces = (long.dropDuplicates(["text_key"]).join(stored(wanted, "wanted"), "text_key").select("text", "wanted")
+                  .mapInArrow(_cut_out(length), "anchor long, content long, places long, large boolean, bytes binary"))
+    pieces = stored(pieces, "pieces")
+    repeats = (pieces.where("not large").repartition("anchor").sortWithinPartitions("anchor")
+                     .mapInArrow(_sort_shards(length, shard_bytes), REPEAT))
+    repeats = repeats.union(_counted_repeats(pieces.where("large"), length))
     repeats = stored(repeats, "repeats")
     of_text = (found.select("text_key", "start", "content").join(repeats, "content")
                     .select("text_key", F.expr("struct(start + begin as begin, start + end as end)").alias("r"))

@@ -44,9 +44,18 @@ def test_a_large_group_of_near_copies_is_one_component(documents):
 
 
 @pytest.mark.parametrize("seed,length", [(1, 40), (2, 100), (3, 33)])
-def test_repeats_are_removed(documents, seed, length):
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
+def test_repeats_are_removed(documents, seed, length, shard_bytes):
     rows, frame = documents(seed)
-    assert plain(repeated_passages.remove_repeats(frame, length)) == in_order(brute.unrepeated(rows, length))
+    assert plain(repeated_passages.remove_repeats(frame, length, shard_bytes)) == in_order(brute.unrepeated(rows, length))
+
+
+def test_a_common_phrase_does_not_fill_one_suffix_array(spark):
+    rows = [(k, 0, 21, 1, 100 + k, False) for k in range(50)] + [(1, 30, 21, 2, 1, False), (2, 30, 21, 2, 2, False),
+                                                                 (3, 30, 21, 3, 3, False), (4, 30, 21, 4, 4, True)]
+    found = spark.createDataFrame(rows, repeated_passages.STRETCH)
+    got = repeated_passages.repeat_candidates(found, 80, 1000).groupBy("anchor", "large").count()
+    assert plain(got) == [(1, True, 50), (2, False, 2), (4, False, 1)]
 
 
 def test_repeats_within_one_text_are_removed(documents):
