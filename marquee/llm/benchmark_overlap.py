@@ -7,9 +7,11 @@ places.  A suffix that does not begin with the first words of any benchmark
 window cannot match one, so it is left out of the array before sorting;
 that loses no match and leaves little to sort.
 
-The benchmark goes to the tasks in blocks of bounded size.  Documents pass
-through one step per block, which adds to what earlier blocks have found,
-so nothing is shuffled and a benchmark of any size is searched whole.
+The benchmark goes to the tasks in blocks of bounded size; a long item is
+cut into pieces that share no window and miss none.  Documents pass through
+one step per block, which adds to what earlier blocks have found.  Each step
+but the last is stored, so that a task holds the windows of one block only.
+Nothing is shuffled, and a benchmark of any size is searched whole.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import id_and_text, read_table
+from marquee.llm.tables import id_and_text, read_table, stored_in_turn
 from marquee.llm.text_arrays import (
     ALPHANUMERIC,
     LOWER_CASE,
@@ -36,7 +38,8 @@ from marquee.llm.text_arrays import (
 )
 
 WINDOW_WORDS = 13
-BLOCK_TEXT_BYTES = 8 << 20
+# A word of a block takes some 200 bytes as a window, and has 2 bytes or more.
+BLOCK_TEXT_BYTES = 2 << 20
 FILTER_BITS = 22
 
 
@@ -185,7 +188,7 @@ def _scanner(tests: TestWindows):
                 found = list_array(items, n_items, pa.int64())
                 if earlier is not None:
                     before = batch.column("items").slice(first, last - first).to_pylist()
-                    found = pa.array([a + b for a, b in zip(before, found.to_pylist())], pa.list_(pa.int64()))
+                    found = pa.array([sorted({*a, *b}) for a, b in zip(before, found.to_pylist())], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, last - first), text.slice(first, last - first),
                      pa.array(words, pa.int64()), list_array(ranges, n_ranges, pa.int64()), found],
@@ -193,6 +196,23 @@ def _scanner(tests: TestWindows):
     return scan
 
 
+def _cut_items(window: int, piece_words: int):
+    """Pieces of the items in which ``piece_words`` windows begin at most."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text")):
+                raw = text.as_py().encode()
+                starts, ends, _ = word_spans(ALPHANUMERIC, np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+                if len(starts) == 0:
+                    continue
+                first = np.arange(0, max(1, len(starts) - window + 1), piece_words)
+                last = np.minimum(first + piece_words + window - 1, len(starts)) - 1
+                pieces = [raw[a:b].decode() for a, b in zip(starts[first], ends[last])]
+                yield pa.RecordBatch.from_arrays([pa.array([item] * len(pieces), pa.int64()), pa.array(pieces, pa.string())],
+                                                 ["item_id", "text"])
+    return step
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                             block_bytes: int = BLOCK_TEXT_BYTES) -> DataFrame:
     """Mark the words of each document that stand in a benchmark window.
@@ -210,13 +230,17 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("item_id is not null and length(text) > 0").distinct()
+    items = items.mapInArrow(_cut_items(window, max(window, block_bytes // 64)), "item_id long, text string")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_blocks = max(1, -(-size // block_bytes))
-    found = id_and_text(documents)
-    for k in range(n_blocks):
+
+    def search_for(k: int):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).collect() if size else []
-        found = found.mapInArrow(_scanner(TestWindows([r.item_id for r in block], [r.text for r in block], window)), SCANNED)
-    return found
+        scan = _scanner(TestWindows([r.item_id for r in block], [r.text for r in block], window))
+        return lambda found: found.mapInArrow(scan, SCANNED)
+
+    found = stored_in_turn(id_and_text(documents), "overlap", map(search_for, range(n_blocks - 1)))
+    return search_for(n_blocks - 1)(found)
 
 
 def overlap_report(found: DataFrame, *more: str) -> DataFrame:

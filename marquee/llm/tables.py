@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,24 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """``frame`` written to the shared work folder and read back: compact,
     computed once, and safe when executors are lost."""
-    path = new_work_dir(frame.sparkSession, label)
+    return _written(frame, new_work_dir(frame.sparkSession, label))
+
+
+def stored_in_turn(frame: DataFrame, label: str, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """``frame`` after all steps, each stored; what one step has stored goes
+    when the next one is done, so that many steps need no more room."""
+    spark, earlier = frame.sparkSession, None
+    for step in steps:
+        path = new_work_dir(spark, label)
+        frame = _written(step(frame), path)
+        if earlier is not None:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(earlier)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        earlier = path
+    return frame
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.option("compression", "zstd").parquet(path)
     # Shuffle files of finished jobs stay until the driver collects garbage.
     frame.sparkSession.sparkContext._jvm.System.gc()

@@ -28,6 +28,18 @@ def test_benchmark_passages(spark, documents, seed, block_bytes):
     assert plain(benchmark_overlap.overlap_report(found).drop("hit_ranges")) == in_order(brute.overlap(rows, items))
 
 
+def test_a_long_benchmark_item_is_searched_in_pieces(spark, documents):
+    words = [f"wé{k}" for k in range(150)]
+    items = [(1, " ".join(words) + " !"), (2, "short one")]
+    rows = [(k, " ".join(words[k:k + 13 + k % 3 - 1])) for k in range(0, 150, 7)] + [(900, "a short one"), (901, " ".join(words))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    pieces = benchmark.mapInArrow(benchmark_overlap._cut_items(13, 20), "item_id long, text string").collect()
+    assert max(len(p.text.split()) for p in pieces) == 32
+    found = benchmark_overlap.find_benchmark_passages(documents(rows=rows)[1], benchmark, block_bytes=400)
+    assert all(len(r["items"]) == len(set(r["items"])) for r in found.select("items").collect())
+    assert plain(benchmark_overlap.overlap_report(found).drop("hit_ranges")) == in_order(brute.overlap(rows, items))
+
+
 @pytest.mark.parametrize("seed,words_each,percent", [(1, 4, 85), (2, 5, 80), (3, 2, 60)])
 def test_similar_documents(documents, seed, words_each, percent):
     rows, frame = documents(seed)
