@@ -17,15 +17,16 @@ work folder before the next one starts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import read_table, stored
+from marquee.llm.tables import read_table, stored_in_turn
 from marquee.llm.text_arrays import LOWER_CASE, list_array, mix, prefix_hashes, span_hashes, text_blocks, word_spans
 
 # Text of one language in a row of the relation, in bytes; a longer text
@@ -35,22 +36,31 @@ RELATION_BYTES = 8 << 20
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IN_WORD = ~(_ENDS_PIECE | np.isin(np.arange(256), list(b" \t")))
 
-# words: the block's vocabulary.  parts: for each distinct phrase, its words
-# as places in ``words``.  ids: a 64-bit hash for each.  gaps and phrase: for
-# each occurrence, its distance from the one before (1 if adjacent in the same
-# piece) and which phrase it is.  next_ids, next_times: the phrases of the next
-# length.  found: frequent phrases that this block reports.
-RELATION = ("block long, lang string, words array<string>, parts array<int>, ids array<long>, gaps array<int>, phrase array<int>, "
-            "next_ids array<long>, next_times array<long>, found array<struct<phrase:string,times:long>>")
+# n: all words of the block.  words: its vocabulary.  parts: for each distinct
+# phrase, its words as places in ``words``.  ids: a 64-bit hash for each.  gaps
+# and phrase: for each occurrence, its distance from the one before (1 if
+# adjacent in the same piece) and which phrase it is, compressed.  found:
+# frequent phrases of any length so far that this block reports.
+RELATION = ("block long, lang string, n long, words array<string>, parts array<int>, ids array<long>, gaps binary, phrase binary, "
+            "found array<struct<length:int,phrase:string,times:long>>")
+_FOUND = pa.list_(pa.struct([("length", pa.int32()), ("phrase", pa.string()), ("times", pa.int64())]))
 
 
-def _row(block: int, lang: str, words: list | pa.Array, parts, ids, place, phrase, next_ids, next_times, found=()) -> pa.RecordBatch:
-    lists = [(words, pa.string()), (parts.ravel(), pa.int32()), (ids.view(np.int64), pa.int64()), (np.diff(place, prepend=0), pa.int32()),
-             (phrase, pa.int32()), (next_ids.view(np.int64), pa.int64()), (next_times, pa.int64())]
-    columns = [list_array(values, [len(values)], kind) for values, kind in lists]
-    columns.append(pa.array([list(found)], pa.list_(pa.struct([("phrase", pa.string()), ("times", pa.int64())]))))
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([lang], pa.string()), *columns],
-                                      [field.split(" ")[0] for field in RELATION.split(", ")])
+def _packed(values: np.ndarray) -> bytes:
+    """32-bit numbers, compressed byte by byte."""
+    return zstandard.compress(np.ascontiguousarray(values.astype(np.int32)[:, None].view(np.uint8).T).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
+def _row(block: int, lang: str, n: int, words: pa.Array, parts, ids, place, phrase, found) -> pa.RecordBatch:
+    columns = [pa.array([block], pa.int64()), pa.array([lang], pa.string()), pa.array([n], pa.int64()), list_array(words, [len(words)], pa.string()),
+               list_array(parts.ravel(), [parts.size], pa.int32()), list_array(ids.view(np.int64), [len(ids)], pa.int64()),
+               *(pa.array([_packed(values)], pa.binary()) for values in (np.diff(place, prepend=0), phrase)), pa.array([found], _FOUND)]
+    return pa.RecordBatch.from_arrays(columns, [field.split(" ")[0] for field in RELATION.split(", ")])
 
 
 def _block_rows(texts: pa.Array, salt: np.uint64) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
@@ -95,8 +105,7 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             salt = np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), np.uint64)[0]
             texts = batch.column("text").filter(pa.compute.equal(langs, lang))
             for words, ids, place, which in _block_rows(texts, salt):
-                yield _row(block, lang, pa.array(words, pa.binary()).cast(pa.string()), np.arange(len(words)), ids, place, which,
-                           ids, np.bincount(which, minlength=len(words)))
+                yield _row(block, lang, len(which), pa.array(words, pa.binary()).cast(pa.string()), np.arange(len(words)), ids, place, which, [])
                 block += 1
 
 
@@ -112,31 +121,57 @@ def _adjacent(place: np.ndarray, phrase: np.ndarray, parts: np.ndarray, ids: np.
     return place[at], which, np.hstack([parts[left], parts[right, -1:]]), both, times
 
 
+def _candidates(relation: pa.Table | pa.RecordBatch, length: int, k: int = 0):
+    """The phrases of ``length`` words that row ``k`` of the relation of shorter
+    ones may hold, as _adjacent gives them."""
+    ids, parts = (relation.column(c)[k].values.to_numpy() for c in ("ids", "parts"))
+    ids, parts = ids.view(np.uint64), parts.reshape(len(ids), max(1, length - 1))
+    place, phrase = np.cumsum(_unpacked(relation.column("gaps")[k].as_py())), _unpacked(relation.column("phrase")[k].as_py())
+    if length == 1:
+        return place, phrase, parts, ids, np.bincount(phrase, minlength=len(ids))
+    return _adjacent(place, phrase, parts, ids)
+
+
+def _count(length: int):
+    """How often each phrase of ``length`` words stands in each block."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                *_, ids, times = _candidates(batch, length, k)
+                block = np.full(len(ids), batch.column("block")[k].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (block, ids.view(np.int64), times)], ["block", "id", "n"])
+    return step
+
+
 def _keep_frequent(length: int):
-    """Semi-join of a block's occurrences with the frequent phrases of
-    ``length`` words, then the counts of the next length."""
+    """Semi-join of a block's occurrences with the frequent phrases."""
     def step(relation: pa.Table, frequent: pa.Table) -> pa.Table:
-        if not len(relation) or not len(frequent):
-            return pa.Table.from_batches([], _row(0, "", [], *[np.zeros(0, np.int64)] * 7).schema)
-        lists = {c: relation.column(c).combine_chunks().flatten() for c in ("words", "parts", "ids", "gaps", "phrase")}
-        ids, phrase = lists["ids"].to_numpy().view(np.uint64), lists["phrase"].to_numpy()
-        place, parts = np.cumsum(lists["gaps"].to_numpy()), lists["parts"].to_numpy().reshape(len(ids), -1)
-        if length > 1:
-            place, phrase, parts, ids, _ = _adjacent(place, phrase, parts, ids)
-        known = frequent.column("id").to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        at = np.minimum(np.searchsorted(known[order], ids), len(known) - 1)
-        keep = known[order][at] == ids
-        new = np.cumsum(keep) - 1
-        inside = keep[phrase]
-        at, place, phrase, parts, ids = order[at[keep]], place[inside], new[phrase[inside]], parts[keep], ids[keep]
-        report = frequent.column("reports").to_numpy()[at]
-        told = np.split(lists["words"].take(pa.array(parts[report].ravel())).to_numpy(zero_copy_only=False), range(length, length * int(report.sum()), length))
-        found = [{"phrase": " ".join(words), "times": times}
-                 for words, times in zip(told, frequent.column("times").to_numpy()[at][report].tolist())]
-        *_, next_ids, next_times = _adjacent(place, phrase, parts, ids)
-        return pa.Table.from_batches([_row(relation.column("block")[0].as_py(), relation.column("lang")[0].as_py(), lists["words"], parts, ids,
-                                           place, phrase, next_ids, next_times, found)])
+        place, phrase, parts, ids, _ = _candidates(relation, length)
+        frequent = frequent.sort_by("id")
+        known = frequent.column("id").to_numpy()
+        keep = np.isin(ids.view(np.int64), known)
+        inside, new = keep[phrase], np.cumsum(keep) - 1
+        place, phrase, parts, ids = place[inside], new[phrase[inside]], parts[keep], ids[keep]
+        own = frequent.take(pa.array(np.searchsorted(known, ids.view(np.int64))))
+        report = own.column("reports").to_numpy()
+        first = {c: relation.column(c)[0] for c in ("block", "lang", "n", "words", "found")}
+        words = first["words"].values
+        told = words.take(pa.array(parts[report].ravel())).to_pylist()
+        found = [{"length": length, "phrase": " ".join(told[k * length:(k + 1) * length]), "times": times}
+                 for k, times in enumerate(own.column("times").to_numpy()[report].tolist())]
+        return pa.Table.from_batches([_row(*(first[c].as_py() for c in ("block", "lang", "n")), words, parts, ids, place, phrase,
+                                           first["found"].as_py() + found)])
+    return step
+
+
+def _grow(length: int, least: int) -> Callable[[DataFrame], DataFrame]:
+    """From the relation of shorter phrases to that of ``length`` words."""
+    def step(relation: DataFrame) -> DataFrame:
+        same = Window.partitionBy("id")
+        frequent = (relation.mapInArrow(_count(length), "block long, id long, n long")
+                            .withColumn("times", F.sum("n").over(same)).withColumn("reports", F.col("block") == F.min("block").over(same))
+                            .where(F.col("times") >= least).select("block", "id", "times", "reports"))
+        return relation.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(_keep_frequent(length), RELATION)
     return step
 
 
@@ -151,21 +186,9 @@ def count_phrases(documents: DataFrame, longest: int = 4, least: int = 30) -> tu
     count each time, whatever their ids.
     """
     texts = documents.select(F.coalesce(documents["lang"].cast("string"), F.lit("und")).alias("lang"), documents["text"].cast("string").alias("text"))
-    relation = stored(texts.mapInArrow(_read_words, RELATION), "words")
-    totals = relation.groupBy("lang").agg(F.sum(F.size("phrase")).alias("n"))
-    found = []
-    same = Window.partitionBy("id")
-    for length in range(1, longest + 1):
-        groups = relation.select("block", F.explode(F.arrays_zip("next_ids", "next_times")).alias("g")).select("block", F.col("g.next_ids").alias("id"), "g.next_times")
-        frequent = (groups.withColumn("times", F.sum("next_times").over(same)).withColumn("reports", F.col("block") == F.min("block").over(same))
-                          .where(F.col("times") >= least).select("block", "id", "times", "reports"))
-        grown = relation.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(_keep_frequent(length), RELATION)
-        relation = stored(grown, f"phrases-{length}")
-        found.append(relation.select("lang", F.lit(length).alias("length"), F.inline("found")))
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.unionByName(more)
-    return counts, totals
+    steps = [lambda rows: rows.mapInArrow(_read_words, RELATION), *(_grow(length, least) for length in range(1, longest + 1))]
+    relation = stored_in_turn(texts, "phrases", steps)
+    return relation.select("lang", F.inline("found")), relation.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def collocations(documents: DataFrame, longest: int = 4, least: int = 30, per_lang: int = 2000, inside_percent: int = 80) -> DataFrame:
