@@ -2,14 +2,15 @@
 
 Layout under ``output_root``::
 
-    movies/load_id=<id>/      typed rows of the files loaded by one run
-    rejects/load_id=<id>/     malformed lines (they are loaded too) with a reason
+    movies/load_id=<id>/      typed rows of the files loaded together
+    rejects/load_id=<id>/     lines not read in full (they are loaded too) with a reason
     loaded_files/             ledger: one row per loaded file and the run that loaded it
-    reconciliation/load_id=<id>/   manifest against lines, for that run
+    reconciliation/load_id=<id>/   manifest against loaded files, as each run left them
 
 A run loads every file that has lines and is not yet in the ledger, writes
-its rows and rejects, and only then appends the files to the ledger.  The
-table is read through the ledger (rows whose (file, run) is committed), so
+its rows and rejects, and only then appends the files to the ledger.  It may
+do so in several parts, so that a stop loses one part at most.  The
+table is read through the ledger (rows whose (file, load) is committed), so
 a run stopped after writing rows but before its ledger entry leaves rows
 nobody sees; the next run loads those files again under a new id.  Each
 file is therefore loaded once, and none is lost.  Nothing is ever deleted.
@@ -23,77 +24,113 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.ranking import global_positions
 from marquee.plans import sql_fragments as S
-from marquee.plans.lines_quality import manifest_reconciliation
 from marquee.session import path_exists
 from marquee.sources.lines import parse_movie_lines_with_problems
 from marquee.sources.schema import LOADED_MOVIE_SCHEMA, MOVIE_FIELDS
 
 MOVIES, REJECTS, LEDGER, RECONCILIATION = "movies", "rejects", "loaded_files", "reconciliation"
-LEDGER_SCHEMA = "file_path string, load_id string, loaded_at timestamp"
-REJECTS_SCHEMA = "file_path string, byte_offset bigint, reason string, n_fields int, load_id string"
+LEDGER_SCHEMA = "file_path string, load_id string, loaded_at timestamp, run int, n_movies bigint"
+REJECTS_SCHEMA = "file_path string, byte_offset bigint, reason string, n_fields int, line string, load_id string"
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame:
+def loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger: each loaded file with its run (from 1) and typed rows."""
     path = os.path.join(root, LEDGER)
     if path_exists(spark, path):
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def _committed(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    path = os.path.join(root, table)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    ledger = loaded_files(spark, root).select("file_path", "load_id")
+    return spark.read.parquet(path).join(ledger, on=["file_path", "load_id"], how="left_semi")
+
+
 def loaded_movies(spark: SparkSession, output_root: str) -> DataFrame:
-    """The committed typed table: rows of (file, run) pairs in the ledger."""
-    ledger = _ledger(spark, output_root).select("file_path", "load_id")
-    movies_path = os.path.join(output_root, MOVIES)
-    if not path_exists(spark, movies_path):
-        return spark.createDataFrame([], LOADED_MOVIE_SCHEMA)
-    movies = spark.read.parquet(movies_path)
-    return (movies.join(ledger, on=["file_path", "load_id"], how="left_semi")
-                  .select(*LOADED_MOVIE_SCHEMA.fieldNames()))
+    """The committed typed table; ``byte_offset`` only if the lines had one."""
+    rows = _committed(spark, output_root, MOVIES, LOADED_MOVIE_SCHEMA)
+    return rows.select(*(c for c in LOADED_MOVIE_SCHEMA.fieldNames() if c in rows.columns))
 
 
 def rejected_lines(spark: SparkSession, output_root: str) -> DataFrame:
-    """Committed malformed lines with their reason."""
-    ledger = _ledger(spark, output_root).select("file_path", "load_id")
-    path = os.path.join(output_root, REJECTS)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], REJECTS_SCHEMA)
-    return (spark.read.parquet(path).join(ledger, on=["file_path", "load_id"], how="left_semi")
-                 .select("file_path", "byte_offset", "reason", "n_fields"))
+    """Committed lines that were not read in full, with their reason."""
+    return _committed(spark, output_root, REJECTS, REJECTS_SCHEMA).drop("load_id")
 
 
-def load_catalog(spark: SparkSession, lines: DataFrame, manifest: DataFrame,
-                 output_root: str, stop_before_commit: bool = False) -> str:
-    """Load files not loaded yet; return this run's load id.
-
-    ``stop_before_commit`` ends the run after its rows are written but
-    before the ledger records them, as a crash there would.
-    """
+def _load_files(lines: DataFrame, files: DataFrame, root: str, run: int, commit: bool) -> str:
+    """Load the lines of ``files`` together; the ledger entry comes last."""
     load_id = "run-" + uuid.uuid4().hex
-    done = _ledger(spark, output_root).select("file_path")
-    todo = lines.select("file_path").distinct().join(done, on="file_path", how="left_anti")
-    batch = lines.join(todo, on="file_path", how="left_semi")
-    parsed = parse_movie_lines_with_problems(batch, keep=["file_path", "byte_offset"])
-    run_path = os.path.join(output_root, MOVIES, f"load_id={load_id}")
+    own = [c for c in ("file_path", "byte_offset") if c in lines.columns]
+    parsed = parse_movie_lines_with_problems(lines.join(files, on="file_path", how="left_semi"), keep=[*own, "line"])
+    path = os.path.join(root, MOVIES, f"load_id={load_id}")
     # Parse once: the typed rows (with each line's problem, if any) are
-    # written first, and the side table and ledger are read from them.
-    (parsed.select("file_path", "byte_offset", *MOVIE_FIELDS, "problem", "n_fields")
-           .write.mode("errorifexists").parquet(run_path))
-    staged = spark.read.parquet(run_path)
+    # written first; the side table and the ledger's counts are read from them.
+    line = F.when(F.col("problem").isNotNull(), F.col("line")).alias("line")
+    parsed.select(*own, *MOVIE_FIELDS, "problem", "n_fields", line).write.mode("errorifexists").parquet(path)
+    staged = lines.sparkSession.read.parquet(path)
     (staged.where(F.col("problem").isNotNull())
-           .select("file_path", "byte_offset", F.col("problem").alias("reason"), "n_fields")
-           .write.mode("errorifexists")
-           .parquet(os.path.join(output_root, REJECTS, f"load_id={load_id}")))
-    (manifest_reconciliation(manifest, lines)
-        .write.mode("errorifexists")
-        .parquet(os.path.join(output_root, RECONCILIATION, f"load_id={load_id}")))
-    if stop_before_commit:
-        return load_id
-    # The ledger entry is the commit: the files of this run become visible.
-    files = (staged.select("file_path").distinct()
-                   .withColumn("load_id", F.lit(load_id))
-                   .withColumn("loaded_at", F.current_timestamp()))
-    files.write.mode("append").parquet(os.path.join(output_root, LEDGER))
+           .select(*own, F.col("problem").alias("reason"), "n_fields", "line")
+           .write.mode("errorifexists").parquet(os.path.join(root, REJECTS, f"load_id={load_id}")))
+    if commit:
+        counts = staged.groupBy("file_path").agg(F.count("*").alias("n_movies"))
+        # Files with only blank lines or metadata rows are loaded as well.
+        (files.join(counts, "file_path", "left")
+              .select("file_path", F.lit(load_id).alias("load_id"), F.current_timestamp().alias("loaded_at"), F.lit(run).alias("run"),
+                      F.coalesce("n_movies", F.lit(0)).cast("bigint").alias("n_movies"))
+              .write.mode("append").parquet(os.path.join(root, LEDGER)))
+    return load_id
+
+
+def load_new_files(lines: DataFrame, output_root: str, parts: int = 1, stop_after: int | None = None,
+                   stop_before_commit: bool = False) -> str | None:
+    """One run: load the files of ``lines`` that are not in the ledger, in
+    ``parts`` that are committed one after the other.  Returns the last load id,
+    or None if there was nothing to load.
+
+    ``stop_after`` ends the run after so many parts, and
+    ``stop_before_commit`` before the first ledger entry, as a crash there would.
+    """
+    spark = lines.sparkSession
+    ledger = loaded_files(spark, output_root)
+    run = (ledger.agg(F.max("run")).first()[0] or 0) + 1
+    todo = lines.select("file_path").distinct().join(ledger, on="file_path", how="left_anti")
+    # Checkpointed: the ledger grows while the parts are loaded.
+    todo = global_positions(todo, ["file_path"], "place").checkpoint()
+    n_files, load_id = todo.count(), None
+    for part in range(min(parts, n_files))[:stop_after]:
+        files = todo.where(F.floor((F.col("place") - 1) * min(parts, n_files) / n_files) == part).select("file_path")
+        load_id = _load_files(lines, files, output_root, run, not stop_before_commit)
+        if stop_before_commit:
+            break
+    return load_id
+
+
+def load_reconciliation(lines: DataFrame, manifest: DataFrame, output_root: str) -> DataFrame:
+    """Every path of the manifest or the lines, with its deliveries, the run
+    that loaded it, its typed rows and a status: missing_from_manifest,
+    no_lines, waiting (has lines, not loaded yet) or loaded."""
+    ledger = loaded_files(lines.sparkSession, output_root).select("file_path", "run", "n_movies")
+    deliveries = manifest.groupBy("file_path").agg(F.count("*").alias("n_deliveries"))
+    present = lines.select("file_path").distinct().withColumn("has_lines", F.lit(True))
+    status = (F.when(F.col("n_deliveries").isNull(), "missing_from_manifest").when(F.col("has_lines").isNull(), "no_lines")
+               .when(F.col("run").isNull(), "waiting").otherwise("loaded"))
+    return (deliveries.join(present, "file_path", "full_outer").join(ledger, "file_path", "left")
+                      .select("file_path", F.coalesce("n_deliveries", F.lit(0)).cast("bigint").alias("n_deliveries"), "run",
+                              F.coalesce("n_movies", F.lit(0)).cast("bigint").alias("n_movies"), status.alias("status")))
+
+
+def load_catalog(spark: SparkSession, lines: DataFrame, manifest: DataFrame, output_root: str, parts: int = 1,
+                 stop_after: int | None = None, stop_before_commit: bool = False) -> str | None:
+    """Load the files not loaded yet (see :func:`load_new_files`) and write the
+    run's reconciliation with the manifest."""
+    load_id = load_new_files(lines, output_root, parts, stop_after, stop_before_commit)
+    path = os.path.join(output_root, RECONCILIATION, f"load_id={load_id or 'run-' + uuid.uuid4().hex}")
+    load_reconciliation(lines, manifest, output_root).write.mode("errorifexists").parquet(path)
     return load_id
 
 
@@ -112,3 +149,14 @@ SELECT file_path, byte_offset, year, length, title, subject, actor, actress, dir
        popularity, awards
 FROM parsed
 """
+
+# All but the run, which depends on where a run stopped.
+LOAD_RECONCILIATION_SQL = f"""
+WITH {S.PARSED_LINES_CTE},
+d AS (SELECT file_path, count(*) AS n_deliveries FROM catalog_files GROUP BY 1),
+l AS (SELECT DISTINCT file_path, true AS has_lines FROM catalog_lines),
+m AS (SELECT file_path, count(*) AS n_movies FROM parsed GROUP BY 1)
+SELECT file_path, coalesce(n_deliveries, 0) AS n_deliveries, coalesce(n_movies, 0) AS n_movies,
+       CASE WHEN n_deliveries IS NULL THEN 'missing_from_manifest' WHEN has_lines IS NULL THEN 'no_lines' ELSE 'loaded' END AS status
+FROM d FULL JOIN l USING (file_path) LEFT JOIN m USING (file_path)
+"""

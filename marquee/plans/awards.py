@@ -8,7 +8,7 @@ flag as written (the catalogue's long-standing report), while
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.movie import decade_bucket, is_awarded
@@ -83,6 +83,25 @@ def director_award_rates(movies: DataFrame) -> DataFrame:
     return agg.withColumn("award_rate", F.col("n_awarded").cast("double") / F.col("n_movies"))
 
 
+def director_award_effect(records: DataFrame) -> DataFrame:
+    """Per director with an awarded film: the year of the first one, and the
+    number and exact mean popularity of films of earlier and of later years.
+
+    Films are summed per director and year first, so the comparison with the
+    first award sees one row for each year of a career.
+    """
+    kept = records.where((trim_text("director") != "") & F.col("year").isNotNull() & F.col("popularity").isNotNull())
+    years = (kept.groupBy(trim_text("director").alias("name"), "year")
+                 .agg(F.count("*").alias("n"), F.sum(F.col("popularity").cast("bigint")).alias("total"), F.bool_or(is_awarded("awards")).alias("won")))
+    first = F.min(F.when(F.col("won"), F.col("year"))).over(Window.partitionBy("name"))
+    careers = years.withColumn("first_award_year", first).where(F.col("first_award_year").isNotNull())
+    sides = []
+    for side, here in (("before", F.col("year") < F.col("first_award_year")), ("after", F.col("year") > F.col("first_award_year"))):
+        n, total = F.sum(F.when(here, F.col("n"))), F.sum(F.when(here, F.col("total")))
+        sides += [F.coalesce(n, F.lit(0)).alias(f"n_{side}"), (total / n).alias(f"mean_{side}")]
+    return careers.groupBy("name", "first_award_year").agg(*sides)
+
+
 def decade_genre_award_counts(movies: DataFrame) -> DataFrame:
     """Films and awarded films per decade and trimmed genre."""
     kept = movies.where(F.col("year").isNotNull() & is_present("subject"))
@@ -141,6 +160,17 @@ SELECT {S.trim('director')} AS name, count(*) AS n_movies,
 FROM recs WHERE {S.present('director')} AND awards IS NOT NULL GROUP BY 1
 """
 
+DIRECTOR_AWARD_EFFECT_SQL = f"""
+WITH {S.RECORDS_CTE},
+k AS (SELECT {S.trim('director')} AS name, year, popularity, {S.awarded()} AS won FROM recs
+      WHERE {S.trim('director')} <> '' AND year IS NOT NULL AND popularity IS NOT NULL),
+f AS (SELECT name, min(year) AS first_award_year FROM k WHERE won GROUP BY 1)
+SELECT name, first_award_year,
+       count(*) FILTER (WHERE year < first_award_year) AS n_before, avg(popularity) FILTER (WHERE year < first_award_year) AS mean_before,
+       count(*) FILTER (WHERE year > first_award_year) AS n_after, avg(popularity) FILTER (WHERE year > first_award_year) AS mean_after
+FROM k JOIN f USING (name) GROUP BY 1, 2
+"""
+
 DECADE_GENRE_AWARD_COUNTS_SQL = f"""
 WITH {S.RECORDS_CTE}
 SELECT {S.decade()} AS decade, {S.trim('subject')} AS genre, count(*) AS n_movies,

@@ -76,9 +76,10 @@ def manifest_reconciliation(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 # --- expected results in DuckDB SQL ------------------------------------
 
-def _problem_sql() -> str:
+def _problem_sql(strict: bool = True) -> str:
+    bad = (lambda f: f"NOT {S.strict_int(f)}") if strict else (lambda f: f"({S.lenient_int(f)}) IS NULL")
     checks = " ".join(
-        f"WHEN {S.field(i)} IS NOT NULL AND NOT {S.strict_int(S.field(i))} THEN '{name}'"
+        f"WHEN {S.field(i)} IS NOT NULL AND {bad(S.field(i))} THEN '{name}'"
         for i, name in ((0, "year"), (1, "length"), (7, "popularity")))
     return f"CASE WHEN len(f) <> 9 THEN 'field_count' {checks} END"
 
@@ -90,6 +91,9 @@ p AS (SELECT file_path, byte_offset, {_problem_sql()} AS reason FROM ln
 SELECT file_path, byte_offset, reason FROM p WHERE reason IS NOT NULL
 """
 
+# Lines that a load cannot read in full; padded numbers are read.
+LOAD_PROBLEMS_SQL = STRICT_LINE_CHECK_SQL.replace(_problem_sql(), _problem_sql(strict=False))
+
 METADATA_ROWS_SQL = f"""
 WITH {S.LINES_CTE},
 fm AS (SELECT file_path, min(byte_offset) AS first_movie FROM ln

@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.jobs.catalog_load import catalog_load_job as _catalog_load_job
-from marquee.jobs.catalog_load import load_catalog, rejected_lines
+from marquee.jobs.catalog_load import load_catalog, load_reconciliation, rejected_lines
 from marquee.plans import (
     awards,
     catalog_quality,
     classifier,
+    cleaning,
     decades,
+    film_master,
+    forecast,
     genres,
     lines_quality,
     pairs,
@@ -282,6 +285,11 @@ def director_award_rates(spark: SparkSession, folder: str) -> DataFrame:
     return awards.director_award_rates(load_records(spark, folder, "director", "awards"))
 
 
+def director_award_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean popularity of each director's films before and after the first award."""
+    return awards.director_award_effect(load_records(spark, folder, "year", "director", "popularity", "awards"))
+
+
 def decade_genre_award_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Films and awarded films per decade and genre."""
     return awards.decade_genre_award_counts(
@@ -348,6 +356,11 @@ def costar_components(spark: SparkSession, folder: str) -> DataFrame:
         _catalog(spark, folder).select("actor", "actress", "director"))
 
 
+def collaboration_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared films between each person and the busiest lead actor."""
+    return people.collaboration_distance(load_records(spark, folder, "actor", "actress", "director"))
+
+
 def person_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Names written in several raw ways that normalise alike."""
     return people.person_name_variants(load_records(spark, folder, "actor", "actress", "director"))
@@ -416,6 +429,18 @@ def title_year_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         load_records(spark, folder, "title", "year", "popularity", "awards"))
 
 
+def catalog_clean_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned catalogue and its quarantine to a fresh folder under
+    the checkpoint root and return the clean table."""
+    return cleaning.clean_catalog_job(load_records(spark, folder), new_work_dir(spark, "clean-catalog"))
+
+
+def film_master_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one master row per film, from the catalogue and the delivered
+    lines, to a fresh folder under the checkpoint root and return the table."""
+    return film_master.film_master_job(load_records(spark, folder), _lines(spark, folder), _files(spark, folder), new_work_dir(spark, "film-master"))
+
+
 # --- delivered lines -----------------------------------------------------
 
 def strict_line_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,6 +478,20 @@ def catalog_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return _catalog_load_job(spark, _lines(spark, folder), _files(spark, folder), root)
 
 
+def catalog_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered lines in two runs, the first of which stops halfway,
+    and return which run loaded each file, against the manifest."""
+    root, lines, files = new_work_dir(spark, "catalog-load"), _lines(spark, folder), _files(spark, folder)
+    load_catalog(spark, lines, files, root, parts=2, stop_after=1)
+    load_catalog(spark, lines, files, root)
+    return load_reconciliation(lines, files, root)
+
+
+def popularity_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every film's popularity as forecast by a model that has not seen it."""
+    return forecast.popularity_forecast(load_records(spark, folder, "title", "year", "length", "subject", "actor", "actress", "director", "popularity"))
+
+
 def award_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the award classifier on the catalogue's training records and
     score every labelled record."""

@@ -106,12 +106,15 @@ def typed_fields(fields: Column, strict: bool = False) -> list[Column]:
     return out
 
 
-def problem(fields: Column, n_fields: Column) -> Column:
-    """First strict-layout problem of a movie line, or null if none."""
+def problem(fields: Column, n_fields: Column, strict: bool = True) -> Column:
+    """First layout problem of a movie line, or null if none: another number
+    of fields than nine, or a number that is not written plainly.  Unless
+    ``strict``, only a number that cannot be read at all is a problem."""
     expr = F.when(n_fields != len(MOVIE_FIELDS), F.lit("field_count"))
     for name in NUMERIC_FIELDS:
         raw = empty_to_null(F.get(fields, MOVIE_FIELDS.index(name)))
-        expr = expr.when(raw.isNotNull() & ~is_strict_int(raw), F.lit(name))
+        bad = ~is_strict_int(raw) if strict else parse_int_lenient(raw).isNull()
+        expr = expr.when(raw.isNotNull() & bad, F.lit(name))
     return expr
 
 
@@ -168,10 +171,11 @@ def may_have_problem(line: Column) -> Column:
 
 
 def parse_movie_lines_with_problems(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """Like :func:`parse_movie_lines`, plus ``problem`` and ``n_fields``."""
+    """Like :func:`parse_movie_lines`, plus ``n_fields`` and ``problem``: why a
+    line is not fully loaded (see :func:`problem`), null where it is."""
     df = movie_lines(lines)
     return df.select(*keep, *typed_fields(F.col("_fields")),
-                     problem(F.col("_fields"), F.col("n_fields")).alias("problem"),
+                     problem(F.col("_fields"), F.col("n_fields"), strict=False).alias("problem"),
                      F.col("n_fields"))
 
 

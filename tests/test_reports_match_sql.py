@@ -11,7 +11,9 @@ from marquee import building_blocks, reports
 from marquee.plans import (
     awards,
     catalog_quality,
+    cleaning,
     decades,
+    film_master,
     genres,
     lines_quality,
     pairs,
@@ -66,6 +68,10 @@ CASES = {
     "best_movie_by_genre": genres.BEST_MOVIE_BY_GENRE_SQL,
     "genre_popularity_by_year": genres.GENRE_POPULARITY_BY_YEAR_SQL,
     "length_stats_by_genre": genres.LENGTH_STATS_BY_GENRE_SQL,
+    "director_award_effect": awards.DIRECTOR_AWARD_EFFECT_SQL,
+    "collaboration_distance": people.COLLABORATION_DISTANCE_SQL,
+    "film_master_job": film_master.FILM_MASTER_SQL,
+    "catalog_clean_job": cleaning.CLEAN_CATALOG_SQL,
     "remade_titles": genres.REMADE_TITLES_SQL,
     "people_directory": people.PEOPLE_DIRECTORY_SQL,
     "multi_role_people": people.MULTI_ROLE_PEOPLE_SQL,
