@@ -14,10 +14,11 @@ are opened and compared member by member.
    id among them; large gatherings are dealt out over several groups, each
    with the central set in it.  Comparing inside the groups joins nearly
    all copies into components.
-3. What is still apart is compared where it may be linked: sets that share
-   enough rare prefix tokens one by one, and groups that share frequent ones
-   group by group.  So the work follows the number of components that meet,
-   not the number of pairs within a component.
+3. What is still apart is compared where it may be linked.  Sets that share
+   rare prefix tokens are gathered with a matrix of those tokens, which
+   rules out most pairs before any text is read; groups that share frequent
+   ones are compared group by group.  So the work follows the number of
+   components that meet, not the number of pairs within a component.
 
 Every pair is either compared, excluded by a bound, or already connected:
 the components are exact.  Shingles and sets are told apart by 64-bit
@@ -50,6 +51,8 @@ GROUP_SETS = 32
 # A token in more than one of so many documents counts as frequent.  There
 # are at most FREQUENT_ONE_IN times the mean shingles of a document of them.
 FREQUENT_ONE_IN = 2000
+# Sets that share rare tokens are compared in parts of about so many.
+GATHERED_SETS = 512
 # A frequent token's sets are dealt out over so many tasks.
 SALTS = 32
 
@@ -205,20 +208,59 @@ def _compare_pairs(words_each: int, percent: int):
     return step
 
 
-def _close_sets(tokens: DataFrame, percent: int) -> DataFrame:
+def _close_members(percent: int):
+    """Pairs of sets in one part of a gathering, or one of each of two parts,
+    that may be linked.
+
+    A matrix tells which set has which of the gathering's tokens; its product with
+    itself counts what two sets share here.  Tokens that a set shares in other
+    gatherings, and frequent ones, are assumed shared.  Beyond the prefix that
+    ends first, at most the rest of its set is shared.
+    """
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for k in range(len(batch)):
+                members = batch.column("members")[k].values
+                tokens = members.field("tokens")
+                which = np.unique(tokens.flatten().to_numpy(), return_inverse=True)[1]
+                has = np.zeros((len(members), which.max() + 1), np.float32)
+                has[np.repeat(np.arange(len(members)), tokens.value_lengths().to_numpy()), which] = 1
+                sets, component, n, frequent, rest, elsewhere, part = (
+                    members.field(c).to_numpy() for c in ("set", "component", "n", "frequent", "rest", "elsewhere", "part"))
+                one, two = batch.column("one")[k].as_py(), batch.column("two")[k].as_py()
+                a, b = np.flatnonzero(part == one), np.flatnonzero(part == two)
+                least, most = (lambda x: np.minimum(x[a, None], x[b])), (lambda x: np.maximum(x[a, None], x[b]))
+                both = (has[a] @ has[b].T).astype(np.int64)
+                shared = both + least(elsewhere) + least(frequent) + most(rest)
+                near = ((both > 0) & (component[a, None] != component[b]) & (100 * least(n) >= percent * most(n))
+                        & ((100 + percent) * shared >= percent * (n[a, None] + n[b])))
+                x, y = np.nonzero(near & (sets[a, None] < sets[b]) if one == two else near)
+                found.append(np.sort([sets[a[x]], sets[b[y]]], axis=0))
+            pairs = np.hstack([np.zeros((2, 0), np.int64), *found])
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in pairs], ["set_a", "set_b"])
+    return step
+
+
+def _close_sets(rare: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different components that rare prefix tokens do not
     rule out: set_a, set_b.
 
-    Tokens in both prefixes are counted; frequent ones are assumed shared.
-    Beyond the prefix that ends first, at most the rest of its set is shared.
+    Sets gather by the leader of a token that they share: those with a passage
+    in common meet there once, not once for each of its tokens.  A gathering with
+    sets of one component only is done; a large one is dealt out in parts.
     """
-    a, b = tokens.alias("a"), tokens.alias("b")
-    fits = f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
-    pairs = a.join(b, F.expr(f"a.token = b.token and a.set < b.set and a.component <> b.component and {fits}"))
-    most = F.expr("count(*) + least(any_value(a.frequent), any_value(b.frequent)) + greatest(any_value(a.rest), any_value(b.rest))")
-    return (pairs.groupBy(F.col("a.set").alias("set_a"), F.col("b.set").alias("set_b"))
-                 .agg(most.alias("most"), F.expr("any_value(a.n) + any_value(b.n)").alias("both"))
-                 .where(f"{100 + percent} * most >= {percent} * both").select("set_a", "set_b"))
+    own = rare.groupBy("leader", "set").agg(F.collect_list("token").alias("tokens"))
+    held = rare.groupBy("set").agg(F.count("*").alias("held"))
+    own = own.join(parts.join(held, "set"), "set").withColumn("elsewhere", F.col("held") - F.size("tokens"))
+    sizes = (own.groupBy("leader").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+                .where("low < high").select("leader", F.ceil(F.col("size") / GATHERED_SETS).cast("int").alias("parts")))
+    dealt = (own.join(sizes, "leader").withColumn("part", F.expr("int(pmod(xxhash64(set), parts))"))
+                .withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
+                .select("leader", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("two"),
+                        F.struct("set", "component", "n", "frequent", "rest", "elsewhere", "part", "tokens").alias("member")))
+    return (dealt.groupBy("leader", "one", "two").agg(F.collect_list("member").alias("members")).select("one", "two", "members")
+                 .mapInArrow(_close_members(percent), "set_a long, set_b long").distinct())
 
 
 def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -271,8 +313,7 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
 
     sizes = sets.select("set", "n", F.greatest(F.lit(0), F.col("first") - F.col("rare")).alias("frequent"), (F.col("n") - F.col("first")).alias("rest"))
     parts = stored(own.join(first.withColumnRenamed("id", "set"), "set").join(sizes, "set").drop("leader"), "components")
-    rare = shared.where("not often").select("token", "set").join(parts, "set")
-    pairs = stored(_close_sets(rare, percent), "close-sets")
+    pairs = stored(_close_sets(shared.where("not often").select("leader", "token", "set"), parts, percent), "close-sets")
     texts = groups.select(F.explode("members").alias("m")).where("m.home").select("m.set", "m.text")
     side = lambda k: texts.select(F.col("set").alias(f"set_{k}"), F.col("text").alias(f"text_{k}"))
     apart = (pairs.join(side("a"), "set_a").join(side("b"), "set_b").select("set_a", "set_b", "text_a", "text_b")

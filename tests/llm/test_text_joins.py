@@ -40,13 +40,24 @@ def test_a_long_benchmark_item_is_searched_in_pieces(spark, documents):
     assert plain(benchmark_overlap.overlap_report(found).drop("hit_ranges")) == in_order(brute.overlap(rows, items))
 
 
-@pytest.mark.parametrize("seed,words_each,percent", [(1, 4, 85), (2, 5, 80), (3, 2, 60)])
-def test_similar_documents(documents, seed, words_each, percent):
+@pytest.mark.parametrize("seed,words_each,percent,gathered", [(1, 4, 85, 512), (2, 5, 80, 512), (3, 2, 60, 3)])
+def test_similar_documents(documents, monkeypatch, seed, words_each, percent, gathered):
+    monkeypatch.setattr(jaccard_join, "GATHERED_SETS", gathered)
     rows, frame = documents(seed)
     got = plain(jaccard_join.link_similar(frame, words_each, percent).select("doc_id", "n_shingles", "component_id"))
     assert got == in_order(brute.similar(rows, words_each, percent))
 
 
+def test_texts_around_a_common_passage_are_told_apart(documents):
+    rnd = random.Random(6)
+    passage = " ".join(f"p{k}" for k in range(30))
+    tails = [" ".join(rnd.choice("abcdefgh") * 3 + str(rnd.randrange(50)) for _ in range(12)) for _ in range(40)]
+    rows = [(k, passage + " " + " ".join(w if rnd.random() < 0.97 else "q" for w in tails[k % 40].split())) for k in range(90)]
+    _, frame = documents(rows=rows)
+    got = plain(jaccard_join.link_similar(frame, 4, 85).select("doc_id", "n_shingles", "component_id"))
+    assert got == in_order(brute.similar(rows, 4, 85)) and len({r[2] for r in got}) > 30
+
+
 def test_a_large_group_of_near_copies_is_one_component(documents):
     rnd = random.Random(4)
     words = [f"w{k}" for k in range(200)]
