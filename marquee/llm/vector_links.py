@@ -77,51 +77,51 @@ def _join_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays([part.column("vec"), pa.array(lists, pa.list_(pa.int64()))], ["vec", "filters"])
 
 
-def _first_shared(a: list[np.ndarray], b: list[np.ndarray], this: int) -> np.ndarray:
+def _first_shared(filters: pa.ListArray, a: np.ndarray, b: np.ndarray, this: int) -> np.ndarray:
     """Whether ``this`` is the first filter that a row of a and one of b
     share."""
-    before = np.unique(np.concatenate([x[x < this] for x in a + b] + [np.zeros(0, np.int64)]))
-    flags = []
-    for rows in (a, b):
-        flag = np.zeros((len(rows), len(before)), np.float32)
-        for k, x in enumerate(rows):
-            flag[k, np.searchsorted(before, x[x < this])] = 1
-        flags.append(flag)
-    return flags[0] @ flags[1].T == 0
+    row, number = np.repeat(np.arange(len(filters)), filters.value_lengths().to_numpy()), filters.flatten().to_numpy()
+    row, (before, number) = row[number < this], np.unique(number[number < this], return_inverse=True)
+    joined = np.zeros((len(filters), len(before)), np.float32)
+    joined[row, number] = 1
+    return joined[a] @ joined[b].T == 0
 
 
 def _compare_parts(cosine: float):
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[int, int, int]] = []
-            for row in batch.to_pylist():
-                rows = sorted(row["members"], key=lambda m: m["part"] != row["one"])
-                split = sum(m["part"] == row["one"] for m in rows)
-                same = row["one"] == row["two"]
-                if split == 0 or (not same and split == len(rows)):
-                    continue
-                unit = np.array([m["vector"] for m in rows], float)
-                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                a, b = slice(0, split), slice(0, None) if same else slice(split, None)
-                near = unit[a] @ unit[b].T >= cosine
-                if same:
-                    np.fill_diagonal(near, False)
-                if not near.any():
-                    continue
-                filters = [np.array(m["filters"]) for m in rows]
-                near &= _first_shared(filters[a], filters[b], row["filter"])
-                vec = np.array([m["vec"] for m in rows])
-                copies = np.array([m["copies"] for m in rows])
-                sides = [(vec[a], near @ copies[b])]
-                if not same:
-                    sides.append((vec[b], near.T @ copies[a]))
-                for own, links in sides:
-                    found += [(own[k], links[k], own[k]) for k in np.flatnonzero(links).tolist()]
-                found += [(x, 0, y) for x, y in _bridges(vec[a], vec[b], near)]
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(3)], ["vec", "links", "other"])
+            # One group at a time, and never as Python objects.
+            for this, one, two, members in zip(*(batch.column(c) for c in ("filter", "one", "two", "members"))):
+                found = _compare_group(members.values, this.as_py(), one.as_py(), two.as_py(), cosine)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)], ["vec", "links", "other"])
     return step
 
 
+def _compare_group(members: pa.StructArray, this: int, one: int, two: int, cosine: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Links between part ``one`` and part ``two`` of a filter's vectors:
+    (vector, its links, a vector in its component)."""
+    part = members.field("part").to_numpy()
+    a, b = np.flatnonzero(part == one), np.flatnonzero(part == two)
+    if not len(a) or not len(b):
+        return []
+    unit = _unit(members.field("vector"), len(members.field("vector")[0]))
+    near = unit[a] @ unit[b].T >= cosine
+    if one == two:
+        np.fill_diagonal(near, False)
+    a, b, near = a[near.any(1)], b[near.any(0)], near[near.any(1)][:, near.any(0)]
+    if not len(a):
+        return []
+    some = np.union1d(a, b)
+    near &= _first_shared(members.field("filters").take(pa.array(some)), np.searchsorted(some, a), np.searchsorted(some, b), this)
+    vec, copies = members.field("vec").to_numpy(), members.field("copies").to_numpy()
+    found = [(vec[a], near @ copies[b], vec[a])]
+    if one != two:
+        found.append((vec[b], near.T @ copies[a], vec[b]))
+    bridges = np.array(_bridges(vec[a], vec[b], near), np.int64).reshape(-1, 2)
+    return [*found, (bridges[:, 0], np.zeros(len(bridges), np.int64), bridges[:, 1])]
+
+
 def _bridges(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect every group of linked vectors: at most one for
     each vector."""
