@@ -21,7 +21,10 @@ from marquee.llm.text_arrays import prefix_hashes, span_hashes, spread, text_blo
 _BYTES = np.arange(256)
 _VISIBLE = ((_BYTES > 0x20) & (_BYTES < 0x7F)) | ((_BYTES >= 0xC3) & (_BYTES <= 0xF4) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3]))
 
-MAX_KNOWN_PIECES = 2_000_000
+MAX_KNOWN_PIECES = 1_000_000
+# New pieces are coded together once they have so many bytes; coding them takes
+# some 50 bytes of memory for each.
+NEW_BYTES = 1 << 20
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -65,9 +68,7 @@ class PieceCodes:
     def texts(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """By block of texts: first, past the last, all their ids, and how
         many each text has."""
-        parts, new, pieces = [], np.zeros(0, np.uint64), []
-        if len(self.known) > MAX_KNOWN_PIECES:
-            self._forget()
+        parts, new, pieces, size = [], np.zeros(0, np.uint64), [], 0
         for first, last, data, offsets in text_blocks(column):
             starts = piece_starts(data, offsets)
             ends = np.append(starts[1:], len(data))
@@ -75,20 +76,26 @@ class PieceCodes:
             distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
             unknown = ~(_member(distinct, self.known) | _member(distinct, new))
             raw = data.tobytes()
-            pieces += [raw[a:b] for a, b in zip(starts[at[unknown]].tolist(), ends[at[unknown]].tolist())]
-            parts.append((first, last, distinct, which.astype(np.int32), np.searchsorted(starts, offsets)))
-            fresh = distinct[unknown]
-            if len(fresh):
-                new = np.sort(np.concatenate([new, fresh]))
-                parts[-1] += (fresh,)
+            own = [raw[a:b] for a, b in zip(starts[at[unknown]].tolist(), ends[at[unknown]].tolist())]
+            pieces, size = pieces + own, size + sum(map(len, own))
+            parts.append((first, last, distinct, which.astype(np.int32), np.searchsorted(starts, offsets), distinct[unknown]))
+            new = np.sort(np.concatenate([new, distinct[unknown]]))
+            if size >= NEW_BYTES:
+                yield from self._coded(parts, pieces)
+                parts, new, pieces, size = [], new[:0], [], 0
+        yield from self._coded(parts, pieces)
+
+    def _coded(self, parts: list[tuple], pieces: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         if pieces:
-            self._learn(np.concatenate([p[5] for p in parts if len(p) > 5]), pieces)
-        for first, last, distinct, which, of_text, *_ in parts:
+            self._learn(np.concatenate([p[5] for p in parts]), pieces)
+        for first, last, distinct, which, of_text, _ in parts:
             at = np.searchsorted(self.known, distinct)
             count = self.count[at][which].astype(np.int64)
             ids = self.ids[spread(self.start[at][which], count)]
             before = np.concatenate([[0], np.cumsum(count)])
             yield first, last, ids, np.diff(before[of_text])
+        if len(self.known) > MAX_KNOWN_PIECES:
+            self._forget()
 
 
 def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
