@@ -86,7 +86,7 @@ def test_horror_count_is_zero_before_any_match(spark, tmp_path):
 
 def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path):
     from marquee.jobs.catalog_load import CATALOG_LOAD_SQL
-    from marquee.plans.lines_quality import strict_line_check
+    from marquee.plans.lines_quality import LOAD_PROBLEMS_SQL
     folder = os.path.join(data_dir, "odd")
     table = pq.read_table(os.path.join(folder, "catalog_lines.parquet"))
     paths = list(dict.fromkeys(table.column("file_path").to_pylist()))
@@ -104,9 +104,8 @@ def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path):
         lines = cs.read_lines_stream(spark, str(deliveries), max_files_per_trigger=3)
         cs.run_available(cs.start_catalog_ingest, lines, output, checkpoint)
     assert_same_rows(cs.catalog_ingest_result(spark, output), CATALOG_LOAD_SQL, folder)
-    lines_table = spark.read.parquet(os.path.join(folder, "catalog_lines.parquet"))
     rejects = cs.catalog_ingest_rejects(spark, output).select("file_path", "byte_offset", "reason")
-    assert sorted(rejects.collect()) == sorted(strict_line_check(lines_table).collect())
+    assert_same_rows(rejects, LOAD_PROBLEMS_SQL, folder)
 
 
 @pytest.mark.parametrize("parts", [None, 3])
