@@ -142,3 +142,22 @@ def test_classifiers_score_odd_rows_and_do_without_labels(spark, documents):
     assert {r.score for r in quality.score_quality(frame, trees).collect()} == {0.5}
     assert {r.score for r in toxicity.score_toxicity(frame, model).collect()} == {0.5}
     assert quality.good_documents(frame, trees).count() == len(rows)
+
+
+def test_personal_data_in_very_long_texts(spark):
+    # Invented addresses; each text would take hours if work grew with its length squared.
+    many = "".join(f"mail u{k}@x.org é " for k in range(100_000))
+    texts = [many, "7" * 1_000_000, "1." * 300_000, "+1(" * 200_000]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = {r.doc_id: r for r in personal_data.personal_data_report(personal_data.find_personal_data(frame)).collect()}
+    assert [counts[k].n_email for k in range(4)] == [100_000, 0, 0, 0]
+    assert counts[0].spans.endswith(f"email:{many.rindex('u')}:{len(many) - 3}")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(frame).collect()}
+    assert masked[0] == "mail [email] é " * 100_000 and masked[1] == texts[1]
+
+
+def test_masks_of_overlapping_findings(spark):
+    # Invented numbers: a phone number that holds an IP address, then an e-mail address.
+    rows = [(1, "﻿é +1.20.30.40 555 a@b.cd"), (2, "😀 x@1.2.3.4 ﻿"), (3, "")]
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert plain(masked) == in_order([(1, "﻿é [phone] [email]"), (2, "😀 [email] ﻿"), (3, "")])
