@@ -161,3 +161,17 @@ def test_masks_of_overlapping_findings(spark):
     rows = [(1, "﻿é +1.20.30.40 555 a@b.cd"), (2, "😀 x@1.2.3.4 ﻿"), (3, "")]
     masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     assert plain(masked) == in_order([(1, "﻿é [phone] [email]"), (2, "😀 [email] ﻿"), (3, "")])
+
+
+def test_reworded_licence_texts(documents):
+    texts = {label: text for label, _, text in license_scan.TEXTS}
+    # The opening phrase is changed, so only the text as a whole gives the licence away.
+    mit = texts["mit"].replace("to any person", "to every human being").replace("furnished", "given, by post or otherwise,")
+    shuffled = " ".join(sorted(texts["mit"].split())) + " permission is hereby granted copies or substantial portions of the software"
+    rows = [(1, "intro " * 500 + mit + " end"), (2, mit.replace("substantial", "some")), (3, shuffled), (4, texts["isc"]),
+            (5, texts["bsd"].replace("Redistribution and use", "Use")), (6, "Permission is hereby granted."), (7, None), (8, ""),
+            (9, (texts["bsd"].replace("Redistribution and use", "Use") + "\n") * 300)]
+    _, frame = documents(rows=rows)
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame).collect()}
+    assert got == {1: "mit", 2: "", 3: "", 4: "isc", 5: "bsd", 6: "", 7: "", 8: "", 9: "bsd"}
+    assert license_scan.scan_licenses(frame.limit(0)).collect() == []
