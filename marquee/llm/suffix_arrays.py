@@ -1,101 +1,138 @@
 """Suffix arrays by induced sorting, and the common prefixes they give.
 
-Induced sorting needs one comparison sort only, that of the suffixes which
-start a rise in the text ("leftmost smaller" ones, about a third).  All
-others follow by walking the sorted suffixes once up and once down and
-placing each one's predecessor.  The walk goes bucket by bucket (a bucket
-holds the suffixes with the same first symbol), so numpy places whole
-buckets at a time and the work stays linear.
+Only the suffixes that start a rise in the text ("leftmost smaller" ones,
+about a third) are sorted by themselves.  All others follow by walking the
+sorted suffixes once up and once down and placing each one's predecessor.
+The walk goes bucket by bucket (a bucket holds the suffixes with the same
+first symbol), so numpy places whole buckets at a time and the work stays
+linear.
+
+The leftmost smaller suffixes are sorted by the same method: each stretch
+from one to the next gets a number in sorted order, and the numbers are a
+shorter text with the same order.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from marquee.llm.text_arrays import prefix_hashes, span_hashes
+from marquee.llm.text_arrays import prefix_hashes, span_hashes, spread
+
+# A bucket costs some steps of its own, so larger alphabets are written in two digits.
+WIDE_ALPHABET = 1024
+
+
+def _run_ends(text: np.ndarray) -> np.ndarray:
+    """The last place of each run of equal symbols."""
+    return np.flatnonzero(np.append(text[1:] != text[:-1], True))
 
 
 def _smaller_than_next(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the one that follows it; the
     empty suffix is the smallest of all."""
-    n = len(text)
-    run_ends = np.flatnonzero(np.append(text[1:] != text[:-1], True))
-    rises = np.zeros(len(run_ends), bool)
-    rises[:-1] = text[run_ends[:-1]] < text[run_ends[:-1] + 1]
-    return np.repeat(rises, np.diff(np.concatenate([[-1], run_ends])))[:n]
+    ends = _run_ends(text)
+    rises = np.zeros(len(ends), bool)
+    rises[:-1] = text[ends[:-1]] < text[ends[:-1] + 1]
+    return np.repeat(rises, np.diff(ends, prepend=-1))
+
+
+def _bucket_starts(symbols_of: np.ndarray, symbols: int) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(np.bincount(symbols_of, minlength=symbols))])
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray, symbols: int) -> np.ndarray:
     """All suffixes in order, given the leftmost smaller ones in order."""
-    by_symbol = np.argsort(text[lms], kind="stable")
-    seeds = np.split(lms[by_symbol], np.searchsorted(text[lms][by_symbol], np.arange(1, symbols)))
-    empty = np.zeros(0, np.int64)
-
-    def walk(order: range, want: bool, first: list[list[np.ndarray]], start: list[np.ndarray]) -> list[np.ndarray]:
+    ends = _run_ends(text)
+    sizes = np.diff(ends, prepend=-1)
+    behind = np.arange(len(text), dtype=np.int32) - np.repeat((ends - sizes + 1).astype(np.int32), sizes)
+    has_runs = np.zeros(symbols, bool)
+    has_runs[text[ends[sizes > 1]]] = True
+    new_run = np.append(False, text[1:] != text[:-1])
+
+    def walk(order: np.ndarray, want: bool, start: np.ndarray, start_from: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray]:
         """Fill each bucket with the suffixes whose type is ``want`` that
-        precede suffixes already placed; ``start`` is walked after them."""
-        out = [empty] * symbols
-        for symbol in order:
-            placed, wave = [], np.concatenate(first[symbol]) if first[symbol] else empty
-            seeded = False
-            while len(wave) or not seeded:
-                if len(wave):
-                    placed.append(wave)
-                else:
-                    seeded, wave = True, start[symbol]
-                before = wave[wave > 0] - 1
-                before = before[smaller[before] == want]
-                symbols_before = text[before]
-                by = np.argsort(symbols_before, kind="stable")
-                before, sorted_symbols = before[by], symbols_before[by]
-                cuts = np.flatnonzero(sorted_symbols[1:] != sorted_symbols[:-1]) + 1
-                wave = empty
-                if len(before):
-                    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(before)]):
-                        if sorted_symbols[a] == symbol and not seeded:
-                            wave = before[a:b]
-                        else:
-                            first[sorted_symbols[a]].append(before[a:b])
-            out[symbol] = np.concatenate(placed) if placed else empty
-        return out
-
+        precede suffixes already placed; those of ``start`` (by bucket) are
+        walked after them.  ``last`` places the text's last suffix first."""
+        begin = _bucket_starts(text[smaller == want], symbols)
+        out, head = np.empty(begin[-1], np.int32), begin[:-1].copy()
+        # Whether the suffix before each one is placed when that one is met.
+        places = new_run & np.append(False, smaller[:-1] == want)
+        if last:
+            out[head[text[-1]]] = len(text) - 1
+            head[text[-1]] += 1
+        for symbol in order.tolist():
+            wave = out[begin[symbol]:head[symbol]]
+            if has_runs[symbol] and len(wave):
+                # Behind the end of a run stand its other suffixes, the nearest first.
+                many = behind[wave] + 1
+                depth = spread(np.zeros(len(wave), np.int64), many)
+                by = np.argsort(depth.astype(np.uint16) if len(depth) < 1 << 16 else depth, kind="stable")
+                wave = (np.repeat(wave, many) - depth)[by]
+                out[begin[symbol]:begin[symbol] + len(wave)] = wave
+            before = np.concatenate([wave, start[start_from[symbol]:start_from[symbol + 1]]])
+            before = before[places[before]] - 1
+            if not len(before):
+                continue
+            of = text[before]
+            by = np.argsort(of, kind="stable")
+            of, before = of[by], before[by]
+            groups = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+            first, until = of[groups], np.append(groups[1:], len(of))
+            out[np.repeat(head[first] - groups, until - groups) + np.arange(len(of))] = before
+            head[first] += until - groups
+        return out, begin
+
+    present = np.flatnonzero(np.bincount(text, minlength=symbols))
+    seeds = lms[np.argsort(text[lms], kind="stable")].astype(np.int32)
     # The suffix before the end is larger than the empty one: it comes first.
-    first: list[list[np.ndarray]] = [[] for _ in range(symbols)]
-    first[text[-1]].append(np.array([len(text) - 1]))
-    larger = walk(range(symbols), False, first, seeds)
-    # Downwards, everything is reversed.
-    first = [[] for _ in range(symbols)]
-    below = walk(range(symbols - 1, -1, -1), True, first, [x[::-1] for x in larger])
-    return np.concatenate([part for k in range(symbols) for part in (larger[k], below[k][::-1])])
-
-
-def _by_doubling(names: np.ndarray) -> np.ndarray:
-    """The order of the suffixes of ``names``, whose symbols may all differ:
-    sort by 1, 2, 4, ... symbols, each time only what is still equal."""
-    n = len(names)
-    order = np.argsort(names, kind="stable")
-    starts = np.concatenate([[True], names[order][1:] != names[order][:-1]])
-    rank = np.empty(n + 1, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
-    rank[n] = -1
-    width = 1
-    while not starts.all():
-        equal = ~starts | ~np.append(starts[1:], True)
-        slots = np.flatnonzero(equal)
-        some = order[slots]
-        key = rank[some] * (n + 1) + rank[np.minimum(some + width, n)] + 1
-        by = np.argsort(key, kind="stable")
-        order[slots], key = some[by], key[by]
-        starts[slots] = np.concatenate([[True], key[1:] != key[:-1]])
-        rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
-        width *= 2
+    larger, larger_from = walk(present, False, seeds, _bucket_starts(text[lms], symbols), True)
+    # Downwards, every bucket is reversed.
+    many = np.diff(larger_from)
+    place = np.arange(len(larger))
+    upside_down = larger[np.repeat(larger_from[:-1] + larger_from[1:] - 1, many) - place]
+    below, below_from = walk(present[::-1], True, upside_down, larger_from, False)
+    order = np.empty(len(text), np.int64)
+    order[place + np.repeat(below_from[:-1], many)] = larger
+    order[np.repeat(larger_from[1:] + below_from[1:] - 1 + below_from[:-1], np.diff(below_from)) - np.arange(len(below))] = below
     return order
 
 
+def _hashes(text: np.ndarray, symbols: int) -> np.ndarray:
+    """prefix_hashes for symbols of any number of bytes."""
+    sums, shift = prefix_hashes((text & 255).astype(np.uint8)), 8
+    while symbols >> shift:
+        sums = sums * np.uint64(0x2545F4914F6CDD1D) + prefix_hashes(((text >> shift) & 255).astype(np.uint8))
+        shift += 8
+    return sums
+
+
+def _sort_names(names: np.ndarray, count: int, length: int) -> np.ndarray:
+    """The order of the suffixes of ``names``, numbers under ``count`` that
+    stand for a text of ``length`` symbols."""
+    # No comparison goes past a number that occurs once, so what follows one
+    # is left out until the next number that occurs again.
+    again = np.bincount(names, minlength=count)[names] > 1
+    keep = again | np.append(False, again[:-1])
+    kept = np.flatnonzero(keep)
+    present = np.zeros(count, bool)
+    present[names[kept]] = True
+    few, symbols = (np.cumsum(present) - 1)[names[kept]], int(present.sum())
+    if symbols <= WIDE_ALPHABET or 2 * len(few) > 0.9 * length:
+        order = suffix_array(few, symbols)
+    else:
+        # Numbers of two digits each have the order of the numbers.
+        base = int(np.ceil(np.sqrt(symbols)))
+        order = suffix_array(np.column_stack([few // base, few % base]).reshape(-1), base)
+        order = order[order % 2 == 0] // 2
+    both = np.concatenate([kept[order], np.flatnonzero(~keep)])
+    return both[np.argsort(names[both], kind="stable")]
+
+
 def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
     """Places of all suffixes of ``text`` (integers under ``symbols``) in
     ascending order; a suffix comes before those that continue it."""
-    text = np.asarray(text)
+    # Numbers of two bytes are sorted fastest.
+    text = np.asarray(text).astype(np.uint16 if symbols < 1 << 16 else np.int64)
     if len(text) < 2:
         return np.arange(len(text))
     smaller = _smaller_than_next(text)
@@ -108,24 +145,17 @@ def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
     order = _induce(text, smaller, lms, symbols)
     order = order[is_lms[order]]
     ends = np.zeros(len(text), np.int64)
-    ends[lms] = np.minimum(np.append(lms[1:] + 1, len(text) + 1), len(text) + 1)
-    codes = np.append(text, symbols).astype(np.uint8) if symbols < 256 else None
-    sums = prefix_hashes(codes) if codes is not None else _wide_hashes(np.append(text, symbols))
-    stretch = span_hashes(sums, order, ends[order])
+    ends[lms] = np.append(lms[1:] + 1, len(text) + 1)
+    stretch = span_hashes(_hashes(np.append(text, symbols), symbols), order, ends[order])
     name = np.cumsum(np.concatenate([[0], stretch[1:] != stretch[:-1]]))
-    names = np.empty(len(text), np.int64)
-    names[order] = name
-    if name[-1] + 1 < len(lms):
-        order = lms[_by_doubling(names[lms])]
+    count = int(name[-1]) + 1
+    if count < len(lms):
+        names = np.empty(len(text), np.int64)
+        names[order] = name
+        order = lms[_sort_names(names[lms], count, len(text))]
     return _induce(text, smaller, order, symbols)
 
 
-def _wide_hashes(text: np.ndarray) -> np.ndarray:
-    """prefix_hashes for symbols of two bytes."""
-    low, high = prefix_hashes((text & 255).astype(np.uint8)), prefix_hashes((text >> 8).astype(np.uint8))
-    return low + high * np.uint64(0x2545F4914F6CDD1D)
-
-
 def common_prefixes(order: np.ndarray, sums: np.ndarray, ends: np.ndarray, least: int, most: int) -> np.ndarray:
     """For each place of the text, the longest prefix that its suffix shares
     with a neighbour in ``order``, from ``least`` up to ``most`` symbols; 0

@@ -99,9 +99,22 @@ def test_empty_tables(spark, documents):
     assert repeated_passages.remove_repeats(none).collect() == []
 
 
+def by_comparison(text):
+    return sorted(range(len(text)), key=lambda i: text[i:].tolist())
+
+
 def test_suffix_array_is_the_sorted_order():
     rnd = random.Random(1)
     for k in range(400):
         text = np.array([rnd.randint(0, rnd.choice([1, 2, 4])) for _ in range(rnd.randint(1, 50))])
         text = np.tile(text, 1 + k % 3)
-        assert suffix_array(text, 5).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+        assert suffix_array(text, 5).tolist() == by_comparison(text)
+
+
+def test_suffix_array_of_repeats_runs_and_large_alphabets():
+    rng = np.random.default_rng(4)
+    copies = np.concatenate([rng.integers(0, 90_000, 200)] * 5 + [np.arange(3000) * 7 % 90_000, rng.integers(0, 90_000, 800)])
+    for text in (np.tile([3, 1, 2], 300), np.tile([2, 2, 0, 2, 1], 200), np.repeat([1, 0, 2, 2, 1], 150), copies, np.concatenate([copies, copies])):
+        assert suffix_array(text, 90_000).tolist() == by_comparison(text)
+    # A million equal bytes are sorted in a moment: the shortest come first.
+    assert (suffix_array(np.full(1_000_000, 45), 257) == np.arange(999_999, -1, -1)).all()
