@@ -7,9 +7,9 @@ The walk goes bucket by bucket (a bucket holds the suffixes with the same
 first symbol), so numpy places whole buckets at a time and the work stays
 linear.
 
-The leftmost smaller suffixes are sorted by the same method: each stretch
-from one to the next gets a number in sorted order, and the numbers are a
-shorter text with the same order.
+Each stretch from one leftmost smaller suffix to the next gets a number in
+sorted order, and the numbers are a shorter text with the same order.  Its
+alphabet is too large to walk by bucket, so it is sorted by doubling.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ import numpy as np
 
 from marquee.llm.text_arrays import prefix_hashes, span_hashes, spread
 
-# A bucket costs some steps of its own, so larger alphabets are written in two digits.
-WIDE_ALPHABET = 1024
-
 
 def _run_ends(text: np.ndarray) -> np.ndarray:
     """The last place of each run of equal symbols."""
@@ -106,26 +103,27 @@ def _hashes(text: np.ndarray, symbols: int) -> np.ndarray:
     return sums
 
 
-def _sort_names(names: np.ndarray, count: int, length: int) -> np.ndarray:
-    """The order of the suffixes of ``names``, numbers under ``count`` that
-    stand for a text of ``length`` symbols."""
-    # No comparison goes past a number that occurs once, so what follows one
-    # is left out until the next number that occurs again.
-    again = np.bincount(names, minlength=count)[names] > 1
-    keep = again | np.append(False, again[:-1])
-    kept = np.flatnonzero(keep)
-    present = np.zeros(count, bool)
-    present[names[kept]] = True
-    few, symbols = (np.cumsum(present) - 1)[names[kept]], int(present.sum())
-    if symbols <= WIDE_ALPHABET or 2 * len(few) > 0.9 * length:
-        order = suffix_array(few, symbols)
-    else:
-        # Numbers of two digits each have the order of the numbers.
-        base = int(np.ceil(np.sqrt(symbols)))
-        order = suffix_array(np.column_stack([few // base, few % base]).reshape(-1), base)
-        order = order[order % 2 == 0] // 2
-    both = np.concatenate([kept[order], np.flatnonzero(~keep)])
-    return both[np.argsort(names[both], kind="stable")]
+def _by_doubling(names: np.ndarray) -> np.ndarray:
+    """The order of the suffixes of ``names``, whose symbols may all differ:
+    sort by 1, 2, 4, ... symbols, each time only what is still equal."""
+    n = len(names)
+    order = np.argsort(names, kind="stable")
+    starts = np.concatenate([[True], names[order][1:] != names[order][:-1]])
+    rank = np.empty(n + 1, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
+    rank[n] = -1
+    width = 1
+    while not starts.all():
+        equal = ~starts | ~np.append(starts[1:], True)
+        slots = np.flatnonzero(equal)
+        some = order[slots]
+        key = rank[some] * (n + 1) + rank[np.minimum(some + width, n)] + 1
+        by = np.argsort(key, kind="stable")
+        order[slots], key = some[by], key[by]
+        starts[slots] = np.concatenate([[True], key[1:] != key[:-1]])
+        rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
+        width *= 2
+    return order
 
 
 def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
@@ -152,7 +150,7 @@ def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
     if count < len(lms):
         names = np.empty(len(text), np.int64)
         names[order] = name
-        order = lms[_sort_names(names[lms], count, len(text))]
+        order = lms[_by_doubling(names[lms])]
     return _induce(text, smaller, order, symbols)
 
 
