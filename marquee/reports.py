@@ -20,6 +20,8 @@ from marquee.plans import (
     classifier,
     cleaning,
     decades,
+    feeds,
+    film_identity,
     film_master,
     forecast,
     genres,
@@ -441,6 +443,13 @@ def film_master_job(spark: SparkSession, folder: str) -> DataFrame:
     return film_master.film_master_job(load_records(spark, folder), _lines(spark, folder), _files(spark, folder), new_work_dir(spark, "film-master"))
 
 
+def film_identity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write which film each record describes to a fresh folder under the
+    checkpoint root and return the table."""
+    records = load_records(spark, folder, "title", "year", "actor", "actress", "director")
+    return film_identity.film_identity_job(records, new_work_dir(spark, "film-identity"))
+
+
 # --- delivered lines -----------------------------------------------------
 
 def strict_line_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,6 +472,11 @@ def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return lines_quality.manifest_reconciliation(_files(spark, folder), _lines(spark, folder))
 
 
+def feed_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, its films, those only it delivered and those it delivered first."""
+    return feeds.feed_contribution(_lines(spark, folder), _files(spark, folder))
+
+
 def catalog_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered lines into a fresh typed table and return the
     committed side table of malformed lines with their reason."""

@@ -13,6 +13,8 @@ from marquee.plans import (
     catalog_quality,
     cleaning,
     decades,
+    feeds,
+    film_identity,
     film_master,
     genres,
     lines_quality,
@@ -23,6 +25,8 @@ from marquee.plans import (
 from tests.support import assert_same_rows
 
 CASES = {
+    "film_identity_job": film_identity.FILM_IDENTITY_SQL,
+    "feed_contribution": feeds.FEED_CONTRIBUTION_SQL,
     "best_movie_by_decade": decades.BEST_MOVIE_BY_DECADE_SQL,
     "best_movies_by_decade_top3": decades.BEST_MOVIES_BY_DECADE_TOP3_SQL,
     "movies_per_decade": decades.MOVIES_PER_DECADE_SQL,
