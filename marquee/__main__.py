@@ -27,7 +27,7 @@ import sys
 from marquee import reports
 from marquee.jobs import catalog_load, text_reports
 from marquee.session import build_session
-from marquee.plans import cleaning, film_identity, film_master
+from marquee.plans import cleaning, film_history, film_identity, film_master
 from marquee.sources.catalog import load_records, read_catalog_files, read_catalog_lines, table_path
 from marquee.streaming.landing import follow_landing_folder
 
@@ -64,9 +64,9 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--tables", required=True, help="folder holding catalog_lines, catalog_files")
     load.add_argument("--output", required=True, help="root of the loaded table")
     build = sub.add_parser("build", help="write a table made from the whole catalogue")
-    build.add_argument("name", choices=["films", "clean", "identities"])
+    build.add_argument("name", choices=["films", "clean", "identities", "history"])
     build.add_argument("--tables", required=True, help="folder holding <table>.parquet")
-    build.add_argument("--output", required=True, help="folder for the table (must not hold one)")
+    build.add_argument("--output", required=True, help="folder for the table (must not hold one, except a history, which takes in what is new)")
     follow = sub.add_parser("follow", help="load text files as they arrive in a folder")
     follow.add_argument("--input", required=True, help="landing folder")
     follow.add_argument("--output", required=True, help="root of the loaded table")
@@ -87,6 +87,8 @@ def main(argv: list[str] | None = None) -> int:
         follow_landing_folder(spark, args.input, args.output, args.once, args.files_per_batch).awaitTermination()
     elif args.command == "build" and args.name == "clean":
         cleaning.clean_catalog_job(load_records(spark, args.tables), args.output)
+    elif args.command == "build" and args.name == "history":
+        film_history.load_into_history(load_records(spark, args.tables, *film_history.FIELDS), args.output)
     elif args.command == "build" and args.name == "identities":
         film_identity.film_identity_job(load_records(spark, args.tables), args.output)
     else:

@@ -11,6 +11,7 @@ Only the columns a report needs are read and shuffled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.jobs.catalog_load import catalog_load_job as _catalog_load_job
 from marquee.jobs.catalog_load import load_catalog, load_reconciliation, rejected_lines
@@ -21,6 +22,7 @@ from marquee.plans import (
     cleaning,
     decades,
     feeds,
+    film_history,
     film_identity,
     film_master,
     forecast,
@@ -443,6 +445,16 @@ def film_master_job(spark: SparkSession, folder: str) -> DataFrame:
     return film_master.film_master_job(load_records(spark, folder), _lines(spark, folder), _files(spark, folder), new_work_dir(spark, "film-master"))
 
 
+def film_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dated history of all films to a fresh folder under the
+    checkpoint root, first without the newest load batch, then brought up to
+    date with it, and return the table."""
+    records, output = load_records(spark, folder, "source_file", *film_history.FIELDS), new_work_dir(spark, "film-history")
+    newest = records.agg(F.max("source_file")).first()[0]
+    film_history.load_into_history(records.where(~F.col("source_file").eqNullSafe(newest)), output)
+    return film_history.load_into_history(records.where(F.col("source_file") == newest), output)
+
+
 def film_identity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write which film each record describes to a fresh folder under the
     checkpoint root and return the table."""

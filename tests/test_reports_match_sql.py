@@ -14,6 +14,7 @@ from marquee.plans import (
     cleaning,
     decades,
     feeds,
+    film_history,
     film_identity,
     film_master,
     genres,
@@ -25,6 +26,7 @@ from marquee.plans import (
 from tests.support import assert_same_rows
 
 CASES = {
+    "film_history_job": film_history.FILM_HISTORY_SQL,
     "film_identity_job": film_identity.FILM_IDENTITY_SQL,
     "feed_contribution": feeds.FEED_CONTRIBUTION_SQL,
     "best_movie_by_decade": decades.BEST_MOVIE_BY_DECADE_SQL,
