@@ -15,10 +15,11 @@ are opened and compared member by member.
    with the central set in it.  Comparing inside the groups joins nearly
    all copies into components.
 3. What is still apart is compared where it may be linked.  Sets that share
-   rare prefix tokens are gathered with a matrix of those tokens, which
-   rules out most pairs before any text is read; groups that share frequent
-   ones are compared group by group.  So the work follows the number of
-   components that meet, not the number of pairs within a component.
+   prefix tokens are gathered with a matrix that has a row of bits for each
+   set, about one bit for each of its tokens.  Bits in which two rows differ
+   bound the tokens that the sets do not share, which rules out nearly all
+   pairs before any text is read.  So texts move for pairs that are similar or
+   close to it, not for all that have a passage in common.
 
 Every pair is either compared, excluded by a bound, or already connected:
 the components are exact.  Shingles and sets are told apart by 64-bit
@@ -51,8 +52,10 @@ GROUP_SETS = 32
 # A token in more than one of so many documents counts as frequent.  There
 # are at most FREQUENT_ONE_IN times the mean shingles of a document of them.
 FREQUENT_ONE_IN = 2000
-# Sets that share rare tokens are compared in parts of about so many.
-GATHERED_SETS = 512
+# Sets that share tokens are compared in parts of about so many.
+GATHERED_SETS = 4096
+# Rows of a gathering's matrix that are compared with the others at once.
+COMPARED_ROWS = 64
 # A frequent token's sets are dealt out over so many tasks.
 SALTS = 32
 
@@ -80,6 +83,18 @@ def set_id(tokens: np.ndarray) -> int:
         return int(mix(np.array([mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))])).view(np.int64)[0])
 
 
+def token_bits(tokens: np.ndarray) -> bytes:
+    """At least one bit for each token of a set, a power of two of them.
+
+    A bit tells whether an odd number of tokens falls on it.  So each token
+    that only one of two sets has turns one bit, and the bits in which their
+    rows differ are never more than those tokens.
+    """
+    size = max(64, 1 << (len(tokens) - 1).bit_length())
+    times = np.bincount((mix(tokens) & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((times & 1).astype(np.uint8)).tobytes()
+
+
 def _frequent_tokens(documents: DataFrame, words_each: int) -> np.ndarray:
     """Tokens that stand out in some batch and in the corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,15 +113,16 @@ def _frequent_tokens(documents: DataFrame, words_each: int) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, words_each: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Of each document: n_shingles, its set's id, and the set's prefix, in
-    which the tokens from place ``rare`` on are frequent."""
+    """Of each document: n_shingles, its set's id and bits, and the set's prefix,
+    in which the tokens from place ``rare`` on are frequent."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, prefixes, rare = [], [], [], []
+            sizes, ids, bits, prefixes, rare = [], [], [], [], []
             for tokens in shingle_sets(batch.column("text"), words_each):
                 n = len(tokens)
                 sizes.append(n)
                 ids.append(set_id(tokens) if n else None)
+                bits.append(token_bits(tokens) if n else None)
                 rare.append(n)
                 if len(frequent) and n:
                     last = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
@@ -116,10 +132,10 @@ def _prefixes(documents: DataFrame, words_each: int, percent: int, frequent: np.
             ends = np.cumsum([0, *map(len, prefixes)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                                              pa.array(ids, pa.int64()), pa.array(rare, pa.int64()), lists],
-                                             ["doc_id", "text_key", "n_shingles", "set", "rare", "prefix"])
+                                              pa.array(ids, pa.int64()), pa.array(bits, pa.binary()), pa.array(rare, pa.int64()), lists],
+                                             ["doc_id", "text_key", "n_shingles", "set", "bits", "rare", "prefix"])
     return (documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-                     .mapInArrow(step, "doc_id long, text_key long, n_shingles long, set long, rare long, prefix array<long>"))
+                     .mapInArrow(step, "doc_id long, text_key long, n_shingles long, set long, bits binary, rare long, prefix array<long>"))
 
 
 class _Links:
@@ -186,19 +202,6 @@ def _compare_within(words_each: int, percent: int):
     return step
 
 
-def _compare_across(words_each: int, percent: int):
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                sides = []
-                for side in ("a", "b"):
-                    members, parts = batch.column(side)[k].as_py(), {p["set"]: p["component"] for p in batch.column(f"parts_{side}")[k].as_py()}
-                    group = _members([m["text"] for m in members], [m["set"] for m in members], words_each)
-                    sides.append([(s, parts[s], t) for s, _, t in group if s in parts])
-                yield _edges(compare(*sides, percent))
-    return step
-
-
 def _compare_pairs(words_each: int, percent: int):
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,57 +211,67 @@ def _compare_pairs(words_each: int, percent: int):
     return step
 
 
+def close_pairs(n: np.ndarray, component: np.ndarray, bits: list[bytes], one: np.ndarray, two: np.ndarray,
+                percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Members of ``one`` and ``two`` (places in the other arrays) that lie in
+    different components and that sizes and bits do not rule out as similar."""
+    width = np.array([len(b) for b in bits])
+    for least in np.unique(width).tolist():
+        # Rows of more bits are folded to the shorter ones they are compared with.
+        rows, at = [], np.zeros(len(n), np.int64)
+        for k in np.unique(np.concatenate([one, two])).tolist():
+            if width[k] >= least:
+                at[k] = len(rows)
+                rows.append(np.bitwise_xor.reduce(np.frombuffer(bits[k], np.uint64).reshape(-1, least // 8), axis=0))
+        rows = np.array(rows)
+        for a, b, equal in ((one, two, True), (two, one, False)):
+            a, b = a[width[a] == least], b[width[b] >= least if equal else width[b] > least]
+            a, b = a[np.argsort(n[a], kind="stable")], b[np.argsort(n[b], kind="stable")]
+            for first in range(0, len(a), COMPARED_ROWS):
+                x = a[first:first + COMPARED_ROWS]
+                low, high = np.searchsorted(n[b], [-(-percent * n[x[0]] // 100), 100 * n[x[-1]] // percent + 1])
+                for start in range(low, high, GATHERED_SETS):
+                    y = b[start:min(high, start + GATHERED_SETS)]
+                    differ = np.zeros((len(x), len(y)), np.int64)
+                    for word in range(least // 8):
+                        differ += np.bitwise_count(rows[at[x], word][:, None] ^ rows[at[y], word])
+                    near = ((component[x, None] != component[y]) & (100 * np.minimum(n[x, None], n[y]) >= percent * np.maximum(n[x, None], n[y]))
+                            & ((100 + percent) * differ <= (100 - percent) * (n[x, None] + n[y])))
+                    i, j = np.nonzero(near)
+                    if len(i):
+                        yield x[i], y[j]
+
+
 def _close_members(percent: int):
     """Pairs of sets in one part of a gathering, or one of each of two parts,
-    that may be linked.
-
-    A matrix tells which set has which of the gathering's tokens; its product with
-    itself counts what two sets share here.  Tokens that a set shares in other
-    gatherings, and frequent ones, are assumed shared.  Beyond the prefix that
-    ends first, at most the rest of its set is shared.
-    """
+    that may be linked."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found = [np.zeros((2, 0), np.int64)]
             for k in range(len(batch)):
                 members = batch.column("members")[k].values
-                tokens = members.field("tokens")
-                which = np.unique(tokens.flatten().to_numpy(), return_inverse=True)[1]
-                has = np.zeros((len(members), which.max() + 1), np.float32)
-                has[np.repeat(np.arange(len(members)), tokens.value_lengths().to_numpy()), which] = 1
-                sets, component, n, frequent, rest, elsewhere, part = (
-                    members.field(c).to_numpy() for c in ("set", "component", "n", "frequent", "rest", "elsewhere", "part"))
-                one, two = batch.column("one")[k].as_py(), batch.column("two")[k].as_py()
-                a, b = np.flatnonzero(part == one), np.flatnonzero(part == two)
-                least, most = (lambda x: np.minimum(x[a, None], x[b])), (lambda x: np.maximum(x[a, None], x[b]))
-                both = (has[a] @ has[b].T).astype(np.int64)
-                shared = both + least(elsewhere) + least(frequent) + most(rest)
-                near = ((both > 0) & (component[a, None] != component[b]) & (100 * least(n) >= percent * most(n))
-                        & ((100 + percent) * shared >= percent * (n[a, None] + n[b])))
-                x, y = np.nonzero(near & (sets[a, None] < sets[b]) if one == two else near)
-                found.append(np.sort([sets[a[x]], sets[b[y]]], axis=0))
-            pairs = np.hstack([np.zeros((2, 0), np.int64), *found])
-            yield pa.RecordBatch.from_arrays([pa.array(side) for side in pairs], ["set_a", "set_b"])
+                sets, component, n, part = (members.field(c).to_numpy() for c in ("set", "component", "n", "part"))
+                one, two = (np.flatnonzero(part == batch.column(side)[k].as_py()) for side in ("one", "two"))
+                found += [np.sort([sets[x], sets[y]], axis=0) for x, y in close_pairs(n, component, members.field("bits").to_pylist(), one, two, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.hstack(found)], ["set_a", "set_b"])
     return step
 
 
-def _close_sets(rare: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different components that rare prefix tokens do not
-    rule out: set_a, set_b.
+def _close_sets(shared: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that share a prefix token and may
+    be linked: set_a, set_b.
 
     Sets gather by the leader of a token that they share: those with a passage
     in common meet there once, not once for each of its tokens.  A gathering with
     sets of one component only is done; a large one is dealt out in parts.
     """
-    own = rare.groupBy("leader", "set").agg(F.collect_list("token").alias("tokens"))
-    held = rare.groupBy("set").agg(F.count("*").alias("held"))
-    own = own.join(parts.join(held, "set"), "set").withColumn("elsewhere", F.col("held") - F.size("tokens"))
+    own = shared.select("leader", "set").distinct().join(parts.select("set", "component"), "set")
     sizes = (own.groupBy("leader").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
                 .where("low < high").select("leader", F.ceil(F.col("size") / GATHERED_SETS).cast("int").alias("parts")))
-    dealt = (own.join(sizes, "leader").withColumn("part", F.expr("int(pmod(xxhash64(set), parts))"))
+    dealt = (own.join(sizes, "leader").join(parts.select("set", "n", "bits"), "set").withColumn("part", F.expr("int(pmod(xxhash64(set), parts))"))
                 .withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
                 .select("leader", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("two"),
-                        F.struct("set", "component", "n", "frequent", "rest", "elsewhere", "part", "tokens").alias("member")))
+                        F.struct("set", "component", "n", "part", "bits").alias("member")))
     return (dealt.groupBy("leader", "one", "two").agg(F.collect_list("member").alias("members")).select("one", "two", "members")
                  .mapInArrow(_close_members(percent), "set_a long, set_b long").distinct())
 
@@ -283,7 +296,7 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
     # One row stands for each set, however many copies it has.
     sets = (prefixed.where("n_shingles > 0").groupBy("set")
                     .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("row"),
-                         F.min("n_shingles").alias("n"), F.min("rare").alias("rare"), F.min(F.size("prefix")).alias("first")))
+                         F.min("n_shingles").alias("n")))
     tokens = prefixed.where("n_shingles > 0").select("set", "doc_id", "rare", F.posexplode("prefix").alias("place", "token"))
     salt = F.when(F.col("place") >= F.col("rare"), 1 + F.pmod(F.xxhash64("doc_id", "set"), F.lit(SALTS))).otherwise(0)
     met = Window.partitionBy("token", "salt")
@@ -294,7 +307,8 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
 
     # The parts of a frequent token's sets gather around one set as well.
     top = shared.where("often").groupBy("token").agg(F.min("leader").alias("top"))
-    own = (shared.join(top, "token", "left").groupBy("set").agg(F.min(F.coalesce("top", "leader")).alias("leader")))
+    shared = shared.join(top, "token", "left").select("set", F.coalesce("top", "leader").alias("leader"))
+    own = shared.groupBy("set").agg(F.min("leader").alias("leader"))
     parts = own.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SETS).cast("long").alias("parts"))
     group = F.expr("xxhash64(leader, part)").alias("group")
     own = stored(own.join(parts, "leader").withColumn("part", F.expr("pmod(xxhash64(set), parts)")).select("set", "leader", group), "groups")
@@ -311,28 +325,16 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
     within = stored(groups.mapInArrow(_compare_within(words_each, percent), "src long, dst long"), "links")
     first = connected_components(own.select(F.col("set").alias("id")), within)
 
-    sizes = sets.select("set", "n", F.greatest(F.lit(0), F.col("first") - F.col("rare")).alias("frequent"), (F.col("n") - F.col("first")).alias("rest"))
-    parts = stored(own.join(first.withColumnRenamed("id", "set"), "set").join(sizes, "set").drop("leader"), "components")
-    pairs = stored(_close_sets(shared.where("not often").select("leader", "token", "set"), parts, percent), "close-sets")
+    bits = prefixed.where("n_shingles > 0").groupBy("set").agg(F.min("n_shingles").alias("n"), F.min("bits").alias("bits"))
+    parts = stored(own.select("set").join(first.withColumnRenamed("id", "set"), "set").join(bits, "set"), "components")
+    pairs = stored(_close_sets(shared, parts, percent), "close-sets")
     texts = groups.select(F.explode("members").alias("m")).where("m.home").select("m.set", "m.text")
     side = lambda k: texts.select(F.col("set").alias(f"set_{k}"), F.col("text").alias(f"text_{k}"))
     apart = (pairs.join(side("a"), "set_a").join(side("b"), "set_b").select("set_a", "set_b", "text_a", "text_b")
                   .mapInArrow(_compare_pairs(words_each, percent), "src long, dst long"))
     apart = stored(apart, "links-apart")
 
-    met = (shared.where("often").select("token", "set").join(parts, "set").groupBy("token", "group")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")))
-    a, b = met.alias("a"), met.alias("b")
-    fits = f"100 * least(a.most, b.most) >= {percent} * greatest(a.least, b.least)"
-    pairs = a.join(b, F.expr(f"a.token = b.token and a.group < b.group and (a.low < b.high or b.low < a.high) and {fits}"))
-    pairs = stored(pairs.select(F.col("a.group").alias("one"), F.col("b.group").alias("two")).distinct(), "close-groups")
-    opened = pairs.select(F.explode(F.array("one", "two")).alias("group"))
-    whole = groups.join(opened, "group", "left_semi").join(parts.groupBy("group").agg(F.collect_list(F.struct("set", "component")).alias("parts")), "group")
-    across = (pairs.join(whole.select(F.col("group").alias("one"), F.col("members").alias("a"), F.col("parts").alias("parts_a")), "one")
-                   .join(whole.select(F.col("group").alias("two"), F.col("members").alias("b"), F.col("parts").alias("parts_b")), "two")
-                   .select("a", "b", "parts_a", "parts_b").mapInArrow(_compare_across(words_each, percent), "src long, dst long"))
-    across = stored(across, "links-across")
-    linked = connected_components(own.select(F.col("set").alias("id")), within.unionByName(apart).unionByName(across))
+    linked = connected_components(own.select(F.col("set").alias("id")), within.unionByName(apart))
 
     member = sets.select("set", "doc_id").join(linked.withColumnRenamed("id", "set"), "set")
     least = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -58,6 +58,21 @@ def test_texts_around_a_common_passage_are_told_apart(documents):
     assert got == in_order(brute.similar(rows, 4, 85)) and len({r[2] for r in got}) > 30
 
 
+@pytest.mark.parametrize("percent", [85, 40])
+def test_bits_rule_out_unlike_sets_and_no_link(percent):
+    rng = np.random.default_rng(3)
+    bases = [rng.integers(0, 1 << 63, size, dtype=np.uint64) for size in (1, 3, 40, 70, 130, 400, 900) * 6]
+    sets = [np.unique(base[rng.random(len(base)) < share]) for base in bases for share in (1, 0.97, 0.9, 0.5)]
+    sets = [s for s in sets if len(s)]
+    n, places = np.array([len(s) for s in sets]), np.arange(len(sets))
+    bits = [jaccard_join.token_bits(s) for s in sets]
+    for one, two in ((places, places), (places[::2], places[1::2])):
+        found = {frozenset(p) for x, y in jaccard_join.close_pairs(n, places, bits, one, two, percent) for p in zip(x.tolist(), y.tolist())}
+        both = {frozenset((a, b)): len(np.intersect1d(sets[a], sets[b])) for a in one.tolist() for b in two.tolist() if a != b}
+        linked = {p for p, k in both.items() if 100 * k >= percent * (n[list(p)].sum() - k)}
+        assert linked <= found and (percent < 85 or len(found) < 2 * len(linked))
+
+
 def test_a_large_group_of_near_copies_is_one_component(documents):
     rnd = random.Random(4)
     words = [f"w{k}" for k in range(200)]
