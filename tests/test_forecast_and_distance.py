@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from marquee import reports
-from marquee.operators.graph_distance import hop_distances
+from marquee.operators.graph_distance import _next_level, hop_distances
 from marquee.plans.forecast import popularity_forecast
 
 SCHEMA = "record_id long, title string, year int, length int, subject string, actor string, actress string, director string, popularity int"
@@ -49,6 +49,13 @@ def test_forecasts_of_few_or_no_films(spark):
     assert popularity_forecast(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_links_are_not_broadcast(spark, capsys):
+    links, level = spark.createDataFrame([(0, 1), (1, 0)], "src long, dst long"), spark.createDataFrame([(0, 0)], "id long, distance int")
+    step = _next_level(links, level, level)
+    step.explain()
+    assert "Broadcast" not in capsys.readouterr().out and [tuple(r) for r in step.collect()] == [(1, 1)]
+
+
 def test_a_long_chain_is_followed_to_its_end(spark):
     links = [(k, k + 1) for k in range(45)] + [(100, 101), (0, 5)]
     frame = spark.createDataFrame(links + [(b, a) for a, b in links], "src long, dst long")
