@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import awards, decades, pairs, stability
-from marquee.session import new_work_dir
+from marquee.session import checkpoint_root, new_work_dir
 from marquee.sources.lines import read_movie_text
 from marquee.sources.schema import MOVIE_SCHEMA
 from marquee.sources.sinks import (
@@ -81,16 +81,23 @@ def _movies(spark: SparkSession, input_path: str, output_path: str) -> DataFrame
     return read_movie_text(spark, input_path)
 
 
+def _computed(result: DataFrame) -> DataFrame:
+    """``result`` kept under the checkpoint root: sorting it for the report,
+    writing it and reading it later do not each parse all text again."""
+    checkpoint_root(result.sparkSession)
+    return result.checkpoint()
+
+
 def decade_blockbuster_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Most popular films of each decade, ties kept, one report folder per decade."""
-    result = decades.best_movie_by_decade(_movies(spark, input_path, output_path))
+    result = _computed(decades.best_movie_by_decade(_movies(spark, input_path, output_path)))
     write_decade_report(result, output_path)
     return result
 
 
 def top_pairs_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The three best actor-actress pairs, one per distinct score."""
-    result = pairs.top_pairs(_movies(spark, input_path, output_path))
+    result = _computed(pairs.top_pairs(_movies(spark, input_path, output_path)))
     write_pairs_report(result, output_path)
     return result
 
@@ -98,7 +105,7 @@ def top_pairs_job(spark: SparkSession, input_path: str, output_path: str) -> Dat
 def stable_people_job(spark: SparkSession, input_path: str, output_path: str,
                       role: str) -> DataFrame:
     """The five most stable people of ``role``."""
-    result = stability.stable_people(_movies(spark, input_path, output_path), role)
+    result = _computed(stability.stable_people(_movies(spark, input_path, output_path), role))
     write_stability_report(result, output_path, role)
     return result
 
@@ -117,14 +124,14 @@ def stable_directors_job(spark: SparkSession, input_path: str, output_path: str)
 
 def award_counts_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Films of 1952-1968 (any genre) per award flag."""
-    result = awards.award_counts(_movies(spark, input_path, output_path))
+    result = _computed(awards.award_counts(_movies(spark, input_path, output_path)))
     write_awards_report(result, output_path)
     return result
 
 
 def horror_awards_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Awarded Horror films of 1952-1968, as a one-line report."""
-    result = awards.genre_awards(_movies(spark, input_path, output_path))
+    result = _computed(awards.genre_awards(_movies(spark, input_path, output_path)))
     write_horror_report(result, output_path)
     return result
 
