@@ -30,6 +30,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from marquee.functions.movie import decade_bucket
 from marquee.functions.text import is_present, trim_text
@@ -42,6 +43,7 @@ from marquee.plans.stability import TOP_PEOPLE, role_values, stability_order
 from marquee.sources.lines import parse_movie_lines_with_problems
 from marquee.sources.schema import (
     CATALOG_LINES_SCHEMA,
+    LOADED_MOVIE_SCHEMA,
     MOVIE_CATALOG_SCHEMA,
     MOVIE_FIELDS,
 )
@@ -49,7 +51,6 @@ from marquee.streaming.changelog import BATCH_COLUMN, changelog_writer, latest_r
 
 CHANGES = "changes"
 RECORDS = "records"
-REJECTS = "rejects"
 
 
 # --- sources ---------------------------------------------------------------
@@ -90,8 +91,9 @@ def _start_changelog(aggregate: DataFrame, output: str, checkpoint: str, name: s
 
 
 def _start_files(records: DataFrame, path: str, checkpoint: str, name: str,
-                 available_now: bool) -> StreamingQuery:
+                 available_now: bool, partition_by: list[str] | None = None) -> StreamingQuery:
     writer = (records.writeStream.outputMode("append").format("parquet")
+                     .partitionBy(*partition_by or [])
                      .option("path", path)
                      .option("checkpointLocation", checkpoint)
                      .queryName(name))
@@ -293,35 +295,37 @@ def ingest_changes(lines: DataFrame) -> DataFrame:
     return parse_movie_lines_with_problems(fresh, keep=["file_path", "byte_offset"])
 
 
+INGESTED_SCHEMA = StructType([*LOADED_MOVIE_SCHEMA.fields, StructField("problem", StringType()),
+                              StructField("n_fields", IntegerType()), StructField("rejected", BooleanType())])
+
+
 def start_catalog_ingest(lines: DataFrame, output: str, checkpoint: str,
-                         available_now: bool = True) -> list[StreamingQuery]:
-    """Two queries over the same lines: the typed table and the side table
-    of malformed lines, each with its own checkpoint."""
+                         available_now: bool = True) -> StreamingQuery:
+    """One query that remembers and parses each line once.  The typed table has
+    the malformed lines in a partition of their own, which is the side table."""
     parsed = ingest_changes(lines)
-    table = _start_files(parsed.select("file_path", "byte_offset", *MOVIE_FIELDS),
-                         os.path.join(output, RECORDS), os.path.join(checkpoint, RECORDS),
-                         "catalog_ingest", available_now)
-    rejects = _start_files(
-        parsed.where(F.col("problem").isNotNull())
-              .select("file_path", "byte_offset", F.col("problem").alias("reason"), "n_fields"),
-        os.path.join(output, REJECTS), os.path.join(checkpoint, REJECTS),
-        "catalog_ingest_rejects", available_now)
-    return [table, rejects]
+    return _start_files(
+        parsed.select("file_path", "byte_offset", *MOVIE_FIELDS, "problem", "n_fields",
+                      F.col("problem").isNotNull().alias("rejected")),
+        os.path.join(output, RECORDS), os.path.join(checkpoint, RECORDS),
+        "catalog_ingest", available_now, partition_by=["rejected"])
+
+
+def _ingested(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(INGESTED_SCHEMA).parquet(os.path.join(output, RECORDS))
 
 
 def catalog_ingest_result(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output, RECORDS))
+    return _ingested(spark, output).select("file_path", "byte_offset", *MOVIE_FIELDS)
 
 
 def catalog_ingest_rejects(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output, REJECTS))
+    return (_ingested(spark, output).where("rejected")
+            .select("file_path", "byte_offset", F.col("problem").alias("reason"), "n_fields"))
 
 
 # --- run to completion ----------------------------------------------------------
 
-def run_available(start: Callable[..., StreamingQuery | list[StreamingQuery]],
-                  *args, **kw) -> None:
+def run_available(start: Callable[..., StreamingQuery], *args, **kw) -> None:
     """Start a stream on everything available now and wait until it is done."""
-    queries = start(*args, available_now=True, **kw)
-    for query in queries if isinstance(queries, list) else [queries]:
-        query.awaitTermination()
+    start(*args, available_now=True, **kw).awaitTermination()
