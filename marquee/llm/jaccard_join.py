@@ -215,6 +215,11 @@ def close_pairs(n: np.ndarray, component: np.ndarray, bits: list[bytes], one: np
                 percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Members of ``one`` and ``two`` (places in the other arrays) that lie in
     different components and that sizes and bits do not rule out as similar."""
+    return ((x, y) for x, y, _ in _pairs_and_distances(n, component, bits, one, two, percent))
+
+
+def _pairs_and_distances(n: np.ndarray, component: np.ndarray, bits: list[bytes], one: np.ndarray, two: np.ndarray,
+                         percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     width = np.array([len(b) for b in bits])
     for least in np.unique(width).tolist():
         # Rows of more bits are folded to the shorter ones they are compared with.
@@ -239,27 +244,64 @@ def close_pairs(n: np.ndarray, component: np.ndarray, bits: list[bytes], one: np
                             & ((100 + percent) * differ <= (100 - percent) * (n[x, None] + n[y])))
                     i, j = np.nonzero(near)
                     if len(i):
-                        yield x[i], y[j]
-
-
-def _close_members(percent: int):
+                        yield x[i], y[j], differ[i, j] / (n[x[i]] + n[y[j]])
+
+
+def nearest_pairs(component: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, bool]:
+    """All of ``pairs`` (members, members, distances) if they are no more than
+    the members, and whether some are left out.  Of more, each member keeps the
+    nearest one, and the nearest one with the largest component."""
+    names, times = np.unique(component, return_counts=True)
+    largest = component == names[times.argmax()]
+    least, other = np.full((2, len(component)), np.inf), np.zeros((2, len(component)), np.int64)
+    few, count = [], 0
+    for x, y, distance in pairs:
+        count += len(x)
+        if count <= len(component):
+            few.append(np.stack([x, y]))
+        for a, b in ((x, y), (y, x)):
+            for kind, fits in enumerate((slice(None), largest[b])):
+                one, two, far = a[fits], b[fits], distance[fits]
+                order = np.lexsort((far, one))
+                order = order[np.concatenate([[True], np.diff(one[order]) != 0])[:len(order)]]
+                order = order[far[order] < least[kind, one[order]]]
+                least[kind, one[order]], other[kind, one[order]] = far[order], two[order]
+    if count <= len(component):
+        return np.hstack([np.zeros((2, 0), np.int64), *few]), False
+    kind, member = np.nonzero(np.isfinite(least))
+    return np.stack([member, other[kind, member]]), True
+
+
+def _close_members(percent: int, every: bool):
     """Pairs of sets in one part of a gathering, or one of each of two parts,
-    that may be linked."""
+    that may be linked; not ``every`` one where they are many."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((2, 0), np.int64)]
+            found, crowded = [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)]
             for k in range(len(batch)):
                 members = batch.column("members")[k].values
                 sets, component, n, part = (members.field(c).to_numpy() for c in ("set", "component", "n", "part"))
                 one, two = (np.flatnonzero(part == batch.column(side)[k].as_py()) for side in ("one", "two"))
-                found += [np.sort([sets[x], sets[y]], axis=0) for x, y in close_pairs(n, component, members.field("bits").to_pylist(), one, two, percent)]
-            yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.hstack(found)], ["set_a", "set_b"])
+                pairs = _pairs_and_distances(n, component, members.field("bits").to_pylist(), one, two, percent)
+                if every:
+                    found += [np.sort([sets[x], sets[y]], axis=0) for x, y, _ in pairs]
+                else:
+                    (x, y), more = nearest_pairs(component, pairs)
+                    found.append(np.sort([sets[x], sets[y]], axis=0))
+                    crowded.append(np.full(int(more), batch.column("leader")[k].as_py()))
+            # A row without a pair names a gathering that has more of them.
+            (a, b), more = np.hstack(found), np.concatenate(crowded).astype(np.int64)
+            none = pa.nulls(len(more), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(a), none]), pa.concat_arrays([pa.array(b), none]),
+                                              pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(more)])], ["set_a", "set_b", "crowded"])
     return step
 
 
-def _close_sets(shared: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _close_sets(shared: DataFrame, parts: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of sets in different components that share a prefix token and may
-    be linked: set_a, set_b.
+    be linked: set_a, set_b.  Unless ``every`` pair is asked for, a gathering
+    with more pairs than sets gives the nearest ones, and a row with its leader
+    as ``crowded``.
 
     Sets gather by the leader of a token that they share: those with a passage
     in common meet there once, not once for each of its tokens.  A gathering with
@@ -272,8 +314,8 @@ def _close_sets(shared: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
                 .withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
                 .select("leader", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("two"),
                         F.struct("set", "component", "n", "part", "bits").alias("member")))
-    return (dealt.groupBy("leader", "one", "two").agg(F.collect_list("member").alias("members")).select("one", "two", "members")
-                 .mapInArrow(_close_members(percent), "set_a long, set_b long").distinct())
+    return (dealt.groupBy("leader", "one", "two").agg(F.collect_list("member").alias("members")).select("leader", "one", "two", "members")
+                 .mapInArrow(_close_members(percent, every), "set_a long, set_b long, crowded long").distinct())
 
 
 def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -326,15 +368,21 @@ def link_similar(documents: DataFrame, words_each: int = 5, percent: int = 80) -
     first = connected_components(own.select(F.col("set").alias("id")), within)
 
     bits = prefixed.where("n_shingles > 0").groupBy("set").agg(F.min("n_shingles").alias("n"), F.min("bits").alias("bits"))
-    parts = stored(own.select("set").join(first.withColumnRenamed("id", "set"), "set").join(bits, "set"), "components")
-    pairs = stored(_close_sets(shared, parts, percent), "close-sets")
     texts = groups.select(F.explode("members").alias("m")).where("m.home").select("m.set", "m.text")
     side = lambda k: texts.select(F.col("set").alias(f"set_{k}"), F.col("text").alias(f"text_{k}"))
-    apart = (pairs.join(side("a"), "set_a").join(side("b"), "set_b").select("set_a", "set_b", "text_a", "text_b")
-                  .mapInArrow(_compare_pairs(words_each, percent), "src long, dst long"))
-    apart = stored(apart, "links-apart")
-
-    linked = connected_components(own.select(F.col("set").alias("id")), within.unionByName(apart))
+    linked, links = first, within
+    # Many similar sets are joined by their nearest pairs first; then few pairs are left to compare.
+    for every in (False, True):
+        parts = stored(own.select("set").join(linked.withColumnRenamed("id", "set"), "set").join(bits, "set"), "components")
+        pairs = stored(_close_sets(shared, parts, percent, every), "close-sets")
+        apart = (pairs.where("crowded is null").join(side("a"), "set_a").join(side("b"), "set_b").select("set_a", "set_b", "text_a", "text_b")
+                      .mapInArrow(_compare_pairs(words_each, percent), "src long, dst long"))
+        links = links.unionByName(stored(apart, "links-apart"))
+        linked = connected_components(own.select(F.col("set").alias("id")), links)
+        crowded = pairs.where("crowded is not null").select(F.col("crowded").alias("leader")).distinct()
+        if crowded.isEmpty():
+            break
+        shared = shared.join(crowded, "leader", "left_semi")
 
     member = sets.select("set", "doc_id").join(linked.withColumnRenamed("id", "set"), "set")
     least = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))

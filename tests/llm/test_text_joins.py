@@ -133,3 +133,13 @@ def test_suffix_array_of_repeats_runs_and_large_alphabets():
         assert suffix_array(text, 90_000).tolist() == by_comparison(text)
     # A million equal bytes are sorted in a moment: the shortest come first.
     assert (suffix_array(np.full(1_000_000, 45), 257) == np.arange(999_999, -1, -1)).all()
+
+
+def test_many_similar_sets_are_joined_by_few_pairs():
+    one, two = np.triu_indices(200, 1)
+    component = np.arange(200)
+    found, more = jaccard_join.nearest_pairs(component, iter([(one, two, (two - one) / 200)]))
+    assert more and found.shape[1] <= 2 * 200
+    assert all(abs(found[0][found[0] == k] - found[1][found[0] == k]).min() == 1 for k in range(200))
+    found, more = jaccard_join.nearest_pairs(component, iter([(one[:150], two[:150], np.zeros(150))]))
+    assert not more and found.tolist() == [one[:150].tolist(), two[:150].tolist()]
