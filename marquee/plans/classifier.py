@@ -7,8 +7,10 @@ Crew history is the award rate of the film's director and lead actor over
 *training* films: for a training film its own label is left out, for a
 held-out film no held-out label is used, so the held-out score is honest.
 The history tables have one row per person and are joined back on the
-name; adaptive execution broadcasts them when they are small.  The model
-is Spark ML's logistic regression, fitted with distributed L-BFGS.
+name.  Examples and history tables are written before they are used, so the
+catalogue is shuffled once, however often the fit reads it, and tables of known
+small size are broadcast.  The model is Spark ML's logistic regression, fitted
+with distributed L-BFGS.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.movie import decade_bucket, is_awarded
 from marquee.functions.text import trim_text
+from marquee.llm.tables import stored
+from marquee.operators.aggregates import join_group
 
 # Share of records used for training; the rest are held out.
 TRAIN_SHARE = 0.8
@@ -59,6 +63,7 @@ def with_crew_history(examples: DataFrame) -> DataFrame:
     """Add ``<role>_rate``: the person's award rate over training films,
     leaving a training film's own label out; the overall training rate
     where a person has no other training film."""
+    examples = stored(examples, "award-examples")
     train = examples.where(F.col("split") == "train")
     overall = train.agg(F.avg("label")).scalar()
     out = examples
@@ -66,7 +71,7 @@ def with_crew_history(examples: DataFrame) -> DataFrame:
         history = (train.where(F.col(role).isNotNull()).groupBy(role)
                         .agg(F.count(F.lit(1)).alias(f"_{role}_n"),
                              F.sum("label").alias(f"_{role}_won")))
-        out = out.join(history, on=role, how="left")
+        out = join_group(out, stored(history, f"{role}-history"), role)
         own = F.col("split") == "train"
         n = F.col(f"_{role}_n") - F.when(own, 1).otherwise(0)
         won = F.col(f"_{role}_won") - F.when(own, F.col("label")).otherwise(0)
@@ -98,7 +103,7 @@ def fit_award_model(examples: DataFrame) -> PipelineModel:
 def award_classifier(records: DataFrame) -> DataFrame:
     """Every labelled record with its split, label, predicted award
     probability and predicted class."""
-    examples = with_crew_history(award_examples(records))
+    examples = stored(with_crew_history(award_examples(records)), "award-features")
     model = fit_award_model(examples)
     scored = model.transform(examples)
     return scored.select(

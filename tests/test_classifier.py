@@ -31,3 +31,8 @@ def test_split_is_stable_across_partitionings(spark, data_dir):
     one = award_examples(catalog.repartition(1)).select("record_id", "split").distinct()
     many = award_examples(catalog.repartition(9)).select("record_id", "split").distinct()
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_scoring_does_not_shuffle_the_catalogue_again(spark, data_dir):
+    scored = reports.award_classifier(spark, os.path.join(data_dir, "sf0.001"))
+    assert "Exchange hashpartitioning" not in scored._jdf.queryExecution().executedPlan().toString()
