@@ -96,6 +96,6 @@ def join_group(df: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """``df`` with the row of ``groups`` (one for each ``key``) that its key
     names, if any.  Rows without a key match nothing; they are spread over all
     tasks instead of meeting in one."""
-    spread = F.when(F.col(key).isNull(), F.xxhash64(*(c for c in df.columns if c != key))).otherwise(F.lit(0))
-    return (df.withColumn("_spread", spread).join(groups.withColumn("_spread", F.lit(0).cast("bigint")), [key, "_spread"], "left")
-              .drop("_spread"))
+    others = F.xxhash64(*(c for c in df.columns if c != key))
+    return (df.withColumn("_spread", F.when(F.col(key).isNull(), others).otherwise(F.xxhash64(key)))
+              .join(groups.withColumn("_spread", F.xxhash64(key)), [key, "_spread"], "left").drop("_spread"))

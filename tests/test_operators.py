@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from marquee.functions.movie import decade_bucket, with_bonus
 from marquee.functions.text import trim_text
-from marquee.operators.aggregates import dispersion
+from marquee.operators.aggregates import dispersion, join_group
 from marquee.operators.cleaning import drop_sentinel_rows, require_fields
 from marquee.operators.ranking import global_positions, top_per_group
 from marquee.sources.lines import classify_lines, parse_movie_lines
@@ -114,3 +115,13 @@ def test_dispersion_of_the_largest_values(spark):
     df = spark.createDataFrame([("a", 2147483647)] * 3 + [("b", 2147483647), ("b", 2147483645)], "k string, v int")
     rows = {r.k: (r.n_movies, r.mean, r.variance) for r in dispersion(df, ["k"], "v").collect()}
     assert rows == {"a": (3, 2147483647.0, 0.0), "b": (2, 2147483646.0, 1.0)}
+
+
+def test_rows_without_a_key_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.createDataFrame([(k, None if k % 2 else f"p{k % 6}") for k in range(200)], "id long, person string")
+    groups = session.createDataFrame([("p0", 1), ("p2", 2), (None, 3)], "person string, n int")
+    joined = join_group(rows, groups.hint("merge"), "person").withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.person, r.n) for r in joined} == {(None, None), ("p0", 1), ("p2", 2), ("p4", None)} and len(joined) == 200
+    assert len({r.task for r in joined if r.person is None}) > 1
