@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.movie import POPULARITY_DOMAIN, decade_bucket
 from marquee.functions.text import trim_text
-from marquee.session import checkpoint_root
+from marquee.llm.tables import stored
+from marquee.operators.aggregates import join_group
 
 FOLDS = 5
 # A person's mean counts as if so many films of average popularity were added.
@@ -40,7 +41,8 @@ def with_fold_sums(films: DataFrame, group: str, folds: int = FOLDS) -> DataFram
     in_fold = [F.col("fold") == k for k in range(folds)]
     sums = known.groupBy(group).agg(F.array(*(F.count_if(f) for f in in_fold)).alias(f"{group}_n"),
                                     F.array(*(F.coalesce(F.sum(F.when(f, F.col("popularity").cast("long"))), F.lit(0)) for f in in_fold)).alias(f"{group}_sum"))
-    return films.join(sums, group, "left")
+    # Once written, its size is known: a small table is broadcast and no film is shuffled.
+    return join_group(films, stored(sums, f"{group}-sums"), group)
 
 
 def _features(forecast: int, means: list[float]) -> list[Column]:
@@ -65,13 +67,13 @@ def popularity_forecast(records: DataFrame) -> DataFrame:
     without other films, count as average.  A film that is alone in the
     catalogue is forecast at the middle of the popularity scale.
     """
-    checkpoint_root(records.sparkSession)
     named = [F.nullif(trim_text(g), F.lit("")).alias(g) for g in GROUPS if g != "decade"]
     films = (records.where(F.col("popularity").isNotNull())
                     .select("record_id", "popularity", "year", "length", decade_bucket("year").alias("decade"), fold_of("title", "year").alias("fold"), *named))
+    films = stored(films, "films")
     for group in GROUPS:
         films = with_fold_sums(films, group)
-    films = films.checkpoint()
+    films = stored(films, "film-features")
     sums = {r.fold: r for r in films.groupBy("fold").agg(*(f(c).cast("double").alias(f"{c}_{name}") for c in ("popularity", *NUMBERS)
                                                          for name, f in (("n", F.count), ("sum", F.sum)))).collect()}
     parts = []

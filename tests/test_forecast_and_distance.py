@@ -8,7 +8,7 @@ import numpy as np
 
 from marquee import reports
 from marquee.operators.graph_distance import _next_level, hop_distances
-from marquee.plans.forecast import popularity_forecast
+from marquee.plans.forecast import popularity_forecast, with_fold_sums
 
 SCHEMA = "record_id long, title string, year int, length int, subject string, actor string, actress string, director string, popularity int"
 
@@ -61,3 +61,10 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     frame = spark.createDataFrame(links + [(b, a) for a, b in links], "src long, dst long")
     got = {r.id: r.distance for r in hop_distances(frame, spark.createDataFrame([(0,)], "id long")).collect()}
     assert got == {k: min(k, 1 + abs(k - 5)) for k in range(46)}
+
+
+def test_films_meet_small_groups_without_a_shuffle(spark):
+    films = spark.createDataFrame([(1, "a", 0, 5), (2, None, 1, 7)], "record_id long, actor string, fold int, popularity int")
+    joined = with_fold_sums(films, "actor")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert {(r.record_id, tuple(r.actor_sum or ())) for r in joined.collect()} == {(1, (5, 0, 0, 0, 0)), (2, ())}
