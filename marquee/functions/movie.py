@@ -25,7 +25,7 @@ LENGTH_DOMAIN = (5, 450)
 POPULARITY_DOMAIN = (0, 100)
 
 # Number text accepted by the lenient and the strict readers.
-LENIENT_INT_PATTERN = r"^[+-]?[0-9]+\z"
+LENIENT_INT_PATTERN = r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
 STRICT_INT_PATTERN = r"^-?[0-9]+\z"
 
 
@@ -78,8 +78,8 @@ def pair_key(actor: Column | str, actress: Column | str) -> Column:
 
 def parse_int_lenient(text: Column | str) -> Column:
     """32-bit integer when the trimmed text is a sign and digits, else null
-    (covers '7.5', 'n/a', '1e2', '1960s', overflow)."""
-    t = trim_text(text)
+    (covers '7.5', 'n/a', '1e2', '1960s', overflow).  The cast trims by itself."""
+    t = _col(text)
     return F.when(t.rlike(LENIENT_INT_PATTERN), t.try_cast("int"))
 
 

@@ -14,8 +14,10 @@ on from the last committed micro-batch: nothing is lost or counted twice.
 * Decade blockbusters keep only each decade's current leaders: every
   micro-batch merges its films with the previous leaders and appends the
   new leaders under its batch id.
-* Record streams (de-duplicated catalogue, ingested lines) go to the
-  file sink, which commits each micro-batch's files exactly once.
+* The de-duplicated catalogue goes to the file sink, which commits each
+  micro-batch's files exactly once.
+* Ingested lines are appended load by load; a list of the loaded paths
+  tells which loads are complete and which paths come again.
 
 Every ``start_*`` function returns the running :class:`StreamingQuery`;
 every ``*_result`` function reads the current report from the output
@@ -25,6 +27,7 @@ folder; ``run_*`` does both, processing all data available now.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,9 +94,8 @@ def _start_changelog(aggregate: DataFrame, output: str, checkpoint: str, name: s
 
 
 def _start_files(records: DataFrame, path: str, checkpoint: str, name: str,
-                 available_now: bool, partition_by: list[str] | None = None) -> StreamingQuery:
+                 available_now: bool) -> StreamingQuery:
     writer = (records.writeStream.outputMode("append").format("parquet")
-                     .partitionBy(*partition_by or [])
                      .option("path", path)
                      .option("checkpointLocation", checkpoint)
                      .queryName(name))
@@ -285,34 +287,63 @@ def catalog_dedup_result(spark: SparkSession, output: str) -> DataFrame:
 
 # --- ingesting delivered lines ------------------------------------------------
 
-def ingest_changes(lines: DataFrame) -> DataFrame:
-    """Typed rows (with each line's layout problem) from streamed lines; a
-    line already ingested, as in a redelivered path, is dropped.
+INGESTED_SCHEMA = StructType([*LOADED_MOVIE_SCHEMA.fields, StructField("problem", StringType()),
+                              StructField("n_fields", IntegerType()), StructField("load_id", StringType()),
+                              StructField("rejected", BooleanType())])
+LOADED_PATHS = "loaded_paths"
+LOADED_PATHS_SCHEMA = "file_path string, load_id string"
 
-    The state remembers every (file_path, byte_offset).
-    """
-    fresh = lines.dropDuplicates(["file_path", "byte_offset"])
-    return parse_movie_lines_with_problems(fresh, keep=["file_path", "byte_offset"])
 
+def _loaded_paths(spark: SparkSession, output: str) -> DataFrame:
+    path = os.path.join(output, LOADED_PATHS)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LOADED_PATHS_SCHEMA)
+    return spark.read.schema(LOADED_PATHS_SCHEMA).parquet(path)
 
-INGESTED_SCHEMA = StructType([*LOADED_MOVIE_SCHEMA.fields, StructField("problem", StringType()),
-                              StructField("n_fields", IntegerType()), StructField("rejected", BooleanType())])
+
+def ingest_writer(output: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function appending a batch's typed rows (with each line's
+    layout problem) to the table under ``output``; a line already ingested, as
+    in a redelivered path, is dropped.
+
+    The table itself is the memory of what was ingested.  Its rows count once
+    their paths are listed under their load, which happens last: a batch that
+    stopped halfway is loaded again, and one that is repeated adds nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, key, load_id = batch.sparkSession, ["file_path", "byte_offset"], f"load-{uuid.uuid4().hex}"
+        fresh = batch.dropDuplicates(key)
+        if path_exists(spark, os.path.join(output, LOADED_PATHS)):
+            # Only the rows of paths that come again are compared.
+            again = _loaded_paths(spark, output).join(batch.select("file_path").distinct(), "file_path", "left_semi")
+            earlier = _ingested(spark, output).join(again.select("file_path").distinct(), "file_path", "left_semi")
+            fresh = fresh.join(earlier.select(*key), key, "left_anti")
+        path = os.path.join(output, RECORDS, f"load_id={load_id}")
+        (parse_movie_lines_with_problems(fresh, keep=key)
+         .withColumn("rejected", F.col("problem").isNotNull())
+         .write.partitionBy("rejected").parquet(path))
+        (spark.read.schema(INGESTED_SCHEMA).parquet(path).select("file_path").distinct()
+              .withColumn("load_id", F.lit(load_id))
+              .write.mode("append").parquet(os.path.join(output, LOADED_PATHS)))
+    return write
 
 
 def start_catalog_ingest(lines: DataFrame, output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """One query that remembers and parses each line once.  The typed table has
-    the malformed lines in a partition of their own, which is the side table."""
-    parsed = ingest_changes(lines)
-    return _start_files(
-        parsed.select("file_path", "byte_offset", *MOVIE_FIELDS, "problem", "n_fields",
-                      F.col("problem").isNotNull().alias("rejected")),
-        os.path.join(output, RECORDS), os.path.join(checkpoint, RECORDS),
-        "catalog_ingest", available_now, partition_by=["rejected"])
+    """One query that parses each line once.  The typed table has the
+    malformed lines in partitions of their own, which are the side table."""
+    writer = (lines.writeStream.foreachBatch(ingest_writer(output))
+                   .option("checkpointLocation", os.path.join(checkpoint, RECORDS))
+                   .queryName("catalog_ingest"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def _ingested(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(INGESTED_SCHEMA).parquet(os.path.join(output, RECORDS))
+    if not path_exists(spark, os.path.join(output, RECORDS)):
+        return spark.createDataFrame([], INGESTED_SCHEMA)
+    complete = _loaded_paths(spark, output).select("load_id").distinct()
+    return spark.read.schema(INGESTED_SCHEMA).parquet(os.path.join(output, RECORDS)).join(complete, "load_id", "left_semi")
 
 
 def catalog_ingest_result(spark: SparkSession, output: str) -> DataFrame:

@@ -108,6 +108,18 @@ def test_ingest_stream_equals_one_off_load(spark, data_dir, tmp_path):
     assert_same_rows(rejects, LOAD_PROBLEMS_SQL, folder)
 
 
+def test_ingest_remembers_lines_without_its_checkpoint(spark, tmp_path):
+    # Made-up lines: a path whose lines arrive in two batches and come again.
+    source, output = str(tmp_path / "source"), str(tmp_path / "out")
+    for checkpoint, offsets in (("one", [0, 20]), ("one", [20, 40]), ("two", [])):
+        rows = [("/a.txt", offset, "1960;90;Moor;Horror;Ann;Bea;Cy;55;Yes") for offset in offsets]
+        if rows:
+            spark.createDataFrame(rows, "file_path string, byte_offset bigint, line string").coalesce(1).write.mode("append").parquet(source)
+        cs.run_available(cs.start_catalog_ingest, cs.read_lines_stream(spark, source), output, str(tmp_path / checkpoint))
+        os.makedirs(os.path.join(output, cs.RECORDS, "load_id=stopped", "rejected=false"), exist_ok=True)
+    assert sorted(r.byte_offset for r in cs.catalog_ingest_result(spark, output).collect()) == [0, 20, 40]
+
+
 @pytest.mark.parametrize("parts", [None, 3])
 def test_stream_reads_a_table_stored_as_file_or_folder(spark, data_dir, tmp_path, parts):
     folder = os.path.join(data_dir, "odd")
