@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 
 from marquee.operators.ranking import global_positions
 from marquee.plans import sql_fragments as S
-from marquee.session import path_exists
+from marquee.session import checkpoint_root, path_exists
 from marquee.sources.lines import parse_movie_lines_with_problems
 from marquee.sources.schema import LOADED_MOVIE_SCHEMA, MOVIE_FIELDS
 
 MOVIES, REJECTS, LEDGER, RECONCILIATION = "movies", "rejects", "loaded_files", "reconciliation"
 LEDGER_SCHEMA = "file_path string, load_id string, loaded_at timestamp, run int, n_movies bigint"
+# So many paths, about 10 MB, go to every task, which then reads its lines
+# without a shuffle.
+FEW_FILES = 100_000
 REJECTS_SCHEMA = "file_path string, byte_offset bigint, reason string, n_fields int, line string, load_id string"
 
 
@@ -62,11 +65,12 @@ def rejected_lines(spark: SparkSession, output_root: str) -> DataFrame:
     return _committed(spark, output_root, REJECTS, REJECTS_SCHEMA).drop("load_id")
 
 
-def _load_files(lines: DataFrame, files: DataFrame, root: str, run: int, commit: bool) -> str:
+def _load_files(lines: DataFrame, files: DataFrame, root: str, run: int, commit: bool, few: bool = False) -> str:
     """Load the lines of ``files`` together; the ledger entry comes last."""
     load_id = "run-" + uuid.uuid4().hex
     own = [c for c in ("file_path", "byte_offset") if c in lines.columns]
-    parsed = parse_movie_lines_with_problems(lines.join(files, on="file_path", how="left_semi"), keep=[*own, "line"])
+    chosen = lines.join(F.broadcast(files) if few else files, on="file_path", how="left_semi")
+    parsed = parse_movie_lines_with_problems(chosen, keep=[*own, "line"])
     path = os.path.join(root, MOVIES, f"load_id={load_id}")
     # Parse once: the typed rows (with each line's problem, if any) are
     # written first; the side table and the ledger's counts are read from them.
@@ -99,12 +103,17 @@ def load_new_files(lines: DataFrame, output_root: str, parts: int = 1, stop_afte
     ledger = loaded_files(spark, output_root)
     run = (ledger.agg(F.max("run")).first()[0] or 0) + 1
     todo = lines.select("file_path").distinct().join(ledger, on="file_path", how="left_anti")
+    if parts > 1:
+        todo = global_positions(todo, ["file_path"], "place")
     # Checkpointed: the ledger grows while the parts are loaded.
-    todo = global_positions(todo, ["file_path"], "place").checkpoint()
+    checkpoint_root(spark)
+    todo = todo.checkpoint()
     n_files, load_id = todo.count(), None
     for part in range(min(parts, n_files))[:stop_after]:
-        files = todo.where(F.floor((F.col("place") - 1) * min(parts, n_files) / n_files) == part).select("file_path")
-        load_id = _load_files(lines, files, output_root, run, not stop_before_commit)
+        files = todo
+        if parts > 1:
+            files = todo.where(F.floor((F.col("place") - 1) * min(parts, n_files) / n_files) == part)
+        load_id = _load_files(lines, files.select("file_path"), output_root, run, not stop_before_commit, n_files <= FEW_FILES)
         if stop_before_commit:
             break
     return load_id
