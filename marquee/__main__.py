@@ -26,9 +26,9 @@ import sys
 
 from marquee import reports
 from marquee.jobs import catalog_load, text_reports
-from marquee.session import build_session
+from marquee.session import build_session, small_shuffle_partitions
 from marquee.plans import cleaning, film_history, film_identity, film_master
-from marquee.sources.catalog import load_records, read_catalog_files, read_catalog_lines, table_path
+from marquee.sources.catalog import load_records, read_catalog_files, read_catalog_lines, read_movie_catalog, table_path
 from marquee.streaming.landing import follow_landing_folder
 
 JOBS = {
@@ -90,7 +90,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "build" and args.name == "history":
         film_history.load_into_history(load_records(spark, args.tables, *film_history.FIELDS), args.output)
     elif args.command == "build" and args.name == "identities":
-        film_identity.film_identity_job(load_records(spark, args.tables), args.output)
+        with small_shuffle_partitions(read_movie_catalog(spark, table_path(args.tables, "movie_catalog"))):
+            film_identity.film_identity_job(load_records(spark, args.tables), args.output)
     else:
         lines = read_catalog_lines(spark, table_path(args.tables, "catalog_lines"))
         manifest = read_catalog_files(spark, table_path(args.tables, "catalog_files"))

@@ -29,8 +29,9 @@ def test_catalogue_jobs_size_their_shuffles(spark, data_dir, monkeypatch):
     monkeypatch.setattr(reports, "small_shuffle_partitions", noted)
     folder = os.path.join(data_dir, "sf0.001")
     reports.costar_degrees(spark, folder)
+    reports.film_identity_job(spark, folder)
     stored = spark.read.parquet(os.path.join(folder, "movie_catalog.parquet")).count()
-    assert sized == [stored]
+    assert sized == [stored, stored]
 
 
 def test_costar_degrees_need_no_python(spark, data_dir):
